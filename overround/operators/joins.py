@@ -1,0 +1,22 @@
+"""Join helpers.
+
+Dimension tables (teams, competitions, bookmakers) grow with the number of
+competitions.  They are broadcast only after their row count has been
+checked against a bound; above it the join is left to a shuffled sort-merge
+join (with adaptive skew handling).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup table that may be shipped to every executor.  Lookup rows
+# here are a few short strings, so this bound keeps a broadcast under ~100 MB.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df``."""
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df
