@@ -44,3 +44,57 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, start: int
     return out.withColumn(name, F.lit(start) + F.col("__offset") + F.col("__local") + F.lit(1)).drop(
         "__mono", "__part", "__local", "__offset", *[f"__k{i}" for i in range(len(order))]
     )
+
+
+def segmented_scan(df: DataFrame, group: list[str], order: list[str], factor: str, partitions: int | None = None) -> DataFrame:
+    """Running products and positions within each group, split across tasks.
+
+    Adds, per row in ``order`` within ``group``:
+
+    * ``seq``: 1-based position;
+    * ``prod_before``: product of ``factor`` over the earlier rows (1 for the first);
+    * ``prod_peak``: running maximum of the inclusive product (at least the
+      starting value 1 is not included; callers add their own floor).
+
+    Rows are range-partitioned on (group, order), so one group may span many
+    tasks.  Each task scans its own segment; the segments' totals (one row
+    per task and group) are combined with small windows and joined back as
+    offsets.  ``factor`` must be non-negative so that scaling preserves order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *group, *order).withColumn("__seg", F.spark_partition_id())
+    local = Window.partitionBy("__seg", *group).orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.select(
+        "*",
+        F.row_number().over(local).alias("__lseq"),
+        F.coalesce(F.product(factor).over(before), F.lit(1.0)).alias("__lbefore"),
+        F.product(factor).over(upto).alias("__lincl"),
+    )
+    scanned = scanned.withColumn("__lpeak", F.max("__lincl").over(upto))
+    seg = scanned.groupBy("__seg", *group).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.product(factor).alias("__segprod"),
+        F.max("__lincl").alias("__segpeak"),
+    )
+    prior = Window.partitionBy(*group).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(
+        "__seg", *group,
+        F.coalesce(F.sum("__n").over(prior), F.lit(0)).alias("__seq0"),
+        F.coalesce(F.product("__segprod").over(prior), F.lit(1.0)).alias("__off"),
+        "__segprod", "__segpeak",
+    )
+    seg = seg.withColumn(
+        "__peak0", F.max(F.col("__off") * F.col("__segpeak")).over(prior)
+    )
+    # One row per (task, group); adaptive execution broadcasts it when its
+    # measured size is small, else the join shuffles.
+    out = scanned.join(seg.drop("__segprod", "__segpeak"), ["__seg", *group])
+    return out.select(
+        *[c for c in df.columns],
+        (F.col("__seq0") + F.col("__lseq")).alias("seq"),
+        (F.col("__off") * F.col("__lbefore")).alias("prod_before"),
+        F.greatest(F.coalesce(F.col("__peak0"), F.lit(float("-inf"))), F.col("__off") * F.col("__lpeak")).alias("prod_peak"),
+    )

@@ -236,3 +236,80 @@ def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season margin per bookmaker, first-book premium and season-on-season change."""
     return R.margin_trends(Tables(spark, data_dir).odds_with_match)
+
+
+# ---- stored predictions ---------------------------------------------------------
+
+from overround.operators import backtest as B  # noqa: E402
+from overround.operators import metrics as ME  # noqa: E402
+
+
+def select_value_bets(spark: SparkSession, data_dir: str, edge_threshold: float = 0.02, min_odds: float = 1.1, max_odds: float = 10.0) -> DataFrame:
+    """Latest predictions whose expected value at the offered price clears the edge threshold."""
+    return B.select_value_bets(Tables(spark, data_dir).predictions, edge_threshold, min_odds, max_odds)
+
+
+def _ledger(spark, data_dir, fraction):
+    bets = B.select_value_bets(Tables(spark, data_dir).predictions)
+    return B.ledger(bets, fraction)
+
+
+def flat_stake_ledger(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    """Ledger per strategy staking a fixed fraction of the current bankroll."""
+    return _ledger(spark, data_dir, B.flat_fraction(fraction)).select(*B.LEDGER_COLUMNS)
+
+
+def kelly_stake_ledger(spark: SparkSession, data_dir: str, fraction: float = 0.25, cap: float = 0.05) -> DataFrame:
+    """Ledger per strategy with fractional, capped Kelly stakes."""
+    return _ledger(spark, data_dir, B.kelly_fraction(fraction, cap)).select(*B.LEDGER_COLUMNS)
+
+
+def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per strategy and staking rule: bets, hit rate, turnover, profit, ROI, drawdown and CLV."""
+    preds = Tables(spark, data_dir).predictions
+    bets = B.select_value_bets(preds)
+    strategies = preds.select(*B.STRATEGY).distinct()
+    ledgers = {"flat": B.ledger(bets, B.flat_fraction()), "kelly": B.ledger(bets, B.kelly_fraction())}
+    return B.backtest_summary(ledgers, strategies)
+
+
+def backtest_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat-stake backtest per strategy and test season, with an ALL row."""
+    return B.backtest_season_summary(_ledger(spark, data_dir, B.flat_fraction()))
+
+
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing-line value of every stored prediction."""
+    return B.closing_line_value(Tables(spark, data_dir).predictions)
+
+
+def future_leakage_check(spark: SparkSession, data_dir: str, fail_on_leak: bool = False) -> DataFrame:
+    """Predictions made at or after kickoff.
+
+    With ``fail_on_leak`` the job raises when such a prediction has a label.
+    """
+    v = B.future_leakage(Tables(spark, data_dir).predictions)
+    if fail_on_leak and v.where("y_true IS NOT NULL").limit(1).count() > 0:
+        raise RuntimeError("predictions made at or after kickoff carry outcomes")
+    return v.drop("y_true")
+
+
+def prediction_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and test season: n, base rate, AUC, Brier, Brier skill and log loss."""
+    return ME.fold_metrics(ME.scored_predictions(B.latest_predictions(Tables(spark, data_dir).predictions)))
+
+
+def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: mean and spread of fold metrics, the best model and its lift over the market model."""
+    return ME.cv_summary(prediction_fold_metrics(spark, data_dir))
+
+
+def prediction_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of stored probabilities in ten fixed bins on [0, 1]."""
+    scored = ME.scored_predictions(B.latest_predictions(Tables(spark, data_dir).predictions))
+    return ME.calibration_bins(scored, ["model_name", "model_version"])
+
+
+def season_penalty_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and season: AUC minus the other seasons' mean, and the mean residual."""
+    return ME.season_penalty_residuals(ME.scored_predictions(B.latest_predictions(Tables(spark, data_dir).predictions)))
