@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from overround.functions.rounding import half_up
-from overround.operators.binning import equal_width_bin, quantile_bin, quantile_edges
+from overround.operators.binning import equal_width_bin, quantile_bin, quantile_edges, with_range
 
 SHARP_BOOK = 2
 FIRST_BOOK = 1
@@ -217,7 +217,7 @@ def market_calibration_bins(odds_m: DataFrame, book: str = "PIN", n_bins: int =
     rows = odds_m.where((F.col("bookmaker") == book) & F.col("over_25").isNotNull()).select(
         F.col("implied_prob_over").alias("p"), F.col("over_25").cast("double").alias("y")
     )
-    binned = rows.withColumn("bin", equal_width_bin(rows, "p", n_bins))
+    binned = with_range(rows, "p", n_bins).withColumn("bin", equal_width_bin("p", n_bins))
     return binned.groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("p").alias("mean_prob"),

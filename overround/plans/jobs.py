@@ -313,3 +313,81 @@ def prediction_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame
 def season_penalty_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and season: AUC minus the other seasons' mean, and the mean residual."""
     return ME.season_penalty_residuals(ME.scored_predictions(B.latest_predictions(Tables(spark, data_dir).predictions)))
+
+
+# ---- features -----------------------------------------------------------------------
+
+from overround.operators import features as FE  # noqa: E402
+
+
+def team_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team view of matches: goals for and against, results and statistics."""
+    return Tables(spark, data_dir).team_events
+
+
+def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match, each side's form over its previous 3 and 5 matches."""
+    return Tables(spark, data_dir).rolling_form
+
+
+def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days of rest per side and the home minus away difference."""
+    return Tables(spark, data_dir).rest_days
+
+
+def congestion_14d(spark: SparkSession, data_dir: str, window_days: int = 14) -> DataFrame:
+    """Each side's matches in the ``window_days`` days before kickoff."""
+    t = Tables(spark, data_dir)
+    if window_days == 14:
+        return t.congestion
+    return FE.congestion(FE.team_window_features(t.team_events, window_days))
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-match Elo ratings of both sides, replayed per competition."""
+    return Tables(spark, data_dir).elo
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, version: str = "v1") -> DataFrame:
+    """The versioned pre-match feature table."""
+    return FE.build_feature_table(Tables(spark, data_dir), version)
+
+
+# ---- feature quality ----------------------------------------------------------------
+
+from overround.operators import feature_analysis as FA  # noqa: E402
+
+
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of matches with a value for each pre-match feature, per season and overall."""
+    return FA.feature_coverage(Tables(spark, data_dir).feature_frame)
+
+
+def feature_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over rate by quintile of each feature, with the bin mean."""
+    return FA.feature_outcome_rates(Tables(spark, data_dir).feature_frame)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise Pearson correlations of well-covered features and the outcome."""
+    frame = Tables(spark, data_dir).feature_frame
+    return FA.feature_correlations(frame, FA.feature_coverage(frame))
+
+
+def feature_group_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature family: coverage, mean and maximum absolute correlation with the outcome, grade."""
+    frame = Tables(spark, data_dir).feature_frame
+    cov = FA.feature_coverage(frame)
+    return FA.feature_group_quality(cov, FA.feature_correlations(frame, cov))
+
+
+def feature_histogram(spark: SparkSession, data_dir: str, feature: str = "pin_implied_prob_over", bins: int = 20) -> DataFrame:
+    """Equal-width histogram with mean and median of one feature."""
+    return FA.feature_histogram(Tables(spark, data_dir).feature_frame, feature, bins)
+
+
+def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and season: KS statistic and p-value against all earlier seasons."""
+    t = Tables(spark, data_dir)
+    seasons = sorted(r[0] for r in t.matches.select("season").distinct().collect())
+    return FA.feature_drift_ks(t.feature_frame, seasons)
