@@ -7,6 +7,7 @@ builds a lazy plan; nothing runs until the caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from overround.sources.tables import Tables
 from overround.operators import matches as M
@@ -391,3 +392,77 @@ def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     seasons = sorted(r[0] for r in t.matches.select("season").distinct().collect())
     return FA.feature_drift_ks(t.feature_frame, seasons)
+
+
+# ---- modelling ------------------------------------------------------------------------
+
+from overround.operators import modeling as MO  # noqa: E402
+
+
+def prepare_model_matrix(spark: SparkSession, data_dir: str, feature_set: str = "all", drop_incomplete: bool = True) -> DataFrame:
+    """Numeric training matrix and label for a named feature set."""
+    return MO.prepare_model_matrix(Tables(spark, data_dir).feature_frame, feature_set, drop_incomplete)
+
+
+def naive_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward baseline at the over rate of all earlier seasons."""
+    return MO.naive_base_rate(Tables(spark, data_dir).played)
+
+
+def walk_forward_market_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions from the sharp-book probability (standardised L2 logistic)."""
+    return MO.market_logistic(Tables(spark, data_dir).feature_frame, data_dir)[0]
+
+
+def walk_forward_form_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions from rolling-form features (standardised L2 logistic)."""
+    return MO.form_logistic(Tables(spark, data_dir).feature_frame, data_dir)[0]
+
+
+def walk_forward_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions from gradient-boosted trees on all pre-match features."""
+    return MO.boosted_trees(Tables(spark, data_dir).feature_frame, data_dir)[0]
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree impurity importance across folds, with family shares of the top 20."""
+    _, models = MO.boosted_trees(Tables(spark, data_dir).feature_frame, data_dir)
+    return MO.feature_importance(models, MO.ALL_FEATURES, spark)
+
+
+def xg_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward metrics with and without the four xG columns."""
+    return MO.xg_ablation(Tables(spark, data_dir).feature_frame, data_dir)
+
+
+def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree probabilities recalibrated by an isotonic map fitted on held-back training rows."""
+    return MO.isotonic_recalibration(Tables(spark, data_dir).feature_frame, data_dir)
+
+
+def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential recency weights of each fold's training rows."""
+    return MO.recency_weights(Tables(spark, data_dir).played)
+
+
+def recency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market logistic model trained with recency weights, one run per decay rate."""
+    t = Tables(spark, data_dir)
+    w = MO.recency_weights(t.played).persist()
+    out = None
+    for a in MO.RECENCY_ALPHAS:
+        p = MO.market_logistic(t.feature_frame, data_dir, w, a)[0].withColumn("alpha", F.lit(a))
+        out = p if out is None else out.unionByName(p)
+    return out.select("alpha", "match_id", "test_season", "y_true", "y_prob")
+
+
+def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive, market, form and boosted-tree models compared per fold and pooled."""
+    t = Tables(spark, data_dir)
+    preds = {
+        "naive": MO.naive_base_rate(t.played),
+        "market_lr": MO.market_logistic(t.feature_frame, data_dir)[0],
+        "form_lr": MO.form_logistic(t.feature_frame, data_dir)[0],
+        "gbt_all": MO.boosted_trees(t.feature_frame, data_dir)[0].drop("variant"),
+    }
+    return MO.model_comparison(preds)
