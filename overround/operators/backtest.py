@@ -43,9 +43,14 @@ def latest_predictions(preds: DataFrame) -> DataFrame:
 
 def select_value_bets(preds: DataFrame, edge_threshold: float = 0.02, min_odds: float = 1.1, max_odds: float = 10.0) -> DataFrame:
     """Latest predictions whose edge p * o - 1 clears the threshold within price bounds (inclusive)."""
+    return select_from_latest(latest_predictions(preds), edge_threshold, min_odds, max_odds)
+
+
+def select_from_latest(latest: DataFrame, edge_threshold: float = 0.02, min_odds: float = 1.1, max_odds: float = 10.0) -> DataFrame:
+    """Value bets among already-deduplicated latest predictions."""
     edge = F.col("prob_over") * F.col("odds_over") - 1
     return (
-        latest_predictions(preds)
+        latest
         .withColumn("edge", edge)
         .where((F.col("edge") >= edge_threshold) & F.col("odds_over").between(min_odds, max_odds))
         .select(*PREDICTION_COLUMNS[:6], "prob_over", "odds_over", "closing_odds_over", "y_true", "edge")

@@ -202,3 +202,56 @@ def build_feature_table(tables, version: str = "v1") -> DataFrame:
     )
     audit_no_outcomes(df)
     return df
+
+
+def perturb_results_from(feed: DataFrame, cutoff: str) -> DataFrame:
+    """The landed feed with every result from season ``cutoff`` on changed.
+
+    Full-time goals gain one on each side (which flips totals around 2.5 and
+    many outcomes) and the shot counts gain two.  Used to show that features
+    of earlier matches do not read later results.
+    """
+    from overround.functions.parse import text_to_count
+    from overround.functions.timeutil import season_from_feed_file
+
+    later = season_from_feed_file(F.col("feed_file")) >= F.lit(cutoff)
+
+    def bump(c: str, by: int) -> Column:
+        v = text_to_count(c)
+        return F.when(later & v.isNotNull(), (v + by).cast("string")).otherwise(F.col(c)).alias(c)
+
+    changed = {"fthg": 1, "ftag": 1, "h_shots": 2, "a_shots": 2}
+    return feed.select(*[bump(c, changed[c]) if c in changed else F.col(c) for c in feed.columns])
+
+
+def leakage_audit(original: DataFrame, perturbed: DataFrame, cutoff: str, features: list[str]) -> DataFrame:
+    """Per feature: matches before ``cutoff`` compared and how many changed under the perturbation.
+
+    A feature passes when no value of a match before the cutoff season
+    changes (values compared null-safe).  A first row reports outcome
+    columns found in the feature table (none allowed).
+    """
+    a = original.where(F.col("season") < cutoff).select("match_id", *features)
+    b = perturbed.where(F.col("season") < cutoff).select("match_id", *[F.col(c).alias(f"__p_{c}") for c in features])
+    j = a.join(b, "match_id")
+    agg = j.agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count(F.when(~F.col(c).eqNullSafe(F.col(f"__p_{c}")), 1)).alias(c) for c in features],
+    )
+    per_feature = agg.unpivot(["__n"], features, "feature", "n_changed").select(
+        F.lit("unchanged_before_cutoff").alias("check"),
+        "feature",
+        F.col("__n").cast("bigint").alias("n_compared"),
+        F.col("n_changed").cast("bigint"),
+    )
+    leaked = [c for c in original.columns if c in OUTCOME_COLUMNS]
+    spark = original.sparkSession
+    outcome = spark.range(1).select(
+        F.lit("no_outcome_columns").alias("check"),
+        F.lit(",".join(leaked) if leaked else None).cast("string").alias("feature"),
+        F.lit(len(original.columns)).cast("bigint").alias("n_compared"),
+        F.lit(len(leaked)).cast("bigint").alias("n_changed"),
+    )
+    return outcome.unionByName(per_feature).withColumn("cutoff_season", F.lit(cutoff)).withColumn(
+        "passed", F.col("n_changed") == 0
+    )

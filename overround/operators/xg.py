@@ -28,6 +28,15 @@ def parse_xg_pages(pages: DataFrame) -> DataFrame:
     text that is not a number drops the fixture.  ``fetched_at`` and
     ``page_id`` of the winning page are kept for later tie-breaks.
     """
+    return fixtures_from_state(latest_fixture_state(pages))
+
+
+def latest_fixture_state(pages: DataFrame) -> DataFrame:
+    """Per (league, season, fixture_id) the played element of the latest fetch, packed as ``r``.
+
+    A maximum over a struct led by (fetched_at, page_id): partially
+    aggregated per task, and usable as streaming state.
+    """
     fixtures = pages.select("page_id", "league", "season", "fetched_at", F.inline("dates")).where(F.col("isResult"))
     packed = F.struct(
         "fetched_at", "page_id",
@@ -37,7 +46,11 @@ def parse_xg_pages(pages: DataFrame) -> DataFrame:
         F.col("xG.h").alias("xg_h"),
         F.col("xG.a").alias("xg_a"),
     )
-    latest = fixtures.groupBy("league", "season", F.col("id").alias("fixture_id")).agg(F.max(packed).alias("r"))
+    return fixtures.groupBy("league", "season", F.col("id").alias("fixture_id")).agg(F.max(packed).alias("r"))
+
+
+def fixtures_from_state(latest: DataFrame) -> DataFrame:
+    """Typed fixture rows from ``latest_fixture_state``; fixtures with unreadable xG are dropped."""
     return (
         latest.select(
             "league", "season", "fixture_id",

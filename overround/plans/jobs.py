@@ -354,6 +354,25 @@ def build_feature_table(spark: SparkSession, data_dir: str, version: str = "v1")
     return FE.build_feature_table(Tables(spark, data_dir), version)
 
 
+def feature_leakage_audit(spark: SparkSession, data_dir: str, cutoff_season: str | None = None) -> DataFrame:
+    """Outcome columns in the feature table, and features of earlier matches under changed later results.
+
+    Results from ``cutoff_season`` (default: the last season present) on are
+    perturbed in the landed feed; the whole feature table is rebuilt from
+    the perturbed feed and every feature of every match before the cutoff
+    is compared with the original build.
+    """
+    t = Tables(spark, data_dir)
+    if cutoff_season is None:
+        cutoff_season = t.matches.agg(F.max("season")).first()[0]
+    original = FE.build_feature_table(t)
+    altered = Tables(spark, data_dir)
+    altered.__dict__["match_feed"] = FE.perturb_results_from(t.match_feed, cutoff_season)
+    perturbed = FE.build_feature_table(altered)
+    features = [c for c in original.columns if c not in ("match_id", "div", "season", "kickoff_utc", "feature_version", "computed_at", "is_neutral")]
+    return FE.leakage_audit(original, perturbed, cutoff_season, features)
+
+
 # ---- feature quality ----------------------------------------------------------------
 
 from overround.operators import feature_analysis as FA  # noqa: E402

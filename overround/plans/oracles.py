@@ -1,0 +1,8 @@
+"""DuckDB SQL stating the results of the jobs that plain SQL can express.
+
+Filled in by ``overround.plans.reference_sql``.
+"""
+
+from overround.plans.reference_sql import ORACLE_SQL
+
+__all__ = ["ORACLE_SQL"]

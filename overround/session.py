@@ -6,18 +6,32 @@ kickoff dates inside match ids are rendered in it.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "overround") -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "overround", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    runs); on a cluster the launcher sets executor and driver sizes.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -50,3 +64,28 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Steps that run pandas code on executors pickle functions of this package
+    by reference, so the workers must be able to import it.  The package is
+    zipped once per application on the driver and added with ``addPyFile``;
+    Spark copies it to every executor.
+    """
+    sc = spark.sparkContext
+    with _ship_lock:
+        if sc.applicationId in _shipped:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out_dir = tempfile.mkdtemp(prefix="overround-lib-")
+        archive = os.path.join(out_dir, "overround.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from overround.session import ensure_utc
+from overround.session import ensure_utc, ship_library
 
 RAW_TABLES = ("match_feed", "xg_pages", "team_aliases", "competitions", "bookmakers", "predictions")
 
@@ -35,6 +35,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         ensure_utc(spark)
+        ship_library(spark)
         self.spark = spark
         self.data_dir = data_dir
 
