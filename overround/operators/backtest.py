@@ -85,7 +85,8 @@ def ledger(bets: DataFrame, stake_fraction: Column, initial: float = INITIAL_BAN
             "__r": F.when(F.col("y_true") == 1, F.col("odds_over") - 1).otherwise(F.lit(-1.0)),
         }
     ).withColumn("__factor", F.greatest(F.lit(0.0), 1 + F.col("__f") * F.col("__r")))
-    scanned = segmented_scan(settled, STRATEGY, BET_ORDER, "__factor")
+    # Segments: kickoff days, monotone in the bet order.
+    scanned = segmented_scan(settled, STRATEGY, BET_ORDER, "__factor", segment=F.to_date("kickoff_utc"))
     before = F.lit(initial) * F.col("prod_before")
     stake = F.when(before > 0, F.col("__f") * before).otherwise(F.lit(0.0))
     pnl = stake * F.col("__r")

@@ -178,7 +178,11 @@ def assign_match_keys(matches: DataFrame, start: int = 0) -> DataFrame:
     """Surrogate keys start+1, start+2, ... in kickoff_utc, match_id order."""
     from overround.operators.ordering import global_row_number
 
-    keyed = global_row_number(matches.select("match_id", "kickoff_utc"), [F.col("kickoff_utc"), F.col("match_id")], "match_key", start)
+    # Buckets: one kickoff instant, a slice bounded by the fixture calendar.
+    keyed = global_row_number(
+        matches.select("match_id", "kickoff_utc"), [F.col("kickoff_utc"), F.col("match_id")], "match_key",
+        bucket=F.col("kickoff_utc"), start=start,
+    )
     return keyed.select(F.col("match_key").cast("bigint"), "match_id")
 
 

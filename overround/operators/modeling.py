@@ -239,9 +239,14 @@ def training_order(data: DataFrame, seasons: list[str]) -> DataFrame:
     """Each played row once per later test season, numbered in (kickoff, match_id) order within that fold."""
     later = F.filter(F.array(*[F.lit(s) for s in seasons]), lambda t: t > F.col("season"))
     rows = data.select("*", F.explode(later).alias("test_season")).withColumn("__one", F.lit(1.0))
-    scanned = segmented_scan(rows, ["test_season"], ["kickoff_utc", "match_id"], "__one")
-    n = F.count(F.lit(1)).over(Window.partitionBy("test_season"))
-    return scanned.drop("__one", "prod_before", "prod_peak").withColumn("n_train", n).withColumn("i", F.col("seq") - 1)
+    scanned = segmented_scan(rows, ["test_season"], ["kickoff_utc", "match_id"], "__one", segment=F.to_date("kickoff_utc"))
+    # Fold sizes: one row per test season.
+    sizes = rows.groupBy("test_season").agg(F.count(F.lit(1)).alias("n_train"))
+    return (
+        scanned.drop("__one", "prod_before", "prod_peak")
+        .join(F.broadcast(sizes), "test_season")
+        .withColumn("i", F.col("seq") - 1)
+    )
 
 
 def recency_weights(played: DataFrame, alphas=RECENCY_ALPHAS) -> DataFrame:

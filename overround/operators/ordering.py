@@ -1,11 +1,15 @@
-"""Consecutive numbering in a global order without a single-partition window.
+"""Positions and running products in a global order without a single-task window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-Here rows are range-partitioned on the order keys and sorted within each
-partition; each row's position inside its partition comes from
-``monotonically_increasing_id`` (documented as partition index in the upper
-31 bits and record number in the lower 33), and the sizes of all earlier
-partitions are added.  Only one small row per partition is aggregated.
+Here the order is cut into *buckets*: a coarse key that is monotone in the
+order (a kickoff instant, a kickoff day, a name prefix).  Each bucket is
+numbered or scanned by an ordinary partitioned window, and the totals of all
+earlier buckets, computed from one small row per bucket, are added back.
+
+Bucket keys are plain columns of the data, so every evaluation assigns rows
+to the same buckets: a recomputation after a lost executor gives the same
+numbers (unlike offsets taken from sampled range partitions or partition
+ids, which depend on the order in which shuffled blocks arrive).
 """
 
 from __future__ import annotations
@@ -13,87 +17,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 33
+from overround.operators.joins import bounded_broadcast
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str, start: int = 0, partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str, bucket: Column, start: int = 0) -> DataFrame:
     """Add ``name`` = start + 1-based position of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key) for the
-    numbering to be deterministic across recomputation.
+    ``bucket`` must be monotone in ``order`` (rows of an earlier bucket
+    come first) and ``order`` must be a total order (end it with a unique
+    key).  One window partition holds one bucket.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [c.alias(f"__k{i}") for i, c in enumerate(order)]
-    kcols = [F.col(f"__k{i}") for i in range(len(order))]
-    ranged = (
-        df.select("*", *keys)
-        .repartitionByRange(n, *kcols)
-        .sortWithinPartitions(*kcols)
-        .withColumn("__mono", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__mono", _LOW_BITS))
-        .withColumn("__local", F.col("__mono") - F.shiftleft(F.col("__part"), _LOW_BITS))
-    )
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    keyed = df.withColumn("__bucket", bucket)
+    sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    # One row per bucket; the running total runs over those rows only.
     offsets = sizes.select(
-        "__part",
-        (F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, ["__offset"])
-    # One row per partition of the numbering: bounded by the partition count.
-    out = ranged.join(F.broadcast(offsets), "__part")
-    return out.withColumn(name, F.lit(start) + F.col("__offset") + F.col("__local") + F.lit(1)).drop(
-        "__mono", "__part", "__local", "__offset", *[f"__k{i}" for i in range(len(order))]
+        "__bucket",
+        F.coalesce(
+            F.sum("__size").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
     )
+    local = F.row_number().over(Window.partitionBy("__bucket").orderBy(*order))
+    numbered = keyed.withColumn("__local", local)
+    out = numbered.join(bounded_broadcast(offsets), "__bucket")
+    return out.withColumn(name, F.lit(start) + F.col("__offset") + F.col("__local")).drop("__bucket", "__offset", "__local")
 
 
-def segmented_scan(df: DataFrame, group: list[str], order: list[str], factor: str, partitions: int | None = None) -> DataFrame:
-    """Running products and positions within each group, split across tasks.
+def segmented_scan(df: DataFrame, group: list[str], order: list[str], factor: str, segment: Column) -> DataFrame:
+    """Running products and positions within each group, split into segments.
 
     Adds, per row in ``order`` within ``group``:
 
     * ``seq``: 1-based position;
     * ``prod_before``: product of ``factor`` over the earlier rows (1 for the first);
-    * ``prod_peak``: running maximum of the inclusive product (at least the
-      starting value 1 is not included; callers add their own floor).
+    * ``prod_peak``: running maximum of the inclusive product.
 
-    Rows are range-partitioned on (group, order), so one group may span many
-    tasks.  Each task scans its own segment; the segments' totals (one row
-    per task and group) are combined with small windows and joined back as
-    offsets.  ``factor`` must be non-negative so that scaling preserves order.
+    ``segment`` (for example the kickoff day) must be monotone in ``order``
+    within a group.  Each (group, segment) is scanned by its own window
+    partition; the segments' totals, one row per (group, segment), are
+    combined by a window over those rows and joined back as offsets.
+    ``factor`` must be non-negative so that scaling preserves the peak.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, *order).withColumn("__seg", F.spark_partition_id())
-    local = Window.partitionBy("__seg", *group).orderBy(*order)
+    keyed = df.withColumn("__seg", segment)
+    local = Window.partitionBy(*group, "__seg").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.select(
+    scanned = keyed.select(
         "*",
         F.row_number().over(local).alias("__lseq"),
         F.coalesce(F.product(factor).over(before), F.lit(1.0)).alias("__lbefore"),
         F.product(factor).over(upto).alias("__lincl"),
     )
     scanned = scanned.withColumn("__lpeak", F.max("__lincl").over(upto))
-    seg = scanned.groupBy("__seg", *group).agg(
+    seg = scanned.groupBy(*group, "__seg").agg(
         F.count(F.lit(1)).alias("__n"),
-        F.product(factor).alias("__segprod"),
-        F.max("__lincl").alias("__segpeak"),
+        # the inclusive product at the segment's last row: all its factors
+        F.max_by("__lincl", "__lseq").alias("__segprod_exact"),
+        F.max("__lpeak").alias("__segpeak"),
     )
     prior = Window.partitionBy(*group).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.select(
-        "__seg", *group,
+        *group, "__seg",
         F.coalesce(F.sum("__n").over(prior), F.lit(0)).alias("__seq0"),
-        F.coalesce(F.product("__segprod").over(prior), F.lit(1.0)).alias("__off"),
-        "__segprod", "__segpeak",
-    )
-    seg = seg.withColumn(
-        "__peak0", F.max(F.col("__off") * F.col("__segpeak")).over(prior)
+        F.coalesce(F.product("__segprod_exact").over(prior), F.lit(1.0)).alias("__off"),
+        "__segprod_exact", "__segpeak",
     )
-    # One row per (task, group); adaptive execution broadcasts it when its
-    # measured size is small, else the join shuffles.
-    out = scanned.join(seg.drop("__segprod", "__segpeak"), ["__seg", *group])
+    seg = seg.withColumn("__off_peak", F.col("__off") * F.col("__segpeak"))
+    seg = seg.withColumn("__peak0", F.max("__off_peak").over(prior))
+    # One row per (group, segment): small next to the rows, broadcast when its size allows.
+    out = scanned.join(bounded_broadcast(seg.drop("__segprod_exact", "__segpeak", "__off_peak")), [*group, "__seg"])
     return out.select(
-        *[c for c in df.columns],
+        *df.columns,
         (F.col("__seq0") + F.col("__lseq")).alias("seq"),
         (F.col("__off") * F.col("__lbefore")).alias("prod_before"),
         F.greatest(F.coalesce(F.col("__peak0"), F.lit(float("-inf"))), F.col("__off") * F.col("__lpeak")).alias("prod_peak"),

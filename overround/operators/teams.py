@@ -71,7 +71,9 @@ def seed_team_ids(aliases: DataFrame) -> DataFrame:
         "comp_code",
     )
     # Binary order of UTF-8 bytes equals code-point order.
-    ranked = global_row_number(teams, [F.col("canonical_name").cast("binary")], "team_id")
+    name = F.col("canonical_name").cast("binary")
+    # Buckets: the first two bytes of the name, monotone in binary order.
+    ranked = global_row_number(teams, [name], "team_id", bucket=F.substring(name, 1, 2))
     return ranked.select(F.col("team_id").cast("bigint"), "canonical_name", "short_code", "comp_code")
 
 
