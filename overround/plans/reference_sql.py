@@ -60,6 +60,20 @@ def _wall_time(mt: str) -> str:
     return f"(CASE WHEN regexp_matches({mt}, '{_TIME_RE}') AND {h} < 24 AND {m} < 60 THEN make_time({h}, {m}, 0) ELSE TIME '15:00:00' END)"
 
 
+# Landing order; repeated landing keys with different content are broken by
+# the parsed fields in a fixed order, NULL first, as the jobs do.
+_FIRST_LANDING_ORDER = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ["landed_at", "feed_file", "line_no", "div", "season", "kickoff_utc", "home_team", "away_team",
+              "home_code", "away_code", "goals_home", "goals_away", "ht_goals_home", "ht_goals_away", "result_ftr",
+              "total_goals", "over_25"]
+    + [f"{s}_{raw}" for raw, _ in _STATS for s in ("h", "a")] + _PRICES
+)
+_LATEST_RESULT_ORDER = "(goals_home IS NOT NULL AND goals_away IS NOT NULL) DESC, " + ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["landed_at", "feed_file", "line_no", "kickoff_utc", "goals_home", "goals_away", "total_goals", "over_25"]
+)
+
 # The stored tables re-derived from the landed feed: team lookup, parsed and
 # validated feed rows, the first valid landing per match, matches, odds and
 # team statistics.
@@ -110,7 +124,7 @@ feed_valid AS (
 ),
 chosen AS (
     SELECT * FROM feed_valid
-    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY landed_at, feed_file, line_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY {_FIRST_LANDING_ORDER}) = 1
 ),
 matches AS (
     SELECT match_id, div, season, kickoff_utc, home_team, away_team, goals_home, goals_away,
@@ -208,9 +222,8 @@ SELECT match_id, away_team, FALSE, {", ".join(f"a_{raw}" for raw, _ in _STATS)},
 
 LATEST_RESULTS = _with("""
 SELECT match_id, kickoff_utc, goals_home, goals_away, total_goals, over_25, landed_at FROM feed_valid
-QUALIFY row_number() OVER (PARTITION BY match_id
-    ORDER BY (goals_home IS NOT NULL AND goals_away IS NOT NULL) DESC, landed_at DESC, feed_file DESC, line_no DESC) = 1
-""")
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY {_LATEST_RESULT_ORDER}) = 1
+""".replace("{_LATEST_RESULT_ORDER}", _LATEST_RESULT_ORDER))
 
 MATCH_KEYS = _with("SELECT CAST(row_number() OVER (ORDER BY kickoff_utc, match_id) AS BIGINT) AS match_key, match_id FROM matches")
 
