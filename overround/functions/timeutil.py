@@ -12,49 +12,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FEED_TIME_ZONE = "Europe/London"
-DEFAULT_KICKOFF = "15:00"
 MICROS_PER_DAY = 86_400_000_000
 
-_DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})$"
-_TIME_RE = r"^(\d{1,2}):(\d{1,2})$"
-
+def feed_date(date_text: Column) -> Column:
+    """The local calendar date of 'dd/MM/yyyy' or 'dd/MM/yy' text, or NULL when it is not a real date.
 
-def _iso_date_text(date_text: Column) -> Column:
-    """'dd/MM/yyyy' or 'dd/MM/yy' as 'yyyy-MM-dd' text (not yet validated)."""
+    Strict patterns: two-digit day and month, and a four- or two-digit year
+    (20yy).  Impossible dates such as 31/02 give NULL.
+    """
     t = F.trim(date_text)
-    ok = t.rlike(_DATE_RE)
-    d = F.regexp_extract(t, _DATE_RE, 1)
-    m = F.regexp_extract(t, _DATE_RE, 2)
-    y = F.regexp_extract(t, _DATE_RE, 3)
-    # Two-digit years follow the POSIX pivot: 69-99 are 19xx, 00-68 are 20xx.
-    yy = y.try_cast("int")
-    year = F.when(F.length(y) == 4, y).otherwise(
-        F.when(yy >= 69, (yy + 1900).cast("string")).otherwise((yy + 2000).cast("string"))
+    return F.coalesce(
+        F.to_date(F.try_to_timestamp(t, F.lit("dd/MM/yyyy"))),
+        F.to_date(F.try_to_timestamp(t, F.lit("dd/MM/yy"))),
     )
-    return F.when(ok, F.concat_ws("-", year, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")))
 
 
-def feed_date(date_text: Column) -> Column:
-    """The local calendar date, or NULL when the text is not a real date."""
-    return F.try_to_date(_iso_date_text(date_text), "yyyy-MM-dd")
+def feed_wall_time(time_text: Column) -> Column:
+    """Minutes after midnight of a valid 'HH:MM' time text, else of the default 15:00."""
+    t = F.try_to_timestamp(F.trim(time_text), F.lit("HH:mm"))
+    return F.coalesce(F.hour(t) * 60 + F.minute(t), F.lit(15 * 60))
 
 
-def feed_wall_time(time_text: Column) -> Column:
-    """'HH:mm' of a valid time text, else the default 15:00."""
-    t = F.trim(time_text)
-    h = F.regexp_extract(t, _TIME_RE, 1).try_cast("int")
-    mi = F.regexp_extract(t, _TIME_RE, 2).try_cast("int")
-    valid = t.rlike(_TIME_RE) & (h < 24) & (mi < 60)
-    return F.when(valid, F.format_string("%02d:%02d", h, mi)).otherwise(F.lit(DEFAULT_KICKOFF))
+def local_kickoff_utc(local_date: Column, wall_minutes: Column) -> Column:
+    """UTC instant of a UK local date and wall time (minutes after midnight)."""
+    local = F.make_timestamp(
+        F.year(local_date), F.month(local_date), F.dayofmonth(local_date),
+        (wall_minutes / 60).cast("int"), wall_minutes % 60, F.lit(0),
+    )
+    return F.to_utc_timestamp(local, FEED_TIME_ZONE)
 
 
 def feed_kickoff_utc(date_text: Column, time_text: Column) -> Column:
     """Kickoff instant in UTC from the feed's local date and time texts."""
-    local = F.try_to_timestamp(
-        F.concat_ws(" ", _iso_date_text(date_text), feed_wall_time(time_text)),
-        F.lit("yyyy-MM-dd HH:mm"),
-    )
-    return F.to_utc_timestamp(local, FEED_TIME_ZONE)
+    return local_kickoff_utc(feed_date(date_text), feed_wall_time(time_text))
 
 
 def season_of_date(d: Column) -> Column:

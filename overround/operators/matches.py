@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overround.functions.parse import blank_to_null, text_to_count, text_to_price
-from overround.functions.timeutil import feed_date, feed_kickoff_utc, season_from_feed_file, season_of_date
+from overround.functions.timeutil import feed_date, feed_wall_time, local_kickoff_utc, season_from_feed_file, season_of_date
 
 STAT_COLUMNS = {
     "shots": "shots",
@@ -66,23 +66,25 @@ def parse_feed(feed: DataFrame, lookup: DataFrame, comp_codes: DataFrame) -> Dat
         .join(away, "__an", "left")
         .join(comp_codes, "div", "left")
     )
-    local_date = feed_date(F.col("match_date"))
-    gh = text_to_count("fthg")
-    ga = text_to_count("ftag")
+    # Staged projections: the local date and wall time are parsed once and
+    # the kickoff is derived from them once, then referenced by name.
+    rows = rows.select(
+        "*", feed_date(F.col("match_date")).alias("__local_date"), feed_wall_time(F.col("match_time")).alias("__wall")
+    )
     rows = rows.select(
         "*",
         F.when(~(_filled("raw_home") & _filled("raw_away") & _filled("match_date")), F.lit("missing_field"))
         .when(F.col("home_team").isNull() | F.col("away_team").isNull(), F.lit("unknown_team"))
-        .when(local_date.isNull(), F.lit("bad_date"))
+        .when(F.col("__local_date").isNull(), F.lit("bad_date"))
         .alias("reason"),
         season_from_feed_file(F.col("feed_file")).alias("season"),
-        feed_kickoff_utc(F.col("match_date"), F.col("match_time")).alias("kickoff_utc"),
-        gh.alias("goals_home"),
-        ga.alias("goals_away"),
+        local_kickoff_utc(F.col("__local_date"), F.col("__wall")).alias("kickoff_utc"),
+        text_to_count("fthg").alias("goals_home"),
+        text_to_count("ftag").alias("goals_away"),
         text_to_count("hthg").alias("ht_goals_home"),
         text_to_count("htag").alias("ht_goals_away"),
         blank_to_null("ftr").alias("result_ftr"),
-    ).drop("__hn", "__an")
+    ).drop("__hn", "__an", "__local_date", "__wall")
     # Statistics as counts and prices as valid decimal odds (> 1) or NULL.
     rows = rows.withColumns({c: text_to_count(c) for c in STAT_FIELDS}).withColumns(
         {c: text_to_price(c) for c in PRICE_COLUMNS}

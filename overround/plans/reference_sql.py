@@ -38,8 +38,8 @@ def _even(e: str, n: int) -> str:
     return f"CAST(round_even(CAST(({e}) AS DECIMAL(38,12)), {n}) AS DOUBLE)"
 
 
-_DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})$"
-_TIME_RE = r"^(\d{1,2}):(\d{1,2})$"
+_DATE_RE = r"^(\d{2})/(\d{2})/(\d{4}|\d{2})$"
+_TIME_RE = r"^(\d{2}):(\d{2})$"
 _STATS = [("shots", "shots"), ("shots_target", "shots_on_target"), ("corners", "corners"),
           ("fouls", "fouls"), ("yellow", "yellow_cards"), ("red", "red_cards")]
 _PRICES = [f"{b}_{s}25" for b in ("b365", "p", "avg", "max", "b365c") for s in ("over", "under")]
@@ -47,7 +47,7 @@ _PRICES = [f"{b}_{s}25" for b in ("b365", "p", "avg", "max", "b365c") for s in (
 
 def _local_date(md: str) -> str:
     y = f"regexp_extract({md}, '{_DATE_RE}', 3)"
-    year = f"(CASE WHEN length({y}) = 4 THEN CAST({y} AS INTEGER) WHEN CAST({y} AS INTEGER) >= 69 THEN 1900 + CAST({y} AS INTEGER) ELSE 2000 + CAST({y} AS INTEGER) END)"
+    year = f"(CASE WHEN length({y}) = 4 THEN CAST({y} AS INTEGER) ELSE 2000 + CAST({y} AS INTEGER) END)"
     return (
         f"(CASE WHEN regexp_matches({md}, '{_DATE_RE}') THEN try_cast(CAST({year} AS VARCHAR) || '-' || "
         f"lpad(regexp_extract({md}, '{_DATE_RE}', 2), 2, '0') || '-' || lpad(regexp_extract({md}, '{_DATE_RE}', 1), 2, '0') AS DATE) END)"

@@ -14,6 +14,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 
 _shipped: set[str] = set()
 _ship_lock = threading.Lock()
@@ -31,6 +32,10 @@ def build_session(
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
+        # Wide parse projections compile to large generated methods; let the
+        # JIT compile them instead of interpreting their bytecode.
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -20,14 +20,29 @@ from overround.session import ensure_utc, ship_library
 RAW_TABLES = ("match_feed", "xg_pages", "team_aliases", "competitions", "bookmakers", "predictions")
 
 
+# Landed tables whose rows are parsed one by one: worth spreading over all
+# cores when the files give fewer splits than there are task slots.
+ROW_PARSED_TABLES = ("match_feed",)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; zone-less timestamps are taken as UTC instants."""
+    """Read one landed table; zone-less timestamps are taken as UTC instants.
+
+    A row-parsed table read as fewer splits than the session's parallelism
+    (a few large row groups) is spread round-robin over the task slots; on
+    a large landing the scan already has more splits and this is skipped.
+    """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     casts = [
         F.col(f.name).cast(T.TimestampType()).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
         for f in df.schema.fields
     ]
-    return df.select(*casts)
+    out = df.select(*casts)
+    if name in ROW_PARSED_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            out = out.repartition(slots)
+    return out
 
 
 class Tables:
