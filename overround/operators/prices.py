@@ -68,11 +68,15 @@ def match_quotes(chosen: DataFrame) -> DataFrame:
     )
 
 
-def odds_snapshots(quotes: DataFrame, keep_raw_margin: bool = False) -> DataFrame:
-    """The odds table: one row per (match_id, bookmaker_id) with a valid price pair."""
+def odds_snapshots(quotes: DataFrame, keep_raw_margin: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The odds table: one row per (match_id, bookmaker_id) with a valid price pair.
+
+    ``carry`` names match columns of the quote rows (season, over_25) to keep
+    on every odds row, which saves joining the odds back to the matches.
+    """
     books = F.filter(F.array(*[F.col(BOOK_COLUMN_PREFIX[b]) for b in BOOK_PREFIXES]), lambda q: q.isNotNull())
-    out = quotes.select("match_id", F.inline(books)).select(
-        "match_id",
+    out = quotes.select("match_id", *carry, F.inline(books)).select(
+        "match_id", *carry,
         F.col("bookmaker_id").cast("int"),
         F.lit(MARKET_TYPE).alias("market_type"),
         F.lit(SNAPSHOT_TYPE).alias("snapshot_type"),

@@ -308,13 +308,25 @@ def team_season_matrix(team_seasons: DataFrame, min_matches: int = 50, seasons:
 
 
 def odds_coverage(odds_m: DataFrame, matches: DataFrame) -> DataFrame:
-    priced = odds_m.groupBy("bookmaker", "season").agg(F.count_distinct("match_id").alias("matches"))
-    priced_all = odds_m.groupBy("bookmaker").agg(F.count_distinct("match_id").alias("matches")).withColumn(
-        "season", F.lit("ALL")
+    """Matches priced per bookmaker and season (and ALL) against all stored matches.
+
+    An odds row is unique per (match, bookmaker), so counting rows counts
+    distinct matches; ``rollup`` yields the per-season and ALL rows in one
+    aggregation.
+    """
+    priced = (
+        odds_m.rollup("bookmaker", "season")
+        .agg(F.count(F.lit(1)).alias("matches"), F.grouping_id().alias("gid"))
+        .where("gid <= 1 AND bookmaker IS NOT NULL")
+        .select("bookmaker", F.when(F.col("gid") == 1, F.lit("ALL")).otherwise(F.col("season")).alias("season"), "matches")
     )
-    totals = matches.groupBy("season").agg(F.count(F.lit(1)).alias("total"))
-    total_all = matches.agg(F.count(F.lit(1)).alias("total")).withColumn("season", F.lit("ALL"))
-    out = priced.unionByName(priced_all).join(F.broadcast(totals.unionByName(total_all)), "season", "left")
+    totals = (
+        matches.rollup("season")
+        .agg(F.count(F.lit(1)).alias("total"), F.grouping_id().alias("gid"))
+        .select(F.when(F.col("gid") == 1, F.lit("ALL")).otherwise(F.col("season")).alias("season"), "total")
+    )
+    # One row per season plus ALL: bounded by the calendar.
+    out = priced.join(F.broadcast(totals), "season", "left")
     return out.select(
         "bookmaker", "season", "matches", "total", half_up(F.col("matches") * 100.0 / F.col("total"), 1).alias("coverage_pct")
     )

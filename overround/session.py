@@ -59,15 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named in ``spark.checkpoint.dir``.  Only
     when it is unset (a local session, as in tests) a fresh scratch folder is
-    taken and registered.
+    taken.  The folder is also registered as the context's checkpoint
+    directory so that ``DataFrame.checkpoint()`` writes there.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="overround-ckpt-")
+        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="overround-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -106,9 +106,19 @@ class Tables:
 
     @cached_property
     def chosen_rows(self) -> DataFrame:
+        """The chosen feed row per match, written once as a checkpoint.
+
+        Matches, odds, statistics and every feature family branch from these
+        rows; checkpointing them to the shared checkpoint folder parses and
+        reduces the landed feed once per job instead of once per branch, and
+        cuts the lineage so a lost executor re-reads the rows rather than
+        re-parsing the feed.
+        """
         from overround.operators.matches import first_landing
+        from overround.session import checkpoint_root
 
-        return first_landing(self.feed_rows)
+        checkpoint_root(self.spark)
+        return first_landing(self.feed_rows).checkpoint(eager=True)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -137,9 +147,12 @@ class Tables:
         """Odds rows with their match's season and outcome, and the book's short code."""
         from overround.operators.joins import bounded_broadcast
 
+        from overround.operators.prices import odds_snapshots
+
         books = bounded_broadcast(self.bookmakers.select("bookmaker_id", F.col("short_code").alias("bookmaker")))
-        m = self.matches.select("match_id", "season", "over_25", "total_goals")
-        return self.odds.join(m, "match_id").join(books, "bookmaker_id")
+        # Prices and the match's season and outcome come from the same chosen
+        # feed row: no join back to the matches is needed.
+        return odds_snapshots(self.quotes, carry=("season", "over_25")).join(books, "bookmaker_id")
 
     @cached_property
     def team_stats(self) -> DataFrame:
