@@ -97,10 +97,24 @@ def gbt_pipeline(features: list[str], trees: int = GBT_TREES, step: float = GBT_
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="raw"), gbt])
 
 
-def _fit(key, build: Callable[[], Pipeline], train: DataFrame):
+# Iterative fits (hundreds of boosting rounds) launch a few jobs per round,
+# each with one task per partition: size the partitions by rows, not by the
+# shuffle setting, so a small fold does not pay for many tiny tasks.
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def fit_frame(train: DataFrame, n_rows: int) -> DataFrame:
+    """``train`` with about one partition per ``ROWS_PER_FIT_PARTITION`` rows (never more than it has)."""
+    want = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
+    return train.coalesce(want) if want < train.rdd.getNumPartitions() else train
+
+
+def _fit(key, build: Callable[[], Pipeline], train: DataFrame, n_rows: int | None = None):
     with _lock:
         if key in _models:
             return _models[key]
+    if n_rows is not None:
+        train = fit_frame(train, n_rows)
     model = build().fit(train)
     with _lock:
         _models[key] = model
@@ -127,7 +141,7 @@ def walk_forward(
         n = train.count()
         if n == 0:
             return s, None, None
-        model = _fit((cache_key, spec, s), lambda: make_pipeline(n, train), train)
+        model = _fit((cache_key, spec, s), lambda: make_pipeline(n, train), train, n)
         pred = _prob(model.transform(test)).select(
             "match_id", F.lit(s).alias("test_season"), F.col("label").cast("int").alias("y_true"), "y_prob"
         )
@@ -172,7 +186,7 @@ def market_logistic(frame: DataFrame, data_key: str, weights: DataFrame | None =
         n = train.count()
         if n == 0:
             continue
-        model = _fit((data_key, ("market_lr_w", alpha), s), lambda: logistic_pipeline(cols, n, "weight"), train)
+        model = _fit((data_key, ("market_lr_w", alpha), s), lambda: logistic_pipeline(cols, n, "weight"), train, n)
         test = data.where(F.col("season") == s)
         preds.append(
             _prob(model.transform(test)).select(
@@ -279,7 +293,7 @@ def isotonic_recalibration(frame: DataFrame, data_key: str) -> DataFrame:
         cut = int(n * (1 - CALIBRATION_SHARE))
         fit_rows = tr.where(F.col("i") < cut).drop("test_season", "seq", "i", "n_train")
         cal_rows = tr.where(F.col("i") >= cut).drop("test_season", "seq", "i", "n_train")
-        model = _fit((data_key, ("gbt_iso", tuple(features)), s), lambda: gbt_pipeline(features), fit_rows)
+        model = _fit((data_key, ("gbt_iso", tuple(features)), s), lambda: gbt_pipeline(features), fit_rows, cut)
         cal = _prob(model.transform(cal_rows)).select(F.col("y_prob").alias("score"), "label")
         iso = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="cal", isotonic=True).fit(cal)
         test = _prob(model.transform(data.where(F.col("season") == s))).select(
