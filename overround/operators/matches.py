@@ -204,7 +204,10 @@ def feed_landing_audit(feed: DataFrame) -> DataFrame:
     # duplicates per full row keeps the work a partial aggregation.
     per_row = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     repeats = per_row.groupBy("feed_file").agg(F.sum(F.col("copies") - 1).alias("exact_repeats"))
-    blank = lambda c: F.col(c).isNull() | (F.trim(c) == "")
+
+    def blank(c: str) -> Column:
+        return F.col(c).isNull() | (F.trim(c) == "")
+
     main = feed.groupBy("feed_file").agg(
         F.count_distinct("landed_at").alias("landings"),
         F.count(F.lit(1)).alias("rows"),

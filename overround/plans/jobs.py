@@ -14,6 +14,12 @@ from overround.operators import matches as M
 from overround.operators import prices as P
 from overround.operators import teams as TM
 from overround.operators import xg as X
+from overround.operators import reports as R
+from overround.operators import backtest as B
+from overround.operators import metrics as ME
+from overround.operators import features as FE
+from overround.operators import feature_analysis as FA
+from overround.operators import modeling as MO
 
 
 # ---- ingest -------------------------------------------------------------------
@@ -115,7 +121,6 @@ def xg_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reports ----------------------------------------------------------------------
 
-from overround.operators import reports as R  # noqa: E402
 
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +246,6 @@ def margin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- stored predictions ---------------------------------------------------------
 
-from overround.operators import backtest as B  # noqa: E402
-from overround.operators import metrics as ME  # noqa: E402
 
 
 def select_value_bets(spark: SparkSession, data_dir: str, edge_threshold: float = 0.02, min_odds: float = 1.1, max_odds: float = 10.0) -> DataFrame:
@@ -318,7 +321,6 @@ def season_penalty_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- features -----------------------------------------------------------------------
 
-from overround.operators import features as FE  # noqa: E402
 
 
 def team_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +377,6 @@ def feature_leakage_audit(spark: SparkSession, data_dir: str, cutoff_season: str
 
 # ---- feature quality ----------------------------------------------------------------
 
-from overround.operators import feature_analysis as FA  # noqa: E402
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +416,6 @@ def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- modelling ------------------------------------------------------------------------
 
-from overround.operators import modeling as MO  # noqa: E402
 
 
 def prepare_model_matrix(spark: SparkSession, data_dir: str, feature_set: str = "all", drop_incomplete: bool = True) -> DataFrame:

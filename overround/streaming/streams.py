@@ -9,8 +9,8 @@ the cluster's shared checkpoint folder; the stored table is rewritten from
 the state snapshot in each micro-batch, which is idempotent, so a batch that
 is re-run after a failure leaves the same table.
 
-No watermark is set: the contracts ask for rows landing hundreds of days
-late to be applied, so state is kept per key (per match, per fixture, per
+No watermark is set: rows that land hundreds of days late must still be
+applied, so state is kept per key (per match, per fixture, per
 prediction key), which is the size of the stored table itself.
 """
 

@@ -40,6 +40,7 @@ def test_margin_and_fair_probabilities(spark):
 
 
 def test_invalid_prices_are_null(spark):
+    # made-up feed price texts, including deliberately broken ones
     df = spark.createDataFrame([("1.85",), (None,), ("1.00",), ("0",), ("",), ("abc",), (" 2.10 ",)], "t string")
     got = [r[0] for r in df.select(text_to_price("t")).collect()]
     assert got == [1.85, None, None, None, None, None, 2.10]
