@@ -441,35 +441,35 @@ scored AS (
 """
 
 
-def _ledger_cte(fraction_expr: str) -> str:
+def _ledger_cte(fraction_expr: str, suffix: str = "") -> str:
     """A bankroll ledger: the bankroll before bet k is 1000 times the product of the earlier factors."""
     return f"""
-settled AS (
+settled{suffix} AS (
     SELECT b.*, {fraction_expr} AS f,
            CASE WHEN y_true = 1 THEN odds_over - 1 ELSE -1.0 END AS r,
            row_number() OVER (PARTITION BY model_name, model_version ORDER BY kickoff_utc, match_id, prediction_id) AS bet_no
     FROM bets b WHERE y_true IS NOT NULL
 ),
-scan AS (
+scan{suffix} AS (
     SELECT *, 1000.0 * coalesce(product(greatest(0.0, 1 + f * r)) OVER w_before, 1.0) AS before,
            1000.0 * product(greatest(0.0, 1 + f * r)) OVER w_upto AS after_raw
-    FROM settled
+    FROM settled{suffix}
     WINDOW w_before AS (PARTITION BY model_name, model_version ORDER BY bet_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            w_upto AS (PARTITION BY model_name, model_version ORDER BY bet_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
-priced AS (
+priced{suffix} AS (
     SELECT *, CASE WHEN before > 0 THEN f * before ELSE 0.0 END AS stake_raw,
            greatest(1000.0, max(after_raw) OVER (PARTITION BY model_name, model_version ORDER BY bet_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS peak
-    FROM scan
+    FROM scan{suffix}
 ),
-ledger AS (
+ledger{suffix} AS (
     SELECT model_name, model_version, CAST(bet_no AS INTEGER) AS bet_no, prediction_id,
            {_even("stake_raw", 4)} AS stake, {_even("stake_raw * r", 4)} AS pnl,
            {_even("before + stake_raw * r", 4)} AS bankroll_after,
            {_even("(peak - (before + stake_raw * r)) / peak", 4)} AS drawdown,
            {_even("CASE WHEN closing_odds_over > 1 THEN odds_over / closing_odds_over - 1 END", 4)} AS clv,
            test_season, y_true, edge, odds_over
-    FROM priced
+    FROM priced{suffix}
 )
 """
 
@@ -593,6 +593,135 @@ SELECT test_season, alpha, match_id, raw * n / sum(raw) OVER (PARTITION BY test_
 )
 """)
 
+BACKTEST_SUMMARY = (
+    "WITH " + LATEST_PREDICTIONS_CTE + ", " + _ledger_cte(_FLAT, "_flat") + ", " + _ledger_cte(_KELLY, "_kelly") + """,
+strategies AS (SELECT DISTINCT model_name, model_version FROM predictions),
+both_ledgers AS (SELECT 'flat' AS staking, * FROM ledger_flat UNION ALL SELECT 'kelly', * FROM ledger_kelly),
+agg AS (
+    SELECT staking, model_name, model_version, count(*) AS n_bets, avg(CAST(y_true = 1 AS DOUBLE)) AS hit_rate,
+           sum(stake) AS total_staked, sum(pnl) AS total_pnl, arg_max(bankroll_after, bet_no) AS final_bankroll,
+           max(drawdown) AS max_drawdown, avg(edge) AS avg_edge, avg(odds_over) AS avg_odds, avg(clv) AS clv_mean,
+           avg(CASE WHEN clv IS NOT NULL THEN CAST(clv > 0 AS DOUBLE) END) AS clv_positive_rate
+    FROM both_ledgers GROUP BY ALL
+)
+SELECT s.model_name, s.model_version, k.staking, coalesce(a.n_bets, 0) AS n_bets, coalesce(a.hit_rate, 0.0) AS hit_rate,
+       coalesce(a.total_staked, 0.0) AS total_staked, coalesce(a.total_pnl, 0.0) AS total_pnl,
+       CASE WHEN coalesce(a.total_staked, 0.0) = 0 THEN 0.0 ELSE a.total_pnl / a.total_staked END AS roi,
+       coalesce(a.final_bankroll, 1000.0) AS final_bankroll, coalesce(a.final_bankroll, 1000.0) / 1000.0 - 1 AS bankroll_return,
+       coalesce(a.max_drawdown, 0.0) AS max_drawdown, a.avg_edge, a.avg_odds, a.clv_mean, a.clv_positive_rate
+FROM strategies s CROSS JOIN (VALUES ('flat'), ('kelly')) k(staking)
+LEFT JOIN agg a ON a.model_name = s.model_name AND a.model_version = s.model_version AND a.staking = k.staking
+"""
+)
+
+
+def _xg_value(x: str) -> str:
+    return f"(CASE WHEN {x} IS NULL THEN 0.0 WHEN NOT isnan(try_cast({x} AS DOUBLE)) THEN try_cast({x} AS DOUBLE) END)"
+
+
+XG_FIXTURES_CTE = f"""
+xg_elements AS (SELECT page_id, league, season, fetched_at, unnest(dates) AS d FROM xg_pages),
+xg_played AS (
+    SELECT league, season, d.id AS fixture_id, d.h.title AS home_title, d.a.title AS away_title, d.datetime AS dt,
+           d.xG.h AS xh, d.xG.a AS xa, CAST(fetched_at AS TIMESTAMP) AS fetched_at, page_id
+    FROM xg_elements WHERE d.isResult
+),
+xg_latest AS (
+    SELECT * FROM xg_played
+    QUALIFY row_number() OVER (PARTITION BY league, season, fixture_id
+        ORDER BY fetched_at DESC, page_id DESC, home_title DESC NULLS LAST, away_title DESC NULLS LAST,
+                 dt DESC NULLS LAST, xh DESC NULLS LAST, xa DESC NULLS LAST) = 1
+),
+xg_fixtures AS (
+    SELECT league, season, fixture_id, home_title, away_title, try_strptime(dt, '%Y-%m-%d %H:%M:%S') AS kickoff_utc,
+           {_xg_value("xh")} AS xg_home, {_xg_value("xa")} AS xg_away, fetched_at, page_id
+    FROM xg_latest WHERE {_xg_value("xh")} IS NOT NULL AND {_xg_value("xa")} IS NOT NULL
+),
+xg_titles AS (
+    SELECT coalesce(understat_name, canonical_name) AS title, min(canonical_name) AS canonical_name
+    FROM team_aliases GROUP BY 1 HAVING count(DISTINCT canonical_name) = 1
+),
+xg_resolved AS (
+    SELECT f.*, printf('%d/%02d', try_cast(f.season AS INTEGER), (try_cast(f.season AS INTEGER) + 1) % 100) AS match_season,
+           c.fdco_code AS div, th.canonical_name AS home_team, ta.canonical_name AS away_team
+    FROM xg_fixtures f LEFT JOIN competitions c ON c.understat_league = f.league
+    LEFT JOIN xg_titles th ON th.title = f.home_title LEFT JOIN xg_titles ta ON ta.title = f.away_title
+),
+xg_links AS (
+    SELECT r.*, m.match_id,
+           CASE WHEN r.home_team IS NULL OR r.away_team IS NULL THEN 'unresolved'
+                WHEN m.match_id IS NULL THEN 'unmatched' ELSE 'linked' END AS status
+    FROM xg_resolved r LEFT JOIN matches m
+      ON m.div = r.div AND m.season = r.match_season AND m.home_team = r.home_team AND m.away_team = r.away_team
+),
+match_xg AS (
+    SELECT match_id, xg_home, xg_away FROM xg_links WHERE status = 'linked'
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC, page_id DESC, fixture_id DESC, xg_home DESC, xg_away DESC) = 1
+)
+"""
+
+PARSED_XG_PAGES = _with(
+    "SELECT league, season, fixture_id, home_title, away_title, kickoff_utc, xg_home, xg_away FROM xg_fixtures", XG_FIXTURES_CTE
+)
+
+MATCH_XG_FILLED = _with("""
+SELECT s.match_id, s.is_home,
+       CASE WHEN s.is_home THEN x.xg_home ELSE x.xg_away END AS xg_for,
+       CASE WHEN s.is_home THEN x.xg_away ELSE x.xg_home END AS xg_against
+FROM (SELECT match_id, TRUE AS is_home FROM chosen UNION ALL SELECT match_id, FALSE FROM chosen) s
+LEFT JOIN match_xg x USING (match_id)
+""", XG_FIXTURES_CTE)
+
+XG_LINK_REPORT = _with("""
+SELECT league, season, count(*) AS parsed, count(*) FILTER (WHERE status = 'linked') AS linked,
+       count(*) FILTER (WHERE status = 'unresolved') AS unresolved, count(*) FILTER (WHERE status = 'unmatched') AS unmatched
+FROM (SELECT league, season, fixture_id, min(status) AS status FROM xg_links GROUP BY ALL)
+GROUP BY league, season
+""", XG_FIXTURES_CTE)
+
+MARKET_FEATURES = _with("""
+SELECT m.match_id,
+       p.implied_prob_over AS pin_implied_prob_over, p.odds_over AS pin_odds_over, p.odds_under AS pin_odds_under, p.margin AS pin_margin,
+       b.implied_prob_over AS b365_implied_prob_over, b.odds_over AS b365_odds_over, b.odds_under AS b365_odds_under, b.margin AS b365_margin,
+       a.implied_prob_over AS avg_implied_prob_over, x.implied_prob_over AS max_implied_prob_over,
+       abs(p.implied_prob_over - b.implied_prob_over) AS pin_b365_divergence,
+       p.implied_prob_over AS opening_implied_prob_over, p.implied_prob_over AS closing_implied_prob_over,
+       CASE WHEN p.implied_prob_over IS NOT NULL THEN 0.0 END AS prob_movement
+FROM (SELECT DISTINCT match_id FROM odds) m
+LEFT JOIN odds p ON p.match_id = m.match_id AND p.bookmaker_id = 2
+LEFT JOIN odds b ON b.match_id = m.match_id AND b.bookmaker_id = 1
+LEFT JOIN odds a ON a.match_id = m.match_id AND a.bookmaker_id = 4
+LEFT JOIN odds x ON x.match_id = m.match_id AND x.bookmaker_id = 5
+""")
+
+_TEAM_KICKOFFS = """
+team_kickoffs AS (
+    SELECT match_id, kickoff_utc, home_team AS team, TRUE AS is_home FROM matches
+    UNION ALL SELECT match_id, kickoff_utc, away_team, FALSE FROM matches
+)"""
+
+REST_DAYS = _with("""
+SELECT match_id, max(rest) FILTER (WHERE is_home) AS home_rest_days, max(rest) FILTER (WHERE NOT is_home) AS away_rest_days,
+       max(rest) FILTER (WHERE is_home) - max(rest) FILTER (WHERE NOT is_home) AS rest_diff
+FROM (
+    SELECT match_id, is_home,
+           CAST(floor((epoch_us(kickoff_utc) - epoch_us(lag(kickoff_utc) OVER (PARTITION BY team ORDER BY kickoff_utc, match_id))) / 86400000000.0) AS INTEGER) AS rest
+    FROM team_kickoffs
+) GROUP BY match_id
+""", _TEAM_KICKOFFS)
+
+CONGESTION_14D = _with("""
+SELECT match_id, CAST(coalesce(max(n) FILTER (WHERE is_home), 0) AS INTEGER) AS home_matches_14d,
+       CAST(coalesce(max(n) FILTER (WHERE NOT is_home), 0) AS INTEGER) AS away_matches_14d
+FROM (
+    SELECT a.match_id, a.is_home, count(b.match_id) AS n
+    FROM team_kickoffs a LEFT JOIN team_kickoffs b
+      ON b.team = a.team AND b.kickoff_utc >= a.kickoff_utc - INTERVAL 14 DAY AND b.kickoff_utc < a.kickoff_utc
+    GROUP BY a.match_id, a.is_home
+) GROUP BY match_id
+""", _TEAM_KICKOFFS)
+
+
 ORACLE_SQL: dict[str, str] = {
     "build_matches": BUILD_MATCHES,
     "quarantine_feed_rows": QUARANTINED_FEED_ROWS,
@@ -644,4 +773,12 @@ ORACLE_SQL: dict[str, str] = {
     "season_penalty_residuals": SEASON_PENALTY_RESIDUALS,
     "naive_base_rate": NAIVE_BASE_RATE,
     "recency_weights": RECENCY_WEIGHTS,
+    "backtest_summary": BACKTEST_SUMMARY,
+    "parse_xg_pages": PARSED_XG_PAGES,
+    "update_match_xg": MATCH_XG_FILLED,
+    "stream_xg_updates": MATCH_XG_FILLED,
+    "xg_link_report": XG_LINK_REPORT,
+    "market_features": MARKET_FEATURES,
+    "rest_days": REST_DAYS,
+    "congestion_14d": CONGESTION_14D,
 }
