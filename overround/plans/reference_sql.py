@@ -722,6 +722,51 @@ FROM (
 """, _TEAM_KICKOFFS)
 
 
+_TEAM_EVENTS_CTE = XG_FIXTURES_CTE + """,
+team_events AS (
+    SELECT match_id, team, kickoff_utc, is_home, gf AS goals_for, ga AS goals_against,
+           CASE WHEN gf IS NOT NULL AND ga IS NOT NULL THEN CAST(gf > ga AS INTEGER) END AS won,
+           CASE WHEN gf IS NOT NULL AND ga IS NOT NULL THEN CAST(gf = ga AS INTEGER) END AS drew,
+           CASE WHEN gf IS NOT NULL AND ga IS NOT NULL THEN CAST(ga = 0 AS INTEGER) ELSE 0 END AS clean_sheet,
+           over_25, shots, shots_on_target, xg_for, xg_against
+    FROM (
+        SELECT c.match_id, c.home_team AS team, c.kickoff_utc, TRUE AS is_home, c.goals_home AS gf, c.goals_away AS ga,
+               CAST(c.over_25 AS INTEGER) AS over_25, c.h_shots AS shots, c.h_shots_target AS shots_on_target,
+               x.xg_home AS xg_for, x.xg_away AS xg_against
+        FROM chosen c LEFT JOIN match_xg x USING (match_id)
+        UNION ALL
+        SELECT c.match_id, c.away_team, c.kickoff_utc, FALSE, c.goals_away, c.goals_home,
+               CAST(c.over_25 AS INTEGER), c.a_shots, c.a_shots_target, x.xg_away, x.xg_home
+        FROM chosen c LEFT JOIN match_xg x USING (match_id)
+    )
+)"""
+
+TEAM_MATCH_EVENTS = _with("SELECT * FROM team_events", _TEAM_EVENTS_CTE)
+
+_ROLLING_AVG = ["goals_for", "goals_against", "shots", "shots_on_target", "xg_for"]
+_ROLLING_SUM = [("won", "wins"), ("clean_sheet", "clean_sheets"), ("over_25", "over25")]
+_ROLLING_STEMS = [f"{c}_avg{w}" for c in _ROLLING_AVG for w in (3, 5)] + [f"{stem}_last{w}" for _, stem in _ROLLING_SUM for w in (3, 5)]
+_ROLLING_WINDOWS = ",\n           ".join(
+    [f"avg({c}) OVER (PARTITION BY team ORDER BY kickoff_utc, match_id ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) AS {c}_avg{w}"
+     for c in _ROLLING_AVG for w in (3, 5)]
+    + [f"CAST(sum({c}) OVER (PARTITION BY team ORDER BY kickoff_utc, match_id ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) AS DOUBLE) AS {stem}_last{w}"
+       for c, stem in _ROLLING_SUM for w in (3, 5)]
+)
+_ROLLING_PIVOT = ",\n       ".join(
+    f"max({stem}) FILTER (WHERE {'is_home' if side == 'home' else 'NOT is_home'}) AS {side}_{stem}"
+    for side in ("home", "away") for stem in _ROLLING_STEMS
+)
+
+ROLLING_FORM = _with(f"""
+SELECT match_id,
+       {_ROLLING_PIVOT}
+FROM (SELECT match_id, is_home,
+           {_ROLLING_WINDOWS}
+      FROM team_events)
+GROUP BY match_id
+""", _TEAM_EVENTS_CTE)
+
+
 ORACLE_SQL: dict[str, str] = {
     "build_matches": BUILD_MATCHES,
     "quarantine_feed_rows": QUARANTINED_FEED_ROWS,
@@ -781,4 +826,6 @@ ORACLE_SQL: dict[str, str] = {
     "market_features": MARKET_FEATURES,
     "rest_days": REST_DAYS,
     "congestion_14d": CONGESTION_14D,
+    "team_match_events": TEAM_MATCH_EVENTS,
+    "rolling_form": ROLLING_FORM,
 }
