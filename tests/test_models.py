@@ -36,3 +36,27 @@ def test_recency_weights_sum_to_fold_size(spark, small):
     w = jobs.recency_weights(spark, small)
     for r in w.groupBy("test_season", "alpha").agg(F.sum("weight").alias("s"), F.count("*").alias("n"), F.max_by("weight", "match_id").alias("last")).collect():
         assert abs(r.s - r.n) < 1e-6 * r.n
+
+
+def test_form_model_ignores_later_results(spark, small):
+    from overround.operators import features as FE
+    from overround.operators import modeling as MO
+    from overround.sources.tables import Tables
+
+    t = Tables(spark, small)
+    seasons = sorted(r[0] for r in t.matches.select("season").distinct().collect())
+    cutoff = seasons[-1]
+    altered = Tables(spark, small)
+    altered.__dict__["match_feed"] = FE.perturb_results_from(t.match_feed, cutoff)
+    # Distinct cache keys: the perturbed run fits its own models.
+    base = MO.form_logistic(t.feature_frame, f"{small}#original")[0].where(F.col("test_season") < cutoff)
+    moved = MO.form_logistic(altered.feature_frame, f"{small}#perturbed")[0].where(F.col("test_season") < cutoff)
+    a = {r.match_id: r.y_prob for r in base.collect()}
+    b = {r.match_id: r.y_prob for r in moved.collect()}
+    assert a and a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
+    later_a = MO.form_logistic(t.feature_frame, f"{small}#original")[0].where(F.col("test_season") == cutoff)
+    later_b = MO.form_logistic(altered.feature_frame, f"{small}#perturbed")[0].where(F.col("test_season") == cutoff)
+    la = {r.match_id: r.y_true for r in later_a.collect()}
+    lb = {r.match_id: r.y_true for r in later_b.collect()}
+    assert any(la[k] != lb.get(k) for k in la)  # the perturbation did change later outcomes
