@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from overround.functions.rounding import half_up
-from overround.operators.binning import equal_width_bin, quantile_bin, quantile_edges, with_range
+from overround.operators.binning import equal_width_bin, fixed_unit_bin, quantile_bin, quantile_edges, with_range
 
 SHARP_BOOK = 2
 FIRST_BOOK = 1
@@ -344,3 +344,29 @@ def margin_trends(odds_m: DataFrame) -> DataFrame:
         (F.col("avg_margin_pct") - F.lag("avg_margin_pct").over(by_book)).alias("change_pp"),
         (b365 - pin).alias("premium_pp"),
     )
+
+
+def margin_by_prob_band(odds_m: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per bookmaker and band of the margin-free over probability: rows, mean margin in percent and mean over price.
+
+    Bands split [0, 1] into ``n_bands`` equal widths, left-closed with the
+    last closed; they show whether books charge more on long or short prices.
+    """
+    p = F.col("implied_prob_over")
+    band = fixed_unit_bin(p, n_bands)
+    return (
+        odds_m.withColumn("band", band)
+        .where(F.col("band").isNotNull())
+        .groupBy("bookmaker", "band")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.col("margin") * 100).alias("avg_margin_pct"),
+            F.avg("odds_over").alias("avg_odds_over"),
+        )
+        .select(
+            "bookmaker", F.col("band").cast("int"),
+            ((F.col("band") - 1) / F.lit(float(n_bands))).alias("band_low"),
+            (F.col("band") / F.lit(float(n_bands))).alias("band_high"),
+            "n", "avg_margin_pct", "avg_odds_over",
+        )
+    )

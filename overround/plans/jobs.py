@@ -239,6 +239,11 @@ def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.odds_coverage(t.odds_with_match, t.matches)
 
 
+def margin_by_prob_band(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Mean margin and over price per bookmaker and band of the margin-free over probability."""
+    return R.margin_by_prob_band(Tables(spark, data_dir).odds_with_match, n_bands)
+
+
 def margin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season margin per bookmaker, first-book premium and season-on-season change."""
     return R.margin_trends(Tables(spark, data_dir).odds_with_match)

@@ -767,6 +767,15 @@ GROUP BY match_id
 """, _TEAM_EVENTS_CTE)
 
 
+MARGIN_BY_PROB_BAND = _with(f"""
+SELECT bookmaker, CAST(band AS INTEGER) AS band, (band - 1) / 10.0 AS band_low, band / 10.0 AS band_high,
+       count(*) AS n, avg(100 * margin) AS avg_margin_pct, avg(odds_over) AS avg_odds_over
+FROM (SELECT *, least(10, 1 + {" + ".join(f"(CASE WHEN implied_prob_over >= {i / 10} THEN 1 ELSE 0 END)" for i in range(1, 10))}) AS band
+      FROM odds_m WHERE implied_prob_over BETWEEN 0 AND 1)
+GROUP BY bookmaker, band
+""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "build_matches": BUILD_MATCHES,
     "quarantine_feed_rows": QUARANTINED_FEED_ROWS,
@@ -828,4 +837,5 @@ ORACLE_SQL: dict[str, str] = {
     "congestion_14d": CONGESTION_14D,
     "team_match_events": TEAM_MATCH_EVENTS,
     "rolling_form": ROLLING_FORM,
+    "margin_by_prob_band": MARGIN_BY_PROB_BAND,
 }
