@@ -13,6 +13,7 @@ import codecs
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,7 +37,7 @@ codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 class Codec(dict):
     """Encodes and decodes; as a dictionary, it holds the ids (as bytes) of recent short segments."""
 
-    def __init__(self, pieces: Pieces, keep: int = 400_000):
+    def __init__(self, pieces: Pieces, keep: int = 1_200_000):
         super().__init__()
         self.pieces, self.keep = pieces, keep
         self.merger = Merger(pieces)
@@ -44,10 +45,15 @@ class Codec(dict):
         self.automaton = ahocorasick.Automaton()
         for piece in pieces.ids:
             self.automaton.add_word(piece, len(piece))
+        # The next shorter piece that each piece starts with.
+        self.shorter = {
+            piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in pieces.ids or n == 1), None)
+            for piece in pieces.ids
+        }
         self.automaton.make_automaton()
 
     def __missing__(self, segment: str) -> bytes:
-        ids = np.array(self.encode_segment(segment), dtype="<u4").tobytes()
+        ids = struct.pack(f"<{len(listed := self.encode_segment(segment))}I", *listed)
         if len(segment) <= LONGEST_KEPT:
             if len(self) >= self.keep:
                 self.clear()
@@ -56,29 +62,31 @@ class Codec(dict):
 
     def split(self, segment: str) -> list[str]:
         """The pieces of a segment, and single characters that no piece has."""
-        n, fits = len(segment), self.merger.fits
-        ends: list[list[int]] = [[] for _ in range(n)]
+        n, shorter, pairs, fits = len(segment), self.shorter, self.merger.pairs, self.merger.fits
+        longest = list(range(1, n + 1))
         for last, size in self.automaton.iter(segment):
-            ends[last - size + 1].append(last + 1)
-        failed = bytearray(n // 8 + 1)
-        starts: list[int] = []
-        at, left = 0, ""
-        options = [ends[0] or [1]]
-        while at < n:
-            choices = options[-1]
-            while choices:
-                end = choices.pop()
-                if not failed[end >> 3] >> (end & 7) & 1 and fits(left, segment[at:end]):
-                    starts.append(at)
-                    left, at = segment[at:end], end
-                    options.append((ends[at] or [at + 1]) if at < n else [])
-                    break
+            longest[last - size + 1] = last + 1
+        failed = 0
+        found: list[str] = []
+        at, left, piece = 0, "", segment[: longest[0]]
+        while True:
+            while piece:
+                end = at + len(piece)
+                if not (failed and failed >> end & 1):
+                    known = pairs.get((left, piece))
+                    if fits(left, piece) if known is None else known:
+                        break
+                piece = shorter.get(piece)
+            if piece:
+                found.append(piece)
+                if end == n:
+                    return found
+                at, left, piece = end, piece, segment[end : longest[end]]
             else:
-                failed[at >> 3] |= 1 << (at & 7)
-                options.pop()
-                at = starts.pop()
-                left = segment[starts[-1] : at] if starts else ""
-        return [segment[a:b] for a, b in zip(starts, [*starts[1:], n])]
+                failed |= 1 << at
+                last_piece = found.pop()
+                at -= len(last_piece)
+                left, piece = found[-1] if found else "", shorter.get(last_piece)
 
     def encode_segment(self, segment: str) -> list[int]:
         ids: list[int] = []
