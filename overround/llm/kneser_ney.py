@@ -22,10 +22,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overround.llm.hashing import HASHES
+from overround.llm.hashing import word_hashes
 from overround.llm.storage import new_folder
 from overround.session import ship_library
 
@@ -41,20 +41,24 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 def token_hashes(text: str | None) -> np.ndarray:
     """Hashes of the start mark, the words with A-Z lower-cased, and the end mark."""
-    words = [START, *(text or "").encode("utf-8", "replace").lower().split(), END]
-    return np.array([HASHES[w] for w in words], dtype=np.uint64)
+    return word_hashes([START, *(text or "").encode("utf-8", "replace").lower().split(), END])
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One well-mixed 64-bit hash per pair of word hashes."""
+    """One 64-bit hash per pair of word hashes; its upper half can be had in Spark too."""
     x = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(27))
+    return ((first ^ second) >> np.uint64(33) << np.uint64(33)) | (x >> np.uint64(31))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The range of hashes, of ``shards`` equal ones, that each falls in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    return ((hashes >> np.uint64(33)) * np.uint64(shards)) >> np.uint64(31)
+
+
+def shard_column(hashes: Column, shards: int) -> Column:
+    """The same for a column of signed hashes."""
+    return F.shiftright(F.shiftrightunsigned(hashes, 33) * shards, 31)
 
 
 def shared_path(folder: str) -> str:
@@ -117,6 +121,15 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return found if all(0 < d < k for k, d in enumerate(found, 1)) else FALLBACK_DISCOUNTS
 
 
+def neighbours(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tokens[:-1], tokens[1:]
+
+
+def smallest(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max())))
+
+
 def sorted_shards(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per shard: its number, the positions of its hashes in their order, and where each hash starts."""
     order = np.argsort(hashes)
@@ -132,31 +145,32 @@ def all_columns(batches: Iterator[pd.DataFrame], names: tuple[str, ...]) -> list
     return [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, np.int64) for _ in names]
 
 
-def word_pairs(texts: DataFrame, shards: int) -> DataFrame:
+def word_pairs(texts: DataFrame) -> DataFrame:
     """Neighbouring words of all texts with their counts, added up within each task."""
+    start = word_hashes([START])[0]
 
-    def add_up(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        first, second = (np.concatenate(x) for x in zip(*held))
-        hashes, at, n = np.unique(pair_hash(first, second), return_index=True, return_counts=True)
-        shard, first, second = shard_of(hashes, shards).astype(np.int64), first[at], second[at]
-        order = np.lexsort((first, shard))  # neighbours that look alike compress well
-        columns = {"shard": shard, "first": first.view(np.int64), "second": second.view(np.int64), "n": n}
-        return pd.DataFrame({k: v[order] for k, v in columns.items()})
+    def add_up(texts: list[np.ndarray]) -> pd.DataFrame:
+        first, second = neighbours(np.concatenate(texts))
+        within = second != start
+        first, second = first[within], second[within]
+        _, at, n = np.unique(pair_hash(first, second), return_index=True, return_counts=True)
+        order = np.argsort(first[at])  # neighbours that look alike compress well
+        at = at[order]
+        return pd.DataFrame({"second": second[at].view(np.int64), "first": first[at].view(np.int64), "n": n[order]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                tokens = token_hashes(text)
-                held.append((tokens[:-1], tokens[1:]))
-                size += len(tokens)
+                held.append(token_hashes(text))
+                size += len(held[-1])
                 if size >= PAIRS_AT_ONCE:
                     yield add_up(held)
                     held, size = [], 0
         if held:
             yield add_up(held)
 
-    return texts.select("text").mapInPandas(run, "shard long, first long, second long, n long")
+    return texts.select("text").mapInPandas(run, "second long, first long, n long")
 
 
 class BigramModel:
@@ -194,7 +208,7 @@ def train(texts: DataFrame) -> BigramModel:
     folder = shared_path(new_folder(spark, "bigrams"))
     os.makedirs(folder)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    start = HASHES[START]
+    start = word_hashes([START])[0]
 
     def write_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Write the counts of whole shards, and pass on what they add to the words."""
@@ -204,7 +218,7 @@ def train(texts: DataFrame) -> BigramModel:
         for shard, rows, starts in sorted_shards(hashes, shards):
             count, one = np.add.reduceat(n[rows], starts), rows[starts]
             exact = np.array([(count == k).sum() for k in range(1, 5)])
-            save(folder, "pairs", shard, {"n": count.astype(np.uint32), "totals": exact, "hash": hashes[one]})
+            save(folder, "pairs", shard, {"n": smallest(count), "totals": exact, "hash": hashes[one]})
             before = pd.DataFrame({"word": second[one], "tokens": count, "before": 1})
             after = {"once": count == 1, "twice": count == 2, "more": count > 2}
             # Each token but the start mark is the second of one pair, which counts it.
@@ -213,9 +227,8 @@ def train(texts: DataFrame) -> BigramModel:
             sums = pd.concat([before.groupby("word").sum(), follow.groupby("word").sum()]).groupby("word").sum()
             words = sums.index.to_numpy(np.uint64)
             yield pd.DataFrame(
-                {"shard": shard_of(words, shards).astype(np.int64), "word": words.view(np.int64)}
-                | {k: sums[k].to_numpy().astype(np.int64) for k in WORD_STATS}
-            ).sort_values("shard")
+                {"word": words.view(np.int64)} | {k: sums[k].to_numpy().astype(np.int64) for k in WORD_STATS}
+            )
 
     def write_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         word, *stats = all_columns(batches, ("word", *WORD_STATS))
@@ -225,43 +238,48 @@ def train(texts: DataFrame) -> BigramModel:
             sums = {k: np.add.reduceat(v[rows], starts) for k, v in zip(WORD_STATS, stats)}
             real, before = keys != start, sums["before"]
             totals = [sums["tokens"][real].sum(), real.sum(), before.sum(), *((before == k).sum() for k in range(1, 5))]
-            columns = {k: v.astype(np.uint32 if v.max() < 2**32 else np.uint64) for k, v in sums.items()}
-            save(folder, "words", shard, {**columns, "totals": np.array(totals), "hash": keys})
+            save(folder, "words", shard, {**{k: smallest(v) for k, v in sums.items()}, "totals": np.array(totals), "hash": keys})
             yield pd.DataFrame({"shard": [shard]})
 
-    schema = "shard long, word long, " + ", ".join(f"{c} long" for c in WORD_STATS)
-    words = word_pairs(texts, shards).repartition(shards, "shard").mapInPandas(write_pairs, schema)
-    words.repartition(shards, "shard").mapInPandas(write_words, "shard long").count()
+    schema = "word long, " + ", ".join(f"{c} long" for c in WORD_STATS)
+    pair = F.col("first").bitwiseXOR(F.col("second"))
+    words = word_pairs(texts).repartition(shards, shard_column(pair, shards)).mapInPandas(write_pairs, schema)
+    words.repartition(shards, shard_column(F.col("word"), shards)).mapInPandas(write_words, "shard long").count()
     return BigramModel(folder, shards)
 
 
-def token_scores(model: BigramModel, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each second word after a first one: its count in training and the log10 probability."""
+def token_scores(model: BigramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token after its neighbour: its count in training and the log10 probability."""
     pairs, words = tables_of(model.folder, model.shards)
-    listed, place = np.unique(np.concatenate([first, second]), return_inverse=True)
-    tokens, before, once, twice, more = words.find(listed)
+    listed, place = np.unique(tokens, return_inverse=True)
+    count, before, once, twice, more = words.find(listed)
     d1, d2, d3 = model.pair_discounts[1:]
-    freed = np.where(tokens > 0, (d1 * once + d2 * twice + d3 * more) / np.maximum(tokens, 1), 1.0)
+    freed = np.where(count > 0, (d1 * once + d2 * twice + d3 * more) / np.maximum(count, 1), 1.0)
     alone = (before - model.word_discounts[np.minimum(before, 3).astype(int)]) / max(model.pairs, 1) + model.unknown
-    a, b = place[: len(first)], place[len(first) :]
-    hashes, at = np.unique(pair_hash(first, second), return_inverse=True)
-    n = pairs.find(hashes)[0][at]
-    seen = (n - model.pair_discounts[np.minimum(n, 3).astype(int)]) / np.maximum(tokens[a], 1)
-    return tokens[b], np.log10(seen + freed[a] * alone[b])
+    first, second = neighbours(place)
+    hashes = pair_hash(*neighbours(tokens))
+    order = np.argsort(hashes)
+    n = np.empty(len(hashes))
+    n[order] = pairs.find(hashes[order])[0]
+    seen = (n - model.pair_discounts[np.minimum(n, 3).astype(int)]) / np.maximum(count[first], 1)
+    with np.errstate(divide="ignore"):  # where one text ends and the next starts
+        return count[second], np.log10(seen + freed[first] * alone[second])
 
 
 def score(documents: DataFrame, model: BigramModel) -> DataFrame:
     """The log10 probability of every whole text, next to that of an add-one unigram model."""
 
     def rows_of(ids: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
-        starts = np.cumsum([0, *(len(t) - 1 for t in texts[:-1])])
-        known, logs = token_scores(
-            model, np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
-        )
+        sizes = np.array([len(t) for t in texts])
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        known, logs = token_scores(model, np.concatenate(texts))
         base = np.log10((known + 1) / (model.tokens + model.words + 1))
+        # The last token of a text and the start of the next are no pair.
+        for values in (known, base, logs):
+            values[starts[1:] - 1] = 0
         add = np.add.reduceat
         return pd.DataFrame({
-            "doc_id": ids, "n_tokens": [len(t) - 1 for t in texts], "n_known": add((known > 0).astype(np.int64), starts),
+            "doc_id": ids, "n_tokens": sizes - 1, "n_known": add((known > 0).astype(np.int64), starts),
             "train_tokens": model.tokens, "base_score": add(base, starts), "score": add(logs, starts),
         })
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overround.llm.hashing import HASHES
+from overround.llm.hashing import word_hashes
 from overround.llm.text import let, words
 from overround.session import checkpoint_root, ship_library
 
@@ -69,7 +69,7 @@ def variants(line: str) -> tuple[np.ndarray, np.ndarray]:
     word alone.  A SHORTENED key equals the WHOLE key of the line that is left.
     """
     with np.errstate(over="ignore"):
-        hashes = np.array([HASHES[w] for w in line.lower().encode("utf-8", "replace").split()], dtype=np.uint64)
+        hashes = word_hashes(line.lower().encode("utf-8", "replace").split())
         n = len(hashes)
         powers = np.cumprod(np.full(n, BASE, np.uint64), dtype=np.uint64)
         upto = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers, dtype=np.uint64)])
