@@ -48,7 +48,7 @@ class State:
 class Transducer(dict):
     """Counts tokens; as a dictionary, it holds the counts of recent short segments."""
 
-    def __init__(self, pieces: Pieces, keep_segments: int = 500_000, keep_states: int = 200_000):
+    def __init__(self, pieces: Pieces, keep_segments: int = 1_200_000, keep_states: int = 400_000):
         super().__init__()
         self.ids, self.merger = pieces.ids, Merger(pieces)
         self.openings = {piece[:n] for piece in pieces.ids for n in range(1, len(piece))}
