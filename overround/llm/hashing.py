@@ -10,7 +10,7 @@ class WordHashes(dict):
     """64-bit hashes of words, as bytes; keeps recent ones."""
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= 1_000_000:
+        if len(self) >= 700_000:
             self.clear()
         found = self[word] = xxhash.xxh64_digest(word)
         return found

@@ -7,6 +7,7 @@ needs its earliest line, so no pairs are made inside a group.
 
 Lines one edit apart agree on their first or on their second half.  Only lines
 that share a half with another emit variants, which is a small part of a corpus.
+A bitmap of the shared halves tells tasks which lines these are.
 """
 
 from __future__ import annotations
@@ -15,51 +16,74 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overround.llm.hashing import word_hashes
-from overround.llm.text import let, words
 from overround.session import checkpoint_root, ship_library
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 GAP, WHOLE, SHORTENED = 0, 1, 2
+# 8 MB of bits, whatever the size of the corpus.  More shared halves than that
+# let more lines through, which costs time but changes no result.
+FILTER_BITS = 26
 
 
-def half_keys(tokens: Column) -> Column:
+def long_lines(text: str | None, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The number and the lower-case words of each line that has at least ``min_words``."""
+    for number, line in enumerate((text or "").lower().encode("utf-8", "replace").split(b"\n")):
+        words = line.split()
+        if len(words) >= min_words:
+            yield number, words
+
+
+def half_keys(words: list[bytes]) -> list[int]:
     """Hashes of a line's halves, split as for its own length and for one word less.
 
     Of two lines one edit apart, with m words in the shorter one, the first m // 2
     words are equal or the last m - m // 2 are.
     """
+    n, key = len(words), xxhash.xxh64_intdigest
+    long, short = n // 2, (n - 1) // 2
+    return [
+        key(b" ".join(words[:long]), 2 * n), key(b" ".join(words[long:]), 2 * n + 1),
+        key(b" ".join(words[:short]), 2 * n - 2), key(b" ".join(words[short + 1 :]), 2 * n - 1),
+    ]
 
-    def halves(of: Column, size: Column) -> list[Column]:
-        head = F.floor(size / 2).cast("int")
-        tail = size - head
-        return [
-            F.xxhash64(size, F.lit("head"), F.slice(of, 1, head)),
-            F.xxhash64(size, F.lit("tail"), F.slice(of, F.size(of) - tail + 1, tail)),
-        ]
-
-    return F.array(*halves(tokens, F.size(tokens)), *halves(tokens, F.size(tokens) - 1))
-
-
-def long_lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` words: place, digest and half keys."""
-    tokens = words(F.lower("line"))
-    facts = let(
-        tokens,
-        lambda w: F.when(
-            F.size(w) >= min_words, F.struct(F.xxhash64(w).alias("digest"), half_keys(w).alias("halves"))
-        ),
-    )
-    return (
-        documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(F.struct("doc_id", "line_no").alias("place"), facts.alias("f"))
-        .where("f IS NOT NULL")
-        .select("place", "f.digest", "f.halves")
-    )
+
+def line_digests(documents: DataFrame, min_words: int) -> DataFrame:
+    """Every long line: its place, digest and half keys."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places, keys = [], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for number, words in long_lines(text, min_words):
+                    places.append((doc_id, number))
+                    keys.append((xxhash.xxh64_intdigest(b" ".join(words)), *half_keys(words)))
+            columns = np.array(keys, dtype=np.uint64).reshape(-1, 5).view(np.int64)
+            yield pd.concat(
+                [pd.DataFrame(places, columns=["doc_id", "line_no"]), pd.DataFrame(columns, columns=["digest", *HALVES])], axis=1
+            )
+
+    return documents.mapInPandas(run, "doc_id long, line_no int, digest long, " + ", ".join(f"{h} long" for h in HALVES))
+
+
+HALVES = ("half0", "half1", "half2", "half3")
+
+
+def shared_halves(lines: DataFrame) -> np.ndarray:
+    """A bitmap of the half keys that different lines share."""
+    halves = lines.select("digest", F.explode(F.array(*HALVES)).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b")
+    slot = F.col("half").bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    rows = shared.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"]
+    return bitmap.view(np.uint8)
 
 
 def variants(line: str) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +93,7 @@ def variants(line: str) -> tuple[np.ndarray, np.ndarray]:
     word alone.  A SHORTENED key equals the WHOLE key of the line that is left.
     """
     with np.errstate(over="ignore"):
-        hashes = word_hashes(line.lower().encode("utf-8", "replace").split())
+        hashes = word_hashes(line.encode().split(b" "))
         n = len(hashes)
         powers = np.cumprod(np.full(n, BASE, np.uint64), dtype=np.uint64)
         upto = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers, dtype=np.uint64)])
@@ -87,21 +111,27 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
 
 
-def near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """For each distinct line (digest, place, halves) one edit from an earlier one: its digest and that place."""
-    halves = distinct.select("digest", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b")
-    hopeful = halves.join(shared.select("half"), "half").select("digest").distinct()
-    picked = (
-        distinct.join(hopeful, "digest")
-        .groupBy("place.doc_id")
-        .agg(F.collect_list(F.struct("place.line_no", "digest")).alias("picked"))
-    )
-    lines = (
-        documents.join(picked, "doc_id")
-        .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("picked").alias("p"))
-        .select("p.digest", F.struct("doc_id", "p.line_no").alias("place"), F.get("lines", F.col("p.line_no")).alias("line"))
-        .dropDuplicates(["digest"])
+def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+    """The first of each set of equal lines, if it is one edit from an earlier line, and that line."""
+    spark = documents.sparkSession
+    bitmap = spark.sparkContext.broadcast(shared_halves(lines))
+
+    def hopeful(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Lines that seem to share a half with another."""
+        bits, mask = bitmap.value, (1 << FILTER_BITS) - 1
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for number, words in long_lines(text, min_words):
+                    if any(bits[(k & mask) >> 3] >> (k & 7) & 1 for k in half_keys(words)):
+                        rows.append((doc_id, number, b" ".join(words).decode()))
+            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line"])
+
+    first = F.min(F.struct("doc_id", "line_no")).alias("place")
+    texts = (
+        documents.mapInPandas(hopeful, "doc_id long, line_no int, line string")
+        .groupBy("line").agg(first)
+        .select("place.*", "line")
         .checkpoint()
     )
 
@@ -111,38 +141,44 @@ def near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
                 part = batch[at : at + 1000]
                 made = [variants(line) for line in part["line"]]
                 sizes = [len(keys) for keys, _ in made]
-                repeated = {c: np.repeat(part[c].to_numpy(), sizes) for c in ("digest", "doc_id", "line_no")}
                 keys, kinds = (np.concatenate(x) for x in zip(*made))
-                yield pd.DataFrame({**repeated, "key": keys, "kind": kinds})
+                places = {c: np.repeat(part[c].to_numpy(), sizes) for c in ("doc_id", "line_no")}
+                yield pd.DataFrame({**places, "key": keys, "kind": kinds})
 
-    emitted = (
-        lines.select("digest", "place.*", "line")
-        .mapInPandas(emit, "digest long, doc_id long, line_no int, key long, kind int")
-        .select(F.struct("doc_id", "line_no", "digest").alias("at"), "key", "kind", (F.col("kind") == GAP).alias("gap"))
+    emitted = texts.mapInPandas(emit, "doc_id long, line_no int, key long, kind int").select(
+        F.struct("doc_id", "line_no").alias("place"), "key", "kind", (F.col("kind") == GAP).alias("gap")
+    )
+    # Of lines with the same gap, the first is one edit from all others; a whole
+    # line is one edit from each line that it is left of.
+    groups = (
+        emitted.groupBy("gap", "key")
+        .agg(
+            *(F.min(F.when(F.col("kind") == k, F.col("place"))).alias(f"first{k}") for k in (GAP, WHOLE, SHORTENED)),
+            F.max("place").alias("last"),
+        )
+        .where("last <> first0 OR (first1 IS NOT NULL AND first2 IS NOT NULL)")
+    )
+    partner = (
+        F.when(F.col("kind") == GAP, F.col("first0")).when(F.col("kind") == WHOLE, F.col("first2")).otherwise(F.col("first1"))
     )
-    first = {k: F.min(F.when(F.col("kind") == k, F.col("at"))).alias(f"first{k}") for k in (GAP, WHOLE, SHORTENED)}
-    groups = emitted.groupBy("gap", "key").agg(*first.values(), F.max("at").alias("last"))
-    groups = groups.where("last <> coalesce(first0, last) OR (first1 IS NOT NULL AND first2 IS NOT NULL)").drop("last")
-    partner = F.when(F.col("kind") == GAP, F.col("first0")).when(F.col("kind") == WHOLE, F.col("first2")).otherwise(F.col("first1"))
     links = (
         emitted.join(groups, ["gap", "key"])
-        .select("at", partner.alias("earlier"))
-        .where("earlier < at")
-        .groupBy("at.digest")
+        .select("place", partner.alias("earlier"))
+        .where("earlier < place")
+        .groupBy("place")
         .agg(F.min("earlier").alias("earlier"))
     )
 
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
-        split = lambda line: line.lower().encode("utf-8", "replace").split()
-        return pd.Series([within_one_edit(split(x), split(y)) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([within_one_edit(x.split(" "), y.split(" ")) for x, y in zip(a, b)], dtype=bool)
 
-    texts = lines.select("digest", "line")
+    by_place = texts.select(F.struct("doc_id", "line_no").alias("place"), "line")
     return (
-        links.join(texts, "digest")
-        .join(texts.select(F.col("digest").alias("other"), F.col("line").alias("other_line")), F.col("earlier.digest") == F.col("other"))
-        .where(verified("line", "other_line"))
-        .select("digest", F.struct("earlier.doc_id", "earlier.line_no").alias("near"))
+        links.join(by_place, "place")
+        .join(by_place.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
+        .where(verified("line", "earlier_line"))
+        .select("place", "earlier")
     )
 
 
@@ -161,21 +197,12 @@ def repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     ship_library(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    lines = long_lines(documents, min_words).checkpoint()
-    distinct = lines.groupBy("digest").agg(
-        F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")
-    )
-    near = near_lines(documents, distinct.select("digest", F.col("first").alias("place"), "halves"))
-    known = distinct.join(near, "digest", "left").where("n > 1 OR near IS NOT NULL").select("digest", "first", "near")
-    return (
-        lines.join(known, "digest")
-        .where("place <> first OR near IS NOT NULL")
-        .select(
-            "place.doc_id", "place.line_no",
-            F.when(F.col("place") != F.col("first"), F.col("first")).otherwise(F.col("near")).alias("repeats"),
-            (F.col("place") == F.col("first")).cast("int").alias("edits"),
-        )
-    )
+    lines = line_digests(documents, min_words).checkpoint()
+    places = lines.select("digest", F.struct("doc_id", "line_no").alias("place"))
+    repeated = places.groupBy("digest").agg(F.min("place").alias("repeats"), F.count("*").alias("n")).where("n > 1")
+    equal = places.join(repeated, "digest").where("place <> repeats").select("place", "repeats", F.lit(0).alias("edits"))
+    near = near_lines(documents, lines, min_words).select("place", F.col("earlier").alias("repeats"), F.lit(1).alias("edits"))
+    return equal.unionByName(near).select("place.*", "repeats", "edits")
 
 
 def line_report(documents: DataFrame, min_words: int = 8) -> DataFrame:
