@@ -37,8 +37,9 @@ codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 class Codec(dict):
     """Encodes and decodes; as a dictionary, it holds the ids (as bytes) of recent short segments."""
 
-    def __init__(self, pieces: Pieces, keep: int = 1_200_000):
+    def __init__(self, pieces: Pieces, keep: int = 700_000):
         super().__init__()
+        self.joints = {piece[i : i + 2] for piece in pieces.ids for i in range(len(piece) - 1)}
         self.pieces, self.keep = pieces, keep
         self.merger = Merger(pieces)
         self.ids_with_space = {i for piece, i in pieces.ids.items() if piece[0] == " "}
@@ -53,13 +54,22 @@ class Codec(dict):
         self.automaton.make_automaton()
 
     def __missing__(self, segment: str) -> bytes:
-        ids = struct.pack(f"<{len(listed := self.encode_segment(segment))}I", *listed)
-        if len(segment) <= LONGEST_KEPT:
-            if len(self) >= self.keep:
-                self.clear()
-            self[segment] = ids
+        if len(segment) > LONGEST_KEPT:
+            return self.packed(segment)
+        # Two characters that no piece joins are never merged, so the parts
+        # before and after them are encoded alone.
+        for i in range(len(segment) - 1, 0, -1):
+            if segment[i - 1 : i + 1] not in self.joints:
+                return self[segment[:i]] + self[segment[i:]]
+        if len(self) >= self.keep:
+            self.clear()
+        ids = self[segment] = self.packed(segment)
         return ids
 
+    def packed(self, segment: str) -> bytes:
+        ids = self.encode_segment(segment)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def split(self, segment: str) -> list[str]:
         """The pieces of a segment, and single characters that no piece has."""
         n, shorter, pairs, fits = len(segment), self.shorter, self.merger.pairs, self.merger.fits
