@@ -127,11 +127,12 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
                         rows.append((doc_id, number, b" ".join(words).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line"])
 
-    first = F.min(F.struct("doc_id", "line_no")).alias("place")
+    # A rank in the order of places is a single number, which is cheap to compare.
     texts = (
         documents.mapInPandas(hopeful, "doc_id long, line_no int, line string")
-        .groupBy("line").agg(first)
-        .select("place.*", "line")
+        .groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
+        .orderBy("place")
+        .select(F.monotonically_increasing_id().alias("rank"), "place", "line")
         .checkpoint()
     )
 
@@ -142,19 +143,17 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
                 made = [variants(line) for line in part["line"]]
                 sizes = [len(keys) for keys, _ in made]
                 keys, kinds = (np.concatenate(x) for x in zip(*made))
-                places = {c: np.repeat(part[c].to_numpy(), sizes) for c in ("doc_id", "line_no")}
-                yield pd.DataFrame({**places, "key": keys, "kind": kinds})
+                yield pd.DataFrame({"rank": np.repeat(part["rank"].to_numpy(), sizes), "key": keys, "kind": kinds})
 
-    emitted = texts.mapInPandas(emit, "doc_id long, line_no int, key long, kind int").select(
-        F.struct("doc_id", "line_no").alias("place"), "key", "kind", (F.col("kind") == GAP).alias("gap")
-    )
+    emitted = texts.select("rank", "line").mapInPandas(emit, "rank long, key long, kind int")
+    emitted = emitted.withColumn("gap", F.col("kind") == GAP)
     # Of lines with the same gap, the first is one edit from all others; a whole
     # line is one edit from each line that it is left of.
     groups = (
         emitted.groupBy("gap", "key")
         .agg(
-            *(F.min(F.when(F.col("kind") == k, F.col("place"))).alias(f"first{k}") for k in (GAP, WHOLE, SHORTENED)),
-            F.max("place").alias("last"),
+            *(F.min(F.when(F.col("kind") == k, F.col("rank"))).alias(f"first{k}") for k in (GAP, WHOLE, SHORTENED)),
+            F.max("rank").alias("last"),
         )
         .where("last <> first0 OR (first1 IS NOT NULL AND first2 IS NOT NULL)")
     )
@@ -163,9 +162,9 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
     )
     links = (
         emitted.join(groups, ["gap", "key"])
-        .select("place", partner.alias("earlier"))
-        .where("earlier < place")
-        .groupBy("place")
+        .select("rank", partner.alias("earlier"))
+        .where("earlier < rank")
+        .groupBy("rank")
         .agg(F.min("earlier").alias("earlier"))
     )
 
@@ -173,12 +172,14 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within_one_edit(x.split(" "), y.split(" ")) for x, y in zip(a, b)], dtype=bool)
 
-    by_place = texts.select(F.struct("doc_id", "line_no").alias("place"), "line")
+    earlier = texts.select(
+        F.col("rank").alias("earlier"), F.col("place").alias("earlier_place"), F.col("line").alias("earlier_line")
+    )
     return (
-        links.join(by_place, "place")
-        .join(by_place.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line")), "earlier")
+        links.join(texts, "rank")
+        .join(earlier, "earlier")
         .where(verified("line", "earlier_line"))
-        .select("place", "earlier")
+        .select("place", F.col("earlier_place").alias("earlier"))
     )
 
 
