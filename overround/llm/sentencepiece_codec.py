@@ -30,6 +30,8 @@ from overround.session import ship_library
 # cut there: each word with the spaces before it is encoded alone.
 SEGMENT = re.compile(r" *[^ \n]+| +|\n")
 LONGEST_KEPT = 40
+# Ids are handed to Spark in portions of about this many.
+IDS_AT_ONCE = 1 << 18
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -145,7 +147,7 @@ def encode_texts(documents: DataFrame, model_file: str, with_ids: bool = False)
         codec = codec_for(model_file, version)
         begin, end = (np.array([i], "<u4") for i in (codec.pieces.begin, codec.pieces.end))
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.concatenate([begin, codec.encode(text or ""), end])
                 row = [
@@ -153,6 +155,10 @@ def encode_texts(documents: DataFrame, model_file: str, with_ids: bool = False)
                     hashlib.sha256(codec.decode(ids).encode()).hexdigest(),
                 ]
                 rows.append([*row, ids.astype("int32")] if with_ids else row)
+                size += len(ids) * with_ids
+                if size >= IDS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
             yield pd.DataFrame(rows, columns=names)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
