@@ -4,8 +4,9 @@ For each test season s after the first, a model is fitted on all earlier
 seasons only and predicts every match of s.  Fits are distributed MLlib
 estimators; the few folds (one per season) are independent and are fitted
 concurrently from a small thread pool, each as its own set of Spark jobs.
-Fitted models are memoised per (data folder, model spec, fold) within the
-process so that several reports on the same folds fit them once.
+Fitted models are kept within the process by model and content of the training
+rows, so that several reports on the same folds fit them once and new rows
+always lead to a new fit.
 """
 
 from __future__ import annotations
@@ -73,15 +74,16 @@ def seasons_of(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("season").distinct().collect())
 
 
-def logistic_pipeline(features: list[str], n_train: int, weight_col: str | None = None) -> Pipeline:
+def logistic_pipeline(features: list[str], total_weight: float, weight_col: str | None = None) -> Pipeline:
     """Standardise, then L2 logistic regression with inverse strength C = 1.
 
     C * sum(loss) + ||w||^2 / 2 has the same minimiser as
-    mean(loss) + (1 / (C * n)) * ||w||^2 / 2, so regParam = 1 / n.
+    mean(loss) + (1 / (C * n)) * ||w||^2 / 2, so regParam = 1 / n, where n is the
+    number of rows or the sum of their weights.
     """
     lr = LogisticRegression(
-        featuresCol="scaled", labelCol="label", regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-        standardization=False, maxIter=200, tol=1e-8,
+        featuresCol="scaled", labelCol="label", regParam=1.0 / max(total_weight, 1.0), elasticNetParam=0.0,
+        standardization=False, maxIter=200, tol=1e-6,
     )
     if weight_col:
         lr.setWeightCol(weight_col)
@@ -109,13 +111,17 @@ def fit_frame(train: DataFrame, n_rows: int) -> DataFrame:
     return train.coalesce(want) if want < train.rdd.getNumPartitions() else train
 
 
-def _fit(key, build: Callable[[], Pipeline], train: DataFrame, n_rows: int | None = None):
+def content_of(train: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes: equal for equal training data only."""
+    return tuple(train.agg(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)"))).first())
+
+
+def _fit(spec: tuple, build: Callable[[], Pipeline], train: DataFrame, n_rows: int):
+    key = (spec, content_of(train))
     with _lock:
         if key in _models:
             return _models[key]
-    if n_rows is not None:
-        train = fit_frame(train, n_rows)
-    model = build().fit(train)
+    model = build().fit(fit_frame(train, n_rows))
     with _lock:
         _models[key] = model
     return model
@@ -129,7 +135,6 @@ def walk_forward(
     data: DataFrame,
     spec: tuple,
     make_pipeline: Callable[[int, DataFrame], Pipeline],
-    cache_key: str,
 ) -> tuple[DataFrame, dict]:
     """Out-of-fold predictions (match_id, test_season, y_true, y_prob) and the fitted models per fold."""
     data = data.persist()
@@ -141,7 +146,7 @@ def walk_forward(
         n = train.count()
         if n == 0:
             return s, None, None
-        model = _fit((cache_key, spec, s), lambda: make_pipeline(n, train), train, n)
+        model = _fit(spec, lambda: make_pipeline(n, train), train, n)
         pred = _prob(model.transform(test)).select(
             "match_id", F.lit(s).alias("test_season"), F.col("label").cast("int").alias("y_true"), "y_prob"
         )
@@ -170,11 +175,11 @@ def naive_base_rate(played: DataFrame) -> DataFrame:
     )
 
 
-def market_logistic(frame: DataFrame, data_key: str, weights: DataFrame | None = None, alpha: float | None = None):
+def market_logistic(frame: DataFrame, weights: DataFrame | None = None, alpha: float | None = None):
     cols = ["pin_implied_prob_over"]
     data = labelled_frame(frame, cols, True)
     if weights is None:
-        return walk_forward(data, ("market_lr",), lambda n, tr: logistic_pipeline(cols, n), data_key)
+        return walk_forward(data, ("market_lr",), lambda n, tr: logistic_pipeline(cols, n))
 
     # Weighted fits: one fold at a time with that fold's recency weights.
     data = data.persist()
@@ -186,7 +191,9 @@ def market_logistic(frame: DataFrame, data_key: str, weights: DataFrame | None =
         n = train.count()
         if n == 0:
             continue
-        model = _fit((data_key, ("market_lr_w", alpha), s), lambda: logistic_pipeline(cols, n, "weight"), train, n)
+        # Rows without a sharp price have dropped out, so the weights no longer sum to their count.
+        total = train.agg(F.sum("weight")).first()[0]
+        model = _fit(("market_lr_w",), lambda: logistic_pipeline(cols, total, "weight"), train, n)
         test = data.where(F.col("season") == s)
         preds.append(
             _prob(model.transform(test)).select(
@@ -199,15 +206,15 @@ def market_logistic(frame: DataFrame, data_key: str, weights: DataFrame | None =
     return out, {}
 
 
-def form_logistic(frame: DataFrame, data_key: str):
+def form_logistic(frame: DataFrame):
     data = labelled_frame(frame, FORM_FEATURES, True)
-    return walk_forward(data, ("form_lr",), lambda n, tr: logistic_pipeline(FORM_FEATURES, n), data_key)
+    return walk_forward(data, ("form_lr",), lambda n, tr: logistic_pipeline(FORM_FEATURES, n))
 
 
-def boosted_trees(frame: DataFrame, data_key: str, features: list[str] | None = None, variant: str = "all"):
+def boosted_trees(frame: DataFrame, features: list[str] | None = None, variant: str = "all"):
     features = features or ALL_FEATURES
     data = labelled_frame(frame, features, False).fillna(MISSING, subset=features)
-    preds, models = walk_forward(data, ("gbt", variant, tuple(features)), lambda n, tr: gbt_pipeline(features), data_key)
+    preds, models = walk_forward(data, ("gbt", variant, tuple(features)), lambda n, tr: gbt_pipeline(features))
     return preds.withColumn("variant", F.lit(variant)), models
 
 
@@ -237,10 +244,10 @@ def fold_metrics(preds: DataFrame, group: list[str]) -> DataFrame:
     return binary_metrics(preds.select(*group, F.col("y_true").cast("double").alias("y"), F.col("y_prob").alias("p")), group, digits=None)
 
 
-def xg_ablation(frame: DataFrame, data_key: str) -> DataFrame:
-    with_xg, _ = boosted_trees(frame, data_key)
+def xg_ablation(frame: DataFrame) -> DataFrame:
+    with_xg, _ = boosted_trees(frame)
     without = [c for c in ALL_FEATURES if c not in XG_FEATURES]
-    wo, _ = boosted_trees(frame, data_key, without, "no_xg")
+    wo, _ = boosted_trees(frame, without, "no_xg")
     a = fold_metrics(with_xg, ["test_season"]).select("test_season", "n", F.col("auc").alias("auc_with"), F.col("brier").alias("brier_with"))
     b = fold_metrics(wo, ["test_season"]).select("test_season", F.col("auc").alias("auc_without"), F.col("brier").alias("brier_without"))
     return a.join(b, "test_season").select(
@@ -277,7 +284,7 @@ def recency_weights(played: DataFrame, alphas=RECENCY_ALPHAS) -> DataFrame:
     )
 
 
-def isotonic_recalibration(frame: DataFrame, data_key: str) -> DataFrame:
+def isotonic_recalibration(frame: DataFrame) -> DataFrame:
     """GBT fitted on the first 80% of each training window, isotonic map on the last 20%."""
     features = ALL_FEATURES
     data = labelled_frame(frame, features, False).fillna(MISSING, subset=features).persist()
@@ -293,7 +300,7 @@ def isotonic_recalibration(frame: DataFrame, data_key: str) -> DataFrame:
         cut = int(n * (1 - CALIBRATION_SHARE))
         fit_rows = tr.where(F.col("i") < cut).drop("test_season", "seq", "i", "n_train")
         cal_rows = tr.where(F.col("i") >= cut).drop("test_season", "seq", "i", "n_train")
-        model = _fit((data_key, ("gbt_iso", tuple(features)), s), lambda: gbt_pipeline(features), fit_rows, cut)
+        model = _fit(("gbt_iso", tuple(features)), lambda: gbt_pipeline(features), fit_rows, cut)
         cal = _prob(model.transform(cal_rows)).select(F.col("y_prob").alias("score"), "label")
         iso = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="cal", isotonic=True).fit(cal)
         test = _prob(model.transform(data.where(F.col("season") == s))).select(

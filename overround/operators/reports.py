@@ -149,6 +149,22 @@ def high_divergence_matches(quotes: DataFrame, threshold: float = 0.05) -> DataF
     return bookmaker_prob_divergence(quotes).where(F.col("divergence") >= threshold)
 
 
+def divergence_summary(quotes: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Quantiles of the gap in percentage points, and the over rate of all and of high-gap matches.
+
+    The gap is rounded to four decimals, so the exact quantiles need at most
+    10,001 counts, however many matches there are.
+    """
+    gap, over = F.col("divergence") * 100, F.col("over_25").cast("int")
+    high = F.col("divergence") >= threshold
+    quantile = {name: F.percentile(gap, q) for name, q in (("median_pp", 0.5), ("p90_pp", 0.9), ("p99_pp", 0.99))}
+    return bookmaker_prob_divergence(quotes).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(gap).alias("mean_pp"), *(c.alias(k) for k, c in quantile.items()),
+        F.max(gap).alias("max_pp"), F.count(F.when(high, 1)).alias("n_high"),
+        F.avg(over).alias("over_rate"), F.avg(F.when(high, over)).alias("over_rate_high"),
+    )
+
+
 def divergence_bands(quotes: DataFrame) -> DataFrame:
     pin = F.col("pin.implied_prob_over")
     gap = (pin - F.col("b365.implied_prob_over")) * 100

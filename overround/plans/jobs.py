@@ -183,6 +183,11 @@ def high_divergence_matches(spark: SparkSession, data_dir: str, threshold: float
     return R.high_divergence_matches(Tables(spark, data_dir).quotes, threshold)
 
 
+def divergence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on how far the sharp and the first book disagree, and the over rate where they do."""
+    return R.divergence_summary(Tables(spark, data_dir).quotes)
+
+
 def divergence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over rate by direction and size of the sharp versus first-book gap."""
     return R.divergence_bands(Tables(spark, data_dir).quotes)
@@ -308,6 +313,12 @@ def prediction_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ME.fold_metrics(ME.scored_predictions(B.latest_predictions(Tables(spark, data_dir).predictions)))
 
 
+def model_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model and the sharp book's probabilities scored on the same matches."""
+    t = Tables(spark, data_dir)
+    return ME.model_vs_market(ME.scored_predictions(B.latest_predictions(t.predictions)), t.odds)
+
+
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: mean and spread of fold metrics, the best model and its lift over the market model."""
     return ME.cv_summary(prediction_fold_metrics(spark, data_dir))
@@ -435,33 +446,33 @@ def naive_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_market_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions from the sharp-book probability (standardised L2 logistic)."""
-    return MO.market_logistic(Tables(spark, data_dir).feature_frame, data_dir)[0]
+    return MO.market_logistic(Tables(spark, data_dir).feature_frame)[0]
 
 
 def walk_forward_form_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions from rolling-form features (standardised L2 logistic)."""
-    return MO.form_logistic(Tables(spark, data_dir).feature_frame, data_dir)[0]
+    return MO.form_logistic(Tables(spark, data_dir).feature_frame)[0]
 
 
 def walk_forward_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions from gradient-boosted trees on all pre-match features."""
-    return MO.boosted_trees(Tables(spark, data_dir).feature_frame, data_dir)[0]
+    return MO.boosted_trees(Tables(spark, data_dir).feature_frame)[0]
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree impurity importance across folds, with family shares of the top 20."""
-    _, models = MO.boosted_trees(Tables(spark, data_dir).feature_frame, data_dir)
+    _, models = MO.boosted_trees(Tables(spark, data_dir).feature_frame)
     return MO.feature_importance(models, MO.ALL_FEATURES, spark)
 
 
 def xg_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward metrics with and without the four xG columns."""
-    return MO.xg_ablation(Tables(spark, data_dir).feature_frame, data_dir)
+    return MO.xg_ablation(Tables(spark, data_dir).feature_frame)
 
 
 def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree probabilities recalibrated by an isotonic map fitted on held-back training rows."""
-    return MO.isotonic_recalibration(Tables(spark, data_dir).feature_frame, data_dir)
+    return MO.isotonic_recalibration(Tables(spark, data_dir).feature_frame)
 
 
 def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +486,7 @@ def recency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     w = MO.recency_weights(t.played).persist()
     out = None
     for a in MO.RECENCY_ALPHAS:
-        p = MO.market_logistic(t.feature_frame, data_dir, w, a)[0].withColumn("alpha", F.lit(a))
+        p = MO.market_logistic(t.feature_frame, w, a)[0].withColumn("alpha", F.lit(a))
         out = p if out is None else out.unionByName(p)
     return out.select("alpha", "match_id", "test_season", "y_true", "y_prob")
 
@@ -485,8 +496,8 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     preds = {
         "naive": MO.naive_base_rate(t.played),
-        "market_lr": MO.market_logistic(t.feature_frame, data_dir)[0],
-        "form_lr": MO.form_logistic(t.feature_frame, data_dir)[0],
-        "gbt_all": MO.boosted_trees(t.feature_frame, data_dir)[0].drop("variant"),
+        "market_lr": MO.market_logistic(t.feature_frame)[0],
+        "form_lr": MO.form_logistic(t.feature_frame)[0],
+        "gbt_all": MO.boosted_trees(t.feature_frame)[0].drop("variant"),
     }
     return MO.model_comparison(preds)

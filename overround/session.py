@@ -21,14 +21,15 @@ _ship_lock = threading.Lock()
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "overround", driver_memory: str = "8g"
+    master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "overround", driver_memory: str = "8g"
 ) -> SparkSession:
     """A session with UTC time, adaptive execution and no web UI.
 
     ``driver_memory`` only takes effect when this call starts the JVM (local
-    runs); on a cluster the launcher sets executor and driver sizes.
+    runs); on a cluster the launcher sets executor and driver sizes.  Without
+    ``shuffle_partitions`` the cluster's own setting holds.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
@@ -38,14 +39,15 @@ def build_session(
         .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", UTC)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -58,14 +60,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     On a cluster this is the folder named in ``spark.checkpoint.dir``.  Only
-    when it is unset (a local session, as in tests) a fresh scratch folder is
-    taken.  The folder is also registered as the context's checkpoint
+    when it is unset in a local session, as in tests, a fresh scratch folder is
+    taken; on a cluster that would not be shared, so it is an error.  The folder is also registered as the context's checkpoint
     directory so that ``DataFrame.checkpoint()`` writes there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="overround-ckpt-")
+        root = sc.getCheckpointDir()
+        if not root and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = root or tempfile.mkdtemp(prefix="overround-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -16,7 +16,6 @@ prediction key), which is the size of the stored table itself.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 
@@ -30,25 +29,15 @@ from overround.session import checkpoint_root
 from overround.sources.tables import Tables
 
 
-@functools.lru_cache(maxsize=1)
-def library_fingerprint() -> str:
-    """A digest of this package's source: state and tables written by another version are not resumed."""
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1()
-    for root, _, files in sorted(os.walk(pkg)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(root, name), "rb") as fh:
-                    h.update(name.encode())
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
+# Raise this when a change makes stored progress or state unusable.
+STATE_VERSION = 2
 
 
 def _job_root(spark: SparkSession, job: str, data_dir: str, checkpoint: str | None) -> str:
-    """The job's checkpoint folder: given, or one per data folder and library version."""
+    """The job's checkpoint folder: given, or one per data folder and state version."""
     if checkpoint:
         return checkpoint.rstrip("/")
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{library_fingerprint()}".encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{STATE_VERSION}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}/{key}"
 
 
@@ -95,6 +84,7 @@ def _run(query_builder, timeout_s: float | None) -> None:
     q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
     if q.isActive:
         q.stop()
+        raise TimeoutError(f"the stream did not catch up within {timeout_s} seconds; run it again to go on")
     if q.exception() is not None:
         raise q.exception()
 

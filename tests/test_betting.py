@@ -46,11 +46,14 @@ def test_invalid_prices_are_null(spark):
     assert got == [1.85, None, None, None, None, None, 2.10]
 
 
-def test_only_the_first_prediction_is_a_value_bet(spark):
-    preds = _preds(spark, [(0.6, 1, 2.0, None), (0.5, 0, 2.0, None), (0.3, 1, 3.0, None), (0.95, 1, 1.05, None), (0.4, 0, 12.0, None)])
-    chosen = B.select_value_bets(preds).collect()
-    assert [r.prediction_id for r in chosen] == [1]
-    assert chosen[0].edge == pytest.approx(0.2)
+def test_value_bets_need_an_edge_within_the_price_bounds(spark):
+    # Edges: 0.125, -0.1, 0.5 at a price of 15, 0.019 and 0.24; then no price and no probability.
+    preds = _preds(spark, [
+        (0.45, 0, 2.5, None), (0.36, 1, 2.5, None), (0.1, 0, 15.0, None), (0.1019, 1, 10.0, None), (0.31, 1, 4.0, None),
+        (0.9, 1, None, None), (None, 1, 1.9, None),
+    ])
+    edges = {r.prediction_id: r.edge for r in B.select_value_bets(preds).collect()}
+    assert edges == {1: pytest.approx(0.125), 5: pytest.approx(0.24)}
 
 
 def test_edge_bounds_are_inclusive(spark):
@@ -70,15 +73,15 @@ def test_kelly_fraction_and_cap(spark):
     assert capped * 1000 == pytest.approx(50.0)
 
 
-def test_flat_ledger_win_then_loss(spark):
-    preds = _preds(spark, [(0.6, 1, 2.0, 1.8), (0.6, 0, 2.0, 2.2)])
-    rows = B.ledger(B.select_value_bets(preds), B.flat_fraction(0.01)).orderBy("bet_no").collect()
-    assert [r.stake for r in rows] == [10.0, 10.1]
-    assert [r.bankroll_after for r in rows] == [1010.0, 999.9]
-    assert [r.pnl for r in rows] == [10.0, -10.1]
-    assert rows[0].clv == pytest.approx(0.1111)
-    assert rows[1].clv == pytest.approx(-0.0909)
-    assert rows[1].drawdown == pytest.approx(round((1010 - 999.9) / 1010, 4))
+def test_flat_ledger_of_a_losing_start(spark):
+    # A twentieth of the bankroll each time: 1000 - 50 = 950, - 47.5 = 902.5, + 45.125 * 3 = 1037.875.
+    preds = _preds(spark, [(0.5, 0, 2.4, 3.0), (0.7, 0, 1.6, None), (0.4, 1, 4.0, 3.2)])
+    rows = B.ledger(B.select_value_bets(preds), B.flat_fraction(0.05)).orderBy("bet_no").collect()
+    assert [r.stake for r in rows] == pytest.approx([50, 47.5, 45.125])
+    assert [r.pnl for r in rows] == pytest.approx([-50, -47.5, 135.375])
+    assert [r.bankroll_after for r in rows] == pytest.approx([950, 902.5, 1037.875])
+    assert [r.drawdown for r in rows] == pytest.approx([0.05, 0.0975, 0])
+    assert [r.clv for r in rows] == [pytest.approx(-0.2), None, pytest.approx(0.25)]
 
 
 def test_ledger_matches_a_sequential_replay(spark):

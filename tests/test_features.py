@@ -11,24 +11,31 @@ from overround.operators import features as FE
 
 MATCH_SCHEMA = "match_id string, div string, season string, kickoff_utc timestamp, home_team string, away_team string, goals_home int, goals_away int, over_25 boolean"
 STATS_SCHEMA = "match_id string, team string, is_home boolean, shots int, shots_on_target int, xg_for double, xg_against double"
-TEAMS = ["T1", "T2", "T3", "T4"]
 
 
-def _season(spark, n=20, unplayed=(7,)):
-    """n weekly matches among 4 rotating teams; goals 2i mod 5 and (3i+1) mod 4; some matches unplayed."""
-    start = dt.datetime(2023, 8, 5, 15, 0)
+def _season(spark):
+    """A made-up fixture list with the cases that windows get wrong.
+
+    Six clubs of uneven schedules: two matches of one club on a single day, a
+    winter break of seven weeks, a match without a result, one without shot
+    counts, and one without any xG.
+    """
+    day = dt.datetime(2022, 9, 3, 12, 30)
+    fixtures = """
+        0 ash elm 4-1 | 0 oak fir 0-0 | 0 ash yew 1-1 | 3 elm oak 2-3 | 6 fir ash 0-2 | 10 yew bay 5-0
+        11 oak ash ?-? | 17 bay elm 1-0 | 18 fir yew 2-2 | 67 ash bay 3-3 | 68 elm fir 0-1 | 68 yew oak 1-4
+        70 bay oak 2-1 | 74 ash fir 1-0 | 81 oak elm 0-2 | 82 yew ash 6-1 | 95 fir bay 1-1 | 96 elm yew 0-3
+    """.replace("\n", "|").split("|")
     matches, stats = [], []
-    for i in range(n):
-        h, a = TEAMS[i % 4], TEAMS[(i + 1 + (i // 4) % 3) % 4]
-        gh, ga = (2 * i) % 5, (3 * i + 1) % 4
-        if i in unplayed:
-            gh = ga = None
-        mid = f"M{i:02d}"
-        k = start + dt.timedelta(days=7 * i) + (dt.timedelta(hours=3) if i % 3 == 0 else dt.timedelta())
-        matches.append((mid, "D1", "2023/24", k, h, a, gh, ga, None if gh is None else gh + ga > 2))
-        g = 0 if gh is None else gh
-        stats.append((mid, h, True, 5 * g + 3, 2 * g + 1, None if i % 5 == 0 else 0.1 * i, None))
-        stats.append((mid, a, False, 5 * (0 if ga is None else ga) + 2, 2 * (0 if ga is None else ga) + 1, 0.2 * i, None))
+    for i, (after, home, away, score) in enumerate(f.split() for f in fixtures if f.strip()):
+        goals = [None if g == "?" else int(g) for g in score.split("-")]
+        kickoff = day + dt.timedelta(days=int(after), hours=i % 2 * 5)
+        over = None if None in goals else sum(goals) >= 3
+        matches.append((f"M{i:02d}", "D1", "2022/23", kickoff, home, away, *goals, over))
+        for side, (team, letters) in enumerate(((home, away), (away, home))):
+            shots = None if i == 4 else len(team) * 3 + ord(letters[0]) % 7
+            xg = None if i == 8 else round(ord(team[1]) % 9 / 4, 2)
+            stats.append((f"M{i:02d}", team, side == 0, shots, shots and shots // 3, xg, None))
     return spark.createDataFrame(matches, MATCH_SCHEMA), spark.createDataFrame(stats, STATS_SCHEMA)
 
 
@@ -69,7 +76,7 @@ def test_rolling_rest_and_congestion_match_manual_lookback(spark):
     windows = FE.team_window_features(FE.team_match_events(matches, stats))
     wide = FE.team_features_wide(windows).collect()
     expected = _manual(matches.collect(), stats.collect())
-    assert len(wide) == 20
+    assert len(wide) == 18
     checked = 0
     for row in wide:
         for col in FE.FORM_FEATURES + ["home_rest_days", "away_rest_days", "home_matches_14d", "away_matches_14d"]:
@@ -82,7 +89,7 @@ def test_rolling_rest_and_congestion_match_manual_lookback(spark):
             checked += 1
         if row.home_rest_days is not None and row.away_rest_days is not None:
             assert row.rest_diff == row.home_rest_days - row.away_rest_days
-    assert checked == 20 * (len(FE.FORM_FEATURES) + 4)
+    assert checked == 18 * (len(FE.FORM_FEATURES) + 4)
 
 
 def test_first_match_of_a_team_has_null_form(spark):

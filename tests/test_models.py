@@ -48,15 +48,30 @@ def test_form_model_ignores_later_results(spark, small):
     cutoff = seasons[-1]
     altered = Tables(spark, small)
     altered.__dict__["match_feed"] = FE.perturb_results_from(t.match_feed, cutoff)
-    # Distinct cache keys: the perturbed run fits its own models.
-    base = MO.form_logistic(t.feature_frame, f"{small}#original")[0].where(F.col("test_season") < cutoff)
-    moved = MO.form_logistic(altered.feature_frame, f"{small}#perturbed")[0].where(F.col("test_season") < cutoff)
+    base = MO.form_logistic(t.feature_frame)[0].where(F.col("test_season") < cutoff)
+    moved = MO.form_logistic(altered.feature_frame)[0].where(F.col("test_season") < cutoff)
     a = {r.match_id: r.y_prob for r in base.collect()}
     b = {r.match_id: r.y_prob for r in moved.collect()}
     assert a and a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
-    later_a = MO.form_logistic(t.feature_frame, f"{small}#original")[0].where(F.col("test_season") == cutoff)
-    later_b = MO.form_logistic(altered.feature_frame, f"{small}#perturbed")[0].where(F.col("test_season") == cutoff)
+    later_a = MO.form_logistic(t.feature_frame)[0].where(F.col("test_season") == cutoff)
+    later_b = MO.form_logistic(altered.feature_frame)[0].where(F.col("test_season") == cutoff)
     la = {r.match_id: r.y_true for r in later_a.collect()}
     lb = {r.match_id: r.y_true for r in later_b.collect()}
     assert any(la[k] != lb.get(k) for k in la)  # the perturbation did change later outcomes
+
+
+def test_new_rows_lead_to_new_predictions(spark):
+    from overround.operators import modeling as MO
+
+    # Made-up matches: overs go with the price in the second set only.
+    def frame(flip: bool):
+        rows = [
+            (f"M{s}{i}", f"202{s}/2{s + 1}", None, i % 10 / 10, (i % 10 > 4) if flip and s == 0 else i % 3 == 0)
+            for s in (0, 1) for i in range(60)
+        ]
+        return spark.createDataFrame(rows, "match_id string, season string, kickoff_utc timestamp, pin_implied_prob_over double, over_25 boolean")
+
+    before, after = ({r.match_id: r.y_prob for r in MO.market_logistic(frame(x))[0].collect()} for x in (False, True))
+    assert before.keys() == after.keys() and all(k.startswith("M1") for k in before)
+    assert max(abs(before[k] - after[k]) for k in before) > 0.1
