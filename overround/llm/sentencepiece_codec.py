@@ -39,7 +39,7 @@ codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 class Codec(dict):
     """Encodes and decodes; as a dictionary, it holds the ids (as bytes) of recent short segments."""
 
-    def __init__(self, pieces: Pieces, keep: int = 400_000):
+    def __init__(self, pieces: Pieces, keep: int = 550_000):
         super().__init__()
         self.joints = {piece[i : i + 2] for piece in pieces.ids for i in range(len(piece) - 1)}
         self.pieces, self.keep = pieces, keep
