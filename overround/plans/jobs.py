@@ -1,7 +1,8 @@
 """Named jobs: each takes a session and a data folder and returns the result frame.
 
-The data folder holds the landed tables as ``{name}.parquet``.  Each job
-builds a lazy plan; nothing runs until the caller acts on the result.
+The data folder holds the landed tables as ``{name}.parquet``.  Most
+work runs when the caller acts on the result; reducing the feed and fitting
+models happen when a job is called.
 """
 
 from __future__ import annotations
