@@ -102,7 +102,7 @@ def ledger(bets: DataFrame, stake_fraction: Column, initial: float = INITIAL_BAN
         half_even((peak - after) / peak, 4).alias("drawdown"),
         half_even(F.when(F.col("closing_odds_over") > 1, clv_expr(F.col("odds_over"), F.col("closing_odds_over"))), 4).alias("clv"),
         # carried for the summaries
-        "test_season", "y_true", "edge", "odds_over",
+        "match_id", "test_season", "y_true", "prob_over", "edge", "odds_over", "closing_odds_over",
     )
 
 
@@ -158,6 +158,16 @@ def backtest_season_summary(flat_ledger: DataFrame) -> DataFrame:
     )
 
 
+def season_returns(ledgers: DataFrame) -> DataFrame:
+    """Per model, staking rule and season: bets, return on turnover, largest drawdown and closing-line value."""
+    return ledgers.groupBy("model_name", "staking", "test_season").agg(
+        F.count(F.lit(1)).alias("n_bets"),
+        (F.sum("pnl") / F.nullif(F.sum("stake"), F.lit(0.0))).alias("roi"),
+        F.max("drawdown").alias("max_drawdown"),
+        F.avg("clv").alias("clv_mean"),
+    )
+
+
 def closing_line_value(preds: DataFrame) -> DataFrame:
     clv = clv_expr(F.col("odds_over"), F.col("closing_odds_over"))
     return preds.select("prediction_id", clv.alias("clv"), (clv > 0).alias("beat_close"))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from overround.functions.timeutil import MICROS_PER_DAY, whole_days_between
+from overround.operators.matches import MATCH_COLUMNS
+from overround.operators.prices import market_columns, match_quotes
 
 WINDOWS = (3, 5)
 # Rolling means over the previous w matches: event column -> feature stem.
@@ -24,6 +26,8 @@ AVG_STATS = {
     "shots_on_target": "shots_on_target",
     "xg_for": "xg_for",
 }
+# Stored with the features, but not a feature of the models.
+XG_AGAINST = "xg_against_avg5"
 # Rolling sums over the previous w matches.
 SUM_STATS = {"won": "wins", "clean_sheet": "clean_sheets", "over_25": "over25"}
 SIDES = ("home", "away")
@@ -49,6 +53,7 @@ ALL_FEATURES = FORM_FEATURES + CONTEXT_FEATURES + MARKET_FEATURES
 FAMILIES = {"form": FORM_FEATURES, "context": CONTEXT_FEATURES, "market": MARKET_FEATURES}
 XG_FEATURES = ["home_xg_for_avg3", "home_xg_for_avg5", "away_xg_for_avg3", "away_xg_for_avg5"]
 DERIVED_FEATURES = ["combined_goals_avg5", "attack_proxy"]
+RESULT_COLUMNS = ("kickoff_utc", "goals_home", "goals_away", "over_25")
 # Columns that carry the result of the match itself; never allowed in a feature table.
 OUTCOME_COLUMNS = ["goals_home", "goals_away", "total_goals", "over_25", "result_ftr", "ht_goals_home", "ht_goals_away"]
 
@@ -60,15 +65,15 @@ def family_of(feature: str) -> str | None:
     return None
 
 
-def team_match_events(matches: DataFrame, stats: DataFrame) -> DataFrame:
-    """One row per team and match, goals seen from that team's side."""
-    m = matches.select("match_id", "kickoff_utc", "goals_home", "goals_away", "over_25")
-    s = stats.select("match_id", "team", "is_home", "shots", "shots_on_target", "xg_for", "xg_against")
-    e = s.join(m, "match_id")
+def team_match_events(stats: DataFrame) -> DataFrame:
+    """One row per team and match, goals seen from that team's side.
+
+    ``stats`` are team statistics with the match's ``RESULT_COLUMNS``.
+    """
     gf = F.when(F.col("is_home"), F.col("goals_home")).otherwise(F.col("goals_away"))
     ga = F.when(F.col("is_home"), F.col("goals_away")).otherwise(F.col("goals_home"))
     played = gf.isNotNull() & ga.isNotNull()
-    return e.select(
+    return stats.select(
         "match_id", "team", "kickoff_utc", "is_home",
         gf.alias("goals_for"),
         ga.alias("goals_against"),
@@ -91,6 +96,7 @@ def team_window_features(events: DataFrame, congestion_days: int = 14) -> DataFr
             cols[f"{stem}_avg{w}"] = F.avg(src).over(frame)
         for src, stem in SUM_STATS.items():
             cols[f"{stem}_last{w}"] = F.sum(src).over(frame).cast("double")
+    cols[XG_AGAINST] = F.avg("xg_against").over(by_team.rowsBetween(-5, -1))
     prev = F.lag("kickoff_utc").over(by_team)
     cols["rest_days"] = whole_days_between(F.col("kickoff_utc"), prev)
     span = congestion_days * MICROS_PER_DAY
@@ -122,7 +128,7 @@ def _form_stems() -> list[str]:
 
 def team_features_wide(team_windows: DataFrame) -> DataFrame:
     """Form, rest and congestion of both sides in one pivot (one shuffle by match)."""
-    stems = _form_stems() + ["rest_days", "matches_recent"]
+    stems = _form_stems() + [XG_AGAINST, "rest_days", "matches_recent"]
 
     def name(side: str, stem: str) -> str:
         if stem == "matches_recent":
@@ -148,13 +154,11 @@ def congestion(team_windows: DataFrame) -> DataFrame:
 
 
 def feature_frame(tables) -> DataFrame:
-    """build_matches rows left-joined to all feature families (by match_id)."""
-    wide = team_features_wide(tables.team_windows)
-    return (
-        tables.matches.join(wide, "match_id", "left")
-        .join(tables.elo, "match_id", "left")
-        .join(tables.market_features, "match_id", "left")
-    )
+    """Every match with all feature families; prices come from the match's own row."""
+    carry = tuple(c for c in MATCH_COLUMNS if c not in ("match_id", "season", "over_25"))
+    priced = match_quotes(tables.chosen_rows, carry).select(*MATCH_COLUMNS, *market_columns())
+    frame = priced.join(team_features_wide(tables.team_windows), "match_id", "left").join(tables.elo, "match_id", "left")
+    return add_derived_features(frame)
 
 
 def add_derived_features(df: DataFrame) -> DataFrame:
@@ -185,25 +189,41 @@ def build_feature_table(tables, version: str = "v1") -> DataFrame:
     derived features, ``feature_version``, ``computed_at`` (the kickoff, an
     exclusive cutoff: only earlier information is used) and ``is_neutral``.
     """
-    m = tables.matches.select("match_id", "div", "season", "kickoff_utc")
-    wide = team_features_wide(tables.team_windows)
-    df = (
-        m.join(wide.select("match_id", *FORM_FEATURES, *REST_FEATURES, *CONGESTION_FEATURES), "match_id", "left")
-        .join(tables.elo, "match_id", "left")
-        .join(tables.market_features, "match_id", "left")
-        .withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in CONGESTION_FEATURES})
-    )
-    df = add_derived_features(df).withColumns(
-        {
-            "feature_version": F.lit(version),
-            "computed_at": F.col("kickoff_utc"),
-            "is_neutral": F.lit(False),
-        }
+    df = tables.feature_frame.select(
+        "match_id", "div", "season", "kickoff_utc", *ALL_FEATURES, *DERIVED_FEATURES,
+        F.lit(version).alias("feature_version"), F.col("kickoff_utc").alias("computed_at"), F.lit(False).alias("is_neutral"),
     )
     audit_no_outcomes(df)
     return df
 
 
+def versioned_features(frame: DataFrame, version: str) -> DataFrame:
+    """The feature frame under its stored names, for one version of the stored features.
+
+    ``computed_at_utc`` is the kickoff: only earlier information went in.
+    Player absences have no source and stay NULL.
+    """
+    stems = {
+        "goals_scored_avg5": "goals_for_avg5", "goals_conceded_avg5": "goals_against_avg5", "shots_avg5": "shots_avg5",
+        "shots_on_target_avg5": "shots_on_target_avg5", "wins_last5": "wins_last5", "clean_sheets_last5": "clean_sheets_last5",
+        "over25_last5": "over25_last5", "goals_scored_avg3": "goals_for_avg3", "goals_conceded_avg3": "goals_against_avg3",
+        "xg_for_avg5": "xg_for_avg5", "xg_against_avg5": XG_AGAINST,
+    }
+    priced = F.coalesce(*[f"{book}_implied_prob_over" for book in ("pin", "b365", "avg", "max")]).isNotNull()
+    out = frame.select(
+        "match_id", F.lit(version).alias("feature_version"), F.col("kickoff_utc").alias("computed_at_utc"),
+        *[F.col(f"{side}_{have}").alias(f"{side}_{name}") for side in SIDES for name, have in stems.items()],
+        *DERIVED_FEATURES, "home_rest_days", "away_rest_days", F.col("rest_diff").alias("rest_differential"),
+        *[F.col(f"{side}_matches_14d").alias(f"{side}_matches_in_14_days") for side in SIDES],
+        F.lit(False).alias("is_neutral"), "home_elo", "away_elo", F.col("elo_diff").alias("elo_differential"),
+        *[c for c in MARKET_FEATURES if c != "prob_movement"],
+        F.col("pin_margin").alias("opening_margin"), F.when(priced, F.lit(0.0)).alias("odds_movement_over"),
+        *[F.lit(None).cast("int").alias(f"{side}_key_absences") for side in SIDES],
+    )
+    audit_no_outcomes(out)
+    return out
+
+
 def perturb_results_from(feed: DataFrame, cutoff: str) -> DataFrame:
     """The landed feed with every result from season ``cutoff`` on changed.
 

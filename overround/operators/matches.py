@@ -27,10 +27,9 @@ STAT_COLUMNS = {
 PRICE_COLUMNS = [
     f"{book}_{side}25" for book in ("b365", "p", "avg", "max", "b365c") for side in ("over", "under")
 ]
-RAW_PAYLOAD = ["fthg", "ftag", "ftr", "hthg", "htag"] + [f"{s}_{c}" for c in STAT_COLUMNS for s in ("h", "a")] + PRICE_COLUMNS
-# Parsed per-row payload carried with the chosen row of each match.
 STAT_FIELDS = [f"{s}_{c}" for c in STAT_COLUMNS for s in ("h", "a")]
-PARSED_PAYLOAD = STAT_FIELDS + PRICE_COLUMNS
+# What identifies a landed row; repeated landings of a key are told apart by the rest of their text.
+LANDING_KEY = ("landed_at", "feed_file", "line_no")
 
 MATCH_COLUMNS = [
     "match_id", "div", "season", "kickoff_utc", "home_team", "away_team", "goals_home", "goals_away",
@@ -43,11 +42,13 @@ def _filled(c: str) -> Column:
 
 
 def parse_feed(feed: DataFrame, lookup: DataFrame, comp_codes: DataFrame) -> DataFrame:
-    """Parse and validate every landed feed row.
+    """Resolve and validate every landed feed row.
 
     ``reason`` is NULL for a valid row, else the first failing check:
     ``missing_field`` (a team or the date empty), ``unknown_team`` (a trimmed
-    name that resolves to no single team) or ``bad_date``.
+    name that resolves to no single team), ``bad_date``, ``unknown_competition``
+    or ``no_season`` (a feed file without a season code).  ``landed`` keeps the
+    row's text, columns in alphabetical order.
     """
     home = lookup.select(
         F.col("spelling").alias("__hn"), F.col("canonical_name").alias("home_team"), F.col("team_code").alias("home_code")
@@ -57,8 +58,10 @@ def parse_feed(feed: DataFrame, lookup: DataFrame, comp_codes: DataFrame) -> Dat
     )
     rows = (
         feed.select(
-            "feed_file", "line_no", "landed_at", "div", "match_date", "match_time",
-            F.col("home_team").alias("raw_home"), F.col("away_team").alias("raw_away"), *RAW_PAYLOAD,
+            *LANDING_KEY, "div", "match_date", "match_time",
+            F.col("home_team").alias("raw_home"), F.col("away_team").alias("raw_away"),
+            text_to_count("fthg").alias("goals_home"), text_to_count("ftag").alias("goals_away"),
+            F.struct(*sorted(c for c in feed.columns if c not in LANDING_KEY)).alias("landed"),
         )
         .withColumn("__hn", F.trim("raw_home"))
         .withColumn("__an", F.trim("raw_away"))
@@ -69,45 +72,32 @@ def parse_feed(feed: DataFrame, lookup: DataFrame, comp_codes: DataFrame) -> Dat
     # Staged projections: the local date and wall time are parsed once and
     # the kickoff is derived from them once, then referenced by name.
     rows = rows.select(
-        "*", feed_date(F.col("match_date")).alias("__local_date"), feed_wall_time(F.col("match_time")).alias("__wall")
+        "*", feed_date(F.col("match_date")).alias("__local_date"), feed_wall_time(F.col("match_time")).alias("__wall"),
+        season_from_feed_file(F.col("feed_file")).alias("season"),
     )
-    rows = rows.select(
+    return rows.select(
         "*",
         F.when(~(_filled("raw_home") & _filled("raw_away") & _filled("match_date")), F.lit("missing_field"))
         .when(F.col("home_team").isNull() | F.col("away_team").isNull(), F.lit("unknown_team"))
         .when(F.col("__local_date").isNull(), F.lit("bad_date"))
+        .when(F.col("comp_code").isNull(), F.lit("unknown_competition"))
+        .when(F.col("season").isNull(), F.lit("no_season"))
         .alias("reason"),
-        season_from_feed_file(F.col("feed_file")).alias("season"),
         local_kickoff_utc(F.col("__local_date"), F.col("__wall")).alias("kickoff_utc"),
-        text_to_count("fthg").alias("goals_home"),
-        text_to_count("ftag").alias("goals_away"),
-        text_to_count("hthg").alias("ht_goals_home"),
-        text_to_count("htag").alias("ht_goals_away"),
-        blank_to_null("ftr").alias("result_ftr"),
+    ).withColumn(
+        "match_id",
+        F.concat_ws(
+            "_",
+            F.col("comp_code"),
+            F.regexp_replace("season", "/", ""),
+            F.date_format("kickoff_utc", "yyyyMMdd"),
+            F.concat("home_code", "away_code"),
+        ),
     ).drop("__hn", "__an", "__local_date", "__wall")
-    # Statistics as counts and prices as valid decimal odds (> 1) or NULL.
-    rows = rows.withColumns({c: text_to_count(c) for c in STAT_FIELDS}).withColumns(
-        {c: text_to_price(c) for c in PRICE_COLUMNS}
-    )
-    total = F.col("goals_home") + F.col("goals_away")
-    return rows.withColumns(
-        {
-            "total_goals": total,
-            "over_25": total > 2,
-            "match_id": F.concat_ws(
-                "_",
-                F.col("comp_code"),
-                F.regexp_replace("season", "/", ""),
-                F.date_format("kickoff_utc", "yyyyMMdd"),
-                F.concat("home_code", "away_code"),
-            ),
-        }
-    )
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
-    # A competition code is needed for the match id; every feed code is expected to have one.
-    return rows.where(F.col("reason").isNull() & F.col("comp_code").isNotNull() & F.col("season").isNotNull())
+    return rows.where(F.col("reason").isNull())
 
 
 def quarantine(rows: DataFrame) -> DataFrame:
@@ -117,22 +107,30 @@ def quarantine(rows: DataFrame) -> DataFrame:
     )
 
 
-_CHOSEN_FIELDS = [
-    "match_id", "div", "season", "kickoff_utc", "home_team", "away_team", "home_code", "away_code",
-    "goals_home", "goals_away", "ht_goals_home", "ht_goals_away", "result_ftr", "total_goals", "over_25",
-] + PARSED_PAYLOAD
-
-
 def first_landing(rows: DataFrame) -> DataFrame:
-    """The first valid row per match_id by (landed_at, feed_file, line_no)."""
-    order = ["landed_at", "feed_file", "line_no"]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in _CHOSEN_FIELDS if c != "match_id"])
-    return (
+    """The first valid row per match_id in landing order, with its results, statistics and prices parsed.
+
+    Rows that repeat a landing key are ordered by their text.  Numbers are read
+    after the reduction, once per match.
+    """
+    resolved = ["season", "kickoff_utc", "home_team", "away_team", "home_code", "away_code"]
+    chosen = (
         valid_rows(rows)
         .groupBy("match_id")
-        .agg(F.min(packed).alias("r"))
-        .select("match_id", *[F.col(f"r.{c}").alias(c) for c in order + _CHOSEN_FIELDS if c != "match_id"])
+        .agg(F.min(F.struct(*LANDING_KEY, "landed", *resolved)).alias("r"))
+        .select("match_id", "r.*")
     )
+    total = F.col("goals_home") + F.col("goals_away")
+    return chosen.select(
+        "match_id", *LANDING_KEY, "landed.div", *resolved,
+        text_to_count("landed.fthg").alias("goals_home"),
+        text_to_count("landed.ftag").alias("goals_away"),
+        text_to_count("landed.hthg").alias("ht_goals_home"),
+        text_to_count("landed.htag").alias("ht_goals_away"),
+        blank_to_null("landed.ftr").alias("result_ftr"),
+        *[text_to_count(f"landed.{c}").alias(c) for c in STAT_FIELDS],
+        *[text_to_price(f"landed.{c}").alias(c) for c in PRICE_COLUMNS],
+    ).withColumns({"total_goals": total, "over_25": total > 2})
 
 
 def matches_table(chosen: DataFrame) -> DataFrame:
@@ -142,25 +140,29 @@ def matches_table(chosen: DataFrame) -> DataFrame:
 def latest_results(rows: DataFrame) -> DataFrame:
     """Per match_id the latest landed row that carries both goals, else the latest valid row.
 
-    Equal to applying rows in (landed_at, feed_file, line_no) order as merges
+    Equal to applying rows in landing order as merges
     in which a row without goals never replaces one with goals; the result is
     the same in any arrival order, so re-running or replaying is a no-op.
     """
     has = F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull()
-    packed = F.struct(
-        has.alias("has_goals"), "landed_at", "feed_file", "line_no",
-        "kickoff_utc", "goals_home", "goals_away", "total_goals", "over_25",
-    )
+    packed = F.struct(has.alias("has_goals"), *LANDING_KEY, "landed", "kickoff_utc", "goals_home", "goals_away")
+    total = F.col("r.goals_home") + F.col("r.goals_away")
     return (
         valid_rows(rows)
         .groupBy("match_id")
         .agg(F.max(packed).alias("r"))
-        .select("match_id", "r.kickoff_utc", "r.goals_home", "r.goals_away", "r.total_goals", "r.over_25", "r.landed_at")
+        .select(
+            "match_id", "r.kickoff_utc", "r.goals_home", "r.goals_away",
+            total.alias("total_goals"), (total > 2).alias("over_25"), "r.landed_at",
+        )
     )
 
 
-def team_match_stats(chosen: DataFrame) -> DataFrame:
-    """Two rows per match (home, away) with the six statistics of the chosen row."""
+def team_match_stats(chosen: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Two rows per match (home, away) with the six statistics of the chosen row.
+
+    ``carry`` names match columns to keep on both rows.
+    """
 
     def side(is_home: bool) -> Column:
         p = "h" if is_home else "a"
@@ -170,8 +172,8 @@ def team_match_stats(chosen: DataFrame) -> DataFrame:
             *[F.col(f"{p}_{raw}").alias(name) for raw, name in STAT_COLUMNS.items()],
         )
 
-    return chosen.select("match_id", F.inline(F.array(side(True), side(False)))).select(
-        "match_id", "team", "is_home", *STAT_COLUMNS.values(),
+    return chosen.select("match_id", *carry, F.inline(F.array(side(True), side(False)))).select(
+        "match_id", *carry, "team", "is_home", *STAT_COLUMNS.values(),
         F.lit(None).cast("double").alias("xg_for"), F.lit(None).cast("double").alias("xg_against"),
     )
 

@@ -4,16 +4,12 @@ For each test season s after the first, a model is fitted on all earlier
 seasons only and predicts every match of s.  Fits are distributed MLlib
 estimators; the few folds (one per season) are independent and are fitted
 concurrently from a small thread pool, each as its own set of Spark jobs.
-Fitted models are kept within the process by model and content of the training
-rows, so that several reports on the same folds fit them once and new rows
-always lead to a new fit.
 """
 
 from __future__ import annotations
 
-import math
-import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Callable
 
 from pyspark.ml import Pipeline
@@ -28,8 +24,9 @@ from overround.operators.features import ALL_FEATURES, FORM_FEATURES, XG_FEATURE
 from overround.operators.metrics import binary_metrics
 from overround.operators.ordering import segmented_scan
 
+MARKET = ["pin_implied_prob_over"]
 FEATURE_SETS = {
-    "market_only": ["pin_implied_prob_over"],
+    "market_only": MARKET,
     "form_only": FORM_FEATURES,
     "all": ALL_FEATURES,
 }
@@ -42,9 +39,6 @@ RECENCY_ALPHAS = (0.3, 0.5, 0.7)
 CALIBRATION_SHARE = 0.2
 CLAMP = (0.01, 0.99)
 
-_models: dict = {}
-_lock = threading.Lock()
-
 
 def labelled_frame(frame: DataFrame, features: list[str], drop_incomplete: bool) -> DataFrame:
     """Played matches with their features (as doubles) and the 0/1 label."""
@@ -94,72 +88,46 @@ def logistic_pipeline(features: list[str], total_weight: float, weight_col: str
     ])
 
 
-def gbt_pipeline(features: list[str], trees: int = GBT_TREES, step: float = GBT_STEP, depth: int = GBT_DEPTH) -> Pipeline:
-    gbt = GBTClassifier(featuresCol="raw", labelCol="label", maxIter=trees, stepSize=step, maxDepth=depth, seed=7)
+def gbt_pipeline(features: list[str], depth: int = GBT_DEPTH, min_leaf: int = 1) -> Pipeline:
+    gbt = GBTClassifier(
+        featuresCol="raw", labelCol="label", maxIter=GBT_TREES, stepSize=GBT_STEP, maxDepth=depth, minInstancesPerNode=min_leaf, seed=7
+    )
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="raw"), gbt])
 
 
-# Iterative fits (hundreds of boosting rounds) launch a few jobs per round,
-# each with one task per partition: size the partitions by rows, not by the
-# shuffle setting, so a small fold does not pay for many tiny tasks.
-ROWS_PER_FIT_PARTITION = 250_000
-
-
-def fit_frame(train: DataFrame, n_rows: int) -> DataFrame:
-    """``train`` with about one partition per ``ROWS_PER_FIT_PARTITION`` rows (never more than it has)."""
-    want = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
-    return train.coalesce(want) if want < train.rdd.getNumPartitions() else train
-
-
-def content_of(train: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes: equal for equal training data only."""
-    return tuple(train.agg(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)"))).first())
-
-
-def _fit(spec: tuple, build: Callable[[], Pipeline], train: DataFrame, n_rows: int):
-    key = (spec, content_of(train))
-    with _lock:
-        if key in _models:
-            return _models[key]
-    model = build().fit(fit_frame(train, n_rows))
-    with _lock:
-        _models[key] = model
-    return model
+def predict(model, rows: DataFrame, season: str) -> DataFrame:
+    """match_id, test_season, y_true and y_prob of rows that a fitted pipeline scores."""
+    return model.transform(rows).select(
+        "match_id", F.lit(season).alias("test_season"), F.col("label").cast("int").alias("y_true"),
+        vector_to_array("probability")[1].alias("y_prob"),
+    )
 
 
-def _prob(pred: DataFrame) -> DataFrame:
-    return pred.withColumn("y_prob", vector_to_array("probability")[1])
+def all_predictions(seasons: list[DataFrame], spark) -> DataFrame:
+    none = spark.createDataFrame([], "match_id string, test_season string, y_true int, y_prob double")
+    return reduce(DataFrame.unionByName, seasons, none)
 
 
 def walk_forward(
-    data: DataFrame,
-    spec: tuple,
-    make_pipeline: Callable[[int, DataFrame], Pipeline],
+    data: DataFrame, make_pipeline: Callable[[int], Pipeline], score: DataFrame | None = None
 ) -> tuple[DataFrame, dict]:
-    """Out-of-fold predictions (match_id, test_season, y_true, y_prob) and the fitted models per fold."""
-    data = data.persist()
-    seasons = seasons_of(data)
+    """Out-of-fold predictions (match_id, test_season, y_true, y_prob) and the fitted models per season.
 
-    def fold(s: str):
-        train = data.where(F.col("season") < s)
-        test = data.where(F.col("season") == s)
-        n = train.count()
-        if n == 0:
-            return s, None, None
-        model = _fit(spec, lambda: make_pipeline(n, train), train, n)
-        pred = _prob(model.transform(test)).select(
-            "match_id", F.lit(s).alias("test_season"), F.col("label").cast("int").alias("y_true"), "y_prob"
-        )
-        return s, model, pred
+    ``make_pipeline`` takes the number of training rows.  ``score`` names other
+    rows to predict than those with a known outcome.
+    """
+    score = data if score is None else score
+    sizes = {r.season: r.n for r in data.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()}
+    earlier = {s: sum(n for t, n in sizes.items() if t < s) for s in seasons_of(score)}
+
+    def fit(s: str):
+        return make_pipeline(earlier[s]).fit(data.where(F.col("season") < s))
 
+    folds = [s for s, n in earlier.items() if n]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(fold, seasons[1:]))
-    preds = [p for _, _, p in results if p is not None]
-    models = {s: m for s, m, _ in results if m is not None}
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    return out, models
+        models = dict(zip(folds, pool.map(fit, folds)))
+    preds = [predict(m, score.where(F.col("season") == s), s) for s, m in models.items()]
+    return all_predictions(preds, data.sparkSession), models
 
 
 def naive_base_rate(played: DataFrame) -> DataFrame:
@@ -175,57 +143,78 @@ def naive_base_rate(played: DataFrame) -> DataFrame:
     )
 
 
-def market_logistic(frame: DataFrame, weights: DataFrame | None = None, alpha: float | None = None):
-    cols = ["pin_implied_prob_over"]
-    data = labelled_frame(frame, cols, True)
-    if weights is None:
-        return walk_forward(data, ("market_lr",), lambda n, tr: logistic_pipeline(cols, n))
+def market_logistic(frame: DataFrame, score: DataFrame | None = None):
+    return walk_forward(labelled_frame(frame, MARKET, True), lambda n: logistic_pipeline(MARKET, n), score)
 
-    # Weighted fits: one fold at a time with that fold's recency weights.
-    data = data.persist()
-    seasons = seasons_of(data)
+
+def price_unplayed(frame: DataFrame, unplayed: DataFrame) -> DataFrame:
+    """Market-model probabilities, fair odds and edges at the first book's prices of matches without a result.
+
+    ``unplayed`` holds the market columns of those matches.  The model of a
+    season is fitted on earlier seasons; without any, its matches are left out.
+    """
+    rows = unplayed.where(F.col(MARKET[0]).isNotNull()).withColumn("label", F.lit(None).cast("double"))
+    p = market_logistic(frame, rows)[0].select("match_id", F.col("y_prob").alias("prob_over"), (1 - F.col("y_prob")).alias("prob_under"))
+    return rows.join(p, "match_id").select(
+        "match_id", "season", "kickoff_utc", "prob_over", "prob_under",
+        *[(1 / F.col(f"prob_{side}")).alias(f"fair_odds_{side}") for side in ("over", "under")],
+        *[(F.col(f"prob_{side}") * F.col(f"b365_odds_{side}") - 1).alias(f"edge_{side}") for side in ("over", "under")],
+    )
+
+
+def weighted_market_logistic(frame: DataFrame, weights: DataFrame) -> DataFrame:
+    """Market-model predictions with each fold's training rows weighted.
+
+    ``weights`` has test_season, match_id and weight.
+    """
+    data = labelled_frame(frame, MARKET, True)
     preds = []
-    for s in seasons[1:]:
-        w = weights.where((F.col("test_season") == s) & (F.col("alpha") == alpha)).select("match_id", "weight")
+    for s in seasons_of(data)[1:]:
+        w = weights.where(F.col("test_season") == s).select("match_id", "weight")
         train = data.where(F.col("season") < s).join(w, "match_id")
-        n = train.count()
-        if n == 0:
-            continue
         # Rows without a sharp price have dropped out, so the weights no longer sum to their count.
         total = train.agg(F.sum("weight")).first()[0]
-        model = _fit(("market_lr_w",), lambda: logistic_pipeline(cols, total, "weight"), train, n)
-        test = data.where(F.col("season") == s)
-        preds.append(
-            _prob(model.transform(test)).select(
-                "match_id", F.lit(s).alias("test_season"), F.col("label").cast("int").alias("y_true"), "y_prob"
-            )
-        )
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    return out, {}
+        if total:
+            model = logistic_pipeline(MARKET, total, "weight").fit(train)
+            preds.append(predict(model, data.where(F.col("season") == s), s))
+    return all_predictions(preds, data.sparkSession)
 
 
 def form_logistic(frame: DataFrame):
-    data = labelled_frame(frame, FORM_FEATURES, True)
-    return walk_forward(data, ("form_lr",), lambda n, tr: logistic_pipeline(FORM_FEATURES, n))
+    return walk_forward(labelled_frame(frame, FORM_FEATURES, True), lambda n: logistic_pipeline(FORM_FEATURES, n))
 
 
-def boosted_trees(frame: DataFrame, features: list[str] | None = None, variant: str = "all"):
-    features = features or ALL_FEATURES
+def boosted_trees(frame: DataFrame, features: list[str], depth: int = GBT_DEPTH, min_leaf: int = 1):
     data = labelled_frame(frame, features, False).fillna(MISSING, subset=features)
-    preds, models = walk_forward(data, ("gbt", variant, tuple(features)), lambda n, tr: gbt_pipeline(features))
-    return preds.withColumn("variant", F.lit(variant)), models
+    return walk_forward(data, lambda n: gbt_pipeline(features, depth, min_leaf))
+
+
+def choose_variant(preds: DataFrame, order: list[str]) -> DataFrame:
+    """Predictions of tree variants with their Brier skill; the variant with the best mean over seasons is chosen."""
+    folds = fold_metrics(preds, ["variant", "test_season"]).groupBy("variant").agg(F.avg("bss").alias("mean_bss"))
+    pooled = fold_metrics(preds, ["variant"]).select("variant", F.col("bss").alias("pooled_bss"))
+    place = F.array_position(F.array(*[F.lit(v) for v in order]), F.col("variant"))
+    # One row per variant.
+    best = Window.orderBy(F.desc_nulls_last("mean_bss"), place)
+    scores = folds.join(pooled, "variant").withColumn("chosen", F.row_number().over(best) == 1)
+    return preds.join(F.broadcast(scores), "variant").select(
+        "variant", "match_id", "test_season", "y_true", "y_prob", "pooled_bss", "mean_bss", "chosen"
+    )
 
 
-def feature_importance(models: dict, features: list[str], spark) -> DataFrame:
-    """Mean and population std of per-fold importances, ranks and top-20 family shares."""
+def fold_importances(models: dict, features: list[str], spark) -> DataFrame:
+    """Each fold's importances, which sum to 1."""
     rows = []
     for s, model in models.items():
         imp = model.stages[-1].featureImportances.toArray()
         total = float(imp.sum()) or 1.0
         rows += [(s, f, float(v) / total) for f, v in zip(features, imp)]
-    df = spark.createDataFrame(rows, "fold string, feature string, importance double")
+    return spark.createDataFrame(rows, "fold string, feature string, importance double")
+
+
+def feature_importance(importances: DataFrame, features: list[str]) -> DataFrame:
+    """Mean and population std of per-fold importances, ranks and top-20 family shares."""
+    df = importances
     fam = F.create_map(*[x for f in features for x in (F.lit(f), F.lit(family_of(f) or "other"))])
     agg = df.groupBy("feature").agg(F.avg("importance").alias("mean_importance"), F.stddev_pop("importance").alias("std_importance"))
     # One row per feature: windows over the feature list.
@@ -244,12 +233,9 @@ def fold_metrics(preds: DataFrame, group: list[str]) -> DataFrame:
     return binary_metrics(preds.select(*group, F.col("y_true").cast("double").alias("y"), F.col("y_prob").alias("p")), group, digits=None)
 
 
-def xg_ablation(frame: DataFrame) -> DataFrame:
-    with_xg, _ = boosted_trees(frame)
-    without = [c for c in ALL_FEATURES if c not in XG_FEATURES]
-    wo, _ = boosted_trees(frame, without, "no_xg")
+def xg_ablation(with_xg: DataFrame, without_xg: DataFrame) -> DataFrame:
     a = fold_metrics(with_xg, ["test_season"]).select("test_season", "n", F.col("auc").alias("auc_with"), F.col("brier").alias("brier_with"))
-    b = fold_metrics(wo, ["test_season"]).select("test_season", F.col("auc").alias("auc_without"), F.col("brier").alias("brier_without"))
+    b = fold_metrics(without_xg, ["test_season"]).select("test_season", F.col("auc").alias("auc_without"), F.col("brier").alias("brier_without"))
     return a.join(b, "test_season").select(
         "test_season", "n", "auc_with", "auc_without", "brier_with", "brier_without",
         (F.col("auc_with") - F.col("auc_without")).alias("delta_auc"),
@@ -287,25 +273,26 @@ def recency_weights(played: DataFrame, alphas=RECENCY_ALPHAS) -> DataFrame:
 def isotonic_recalibration(frame: DataFrame) -> DataFrame:
     """GBT fitted on the first 80% of each training window, isotonic map on the last 20%."""
     features = ALL_FEATURES
-    data = labelled_frame(frame, features, False).fillna(MISSING, subset=features).persist()
+    data = labelled_frame(frame, features, False).fillna(MISSING, subset=features)
     seasons = seasons_of(data)
-    ordered = training_order(data, seasons).persist()
-    outs = []
+    ordered = training_order(data.select("match_id", "season", "kickoff_utc"), seasons).select("match_id", "test_season", "i", "n_train")
 
     def fold(s: str):
-        tr = ordered.where(F.col("test_season") == s)
-        n = tr.count()
+        places = ordered.where(F.col("test_season") == s)
+        n = places.count()
         if n < 2:
             return None
         cut = int(n * (1 - CALIBRATION_SHARE))
-        fit_rows = tr.where(F.col("i") < cut).drop("test_season", "seq", "i", "n_train")
-        cal_rows = tr.where(F.col("i") >= cut).drop("test_season", "seq", "i", "n_train")
-        model = _fit(("gbt_iso", tuple(features)), lambda: gbt_pipeline(features), fit_rows, cut)
-        cal = _prob(model.transform(cal_rows)).select(F.col("y_prob").alias("score"), "label")
-        iso = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="cal", isotonic=True).fit(cal)
-        test = _prob(model.transform(data.where(F.col("season") == s))).select(
-            "match_id", "label", F.col("y_prob").alias("score")
+        rows = data.join(places.select("match_id", "i"), "match_id")
+        model = gbt_pipeline(features).fit(rows.where(F.col("i") < cut).drop("i"))
+
+        def scored(part: DataFrame) -> DataFrame:
+            return model.transform(part).select("match_id", "label", vector_to_array("probability")[1].alias("score"))
+
+        iso = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="cal", isotonic=True).fit(
+            scored(rows.where(F.col("i") >= cut))
         )
+        test = scored(data.where(F.col("season") == s))
         return iso.transform(test).select(
             "match_id", F.lit(s).alias("test_season"), F.col("label").cast("int").alias("y_true"),
             F.col("score").alias("y_prob_raw"),
@@ -314,10 +301,7 @@ def isotonic_recalibration(frame: DataFrame) -> DataFrame:
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         outs = [o for o in pool.map(fold, seasons[1:]) if o is not None]
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    return reduce(DataFrame.unionByName, outs)
 
 
 def model_comparison(preds: dict[str, DataFrame]) -> DataFrame:

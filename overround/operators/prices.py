@@ -52,17 +52,18 @@ def _quote(book_id: int) -> Column:
     )
 
 
-def match_quotes(chosen: DataFrame) -> DataFrame:
+def match_quotes(chosen: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per match with a quote struct per bookmaker (NULL when unpriced).
 
-    Prices arrive parsed (valid decimal odds above 1, else NULL).
+    Prices arrive parsed (valid decimal odds above 1, else NULL).  ``carry``
+    names further match columns to keep.
     """
     pairs = {}
     for b in BOOK_PREFIXES:
         o, u = _chosen_pair(b)
         pairs[f"__o{b}"] = o
         pairs[f"__u{b}"] = u
-    keep = ["match_id", "season", "over_25", "b365_over25", "b365c_over25"]
+    keep = ["match_id", "season", "over_25", "b365_over25", "b365c_over25", *carry]
     return chosen.select(*keep, *[c.alias(n) for n, c in pairs.items()]).select(
         *keep, *[_quote(b).alias(BOOK_COLUMN_PREFIX[b]) for b in BOOK_PREFIXES]
     )
@@ -96,13 +97,11 @@ def margin_anomalies(quotes: DataFrame) -> DataFrame:
     )
 
 
-def market_features(quotes: DataFrame) -> DataFrame:
-    """Per match with any odds: probabilities, prices and margins per book, and divergences."""
+def market_columns() -> list[Column]:
+    """Probabilities, prices and margins per book, and divergences, from a row of quotes."""
     pin = F.col("pin.implied_prob_over")
     b365 = F.col("b365.implied_prob_over")
-    any_quote = F.col("b365").isNotNull() | F.col("pin").isNotNull() | F.col("avg").isNotNull() | F.col("max").isNotNull()
-    return quotes.where(any_quote).select(
-        "match_id",
+    return [
         pin.alias("pin_implied_prob_over"),
         F.col("pin.odds_over").alias("pin_odds_over"),
         F.col("pin.odds_under").alias("pin_odds_under"),
@@ -117,7 +116,13 @@ def market_features(quotes: DataFrame) -> DataFrame:
         pin.alias("opening_implied_prob_over"),
         pin.alias("closing_implied_prob_over"),
         F.when(pin.isNotNull(), F.lit(0.0)).alias("prob_movement"),
-    )
+    ]
+
+
+def market_features(quotes: DataFrame) -> DataFrame:
+    """The market columns of every match with any odds."""
+    any_quote = F.col("b365").isNotNull() | F.col("pin").isNotNull() | F.col("avg").isNotNull() | F.col("max").isNotNull()
+    return quotes.where(any_quote).select("match_id", *market_columns())
 
 
 def odds_movement_report(quotes: DataFrame) -> DataFrame:

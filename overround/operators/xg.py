@@ -85,10 +85,8 @@ def link_fixtures(fixtures: DataFrame, aliases: DataFrame, competitions: DataFra
     competition, season and pairing).  A fixture linked to several stored
     matches appears once per match.
     """
-    from overround.operators.joins import bounded_broadcast
-
-    titles = bounded_broadcast(xg_title_lookup(aliases))
-    comps = bounded_broadcast(competitions.select(F.col("understat_league").alias("league"), F.col("fdco_code").alias("div")))
+    titles = xg_title_lookup(aliases)
+    comps = competitions.select(F.col("understat_league").alias("league"), F.col("fdco_code").alias("div"))
     f = (
         fixtures.withColumn("match_season", season_from_start_year(F.col("season")))
         .join(comps, "league", "left")

@@ -1,15 +1,22 @@
 """Named jobs: each takes a session and a data folder and returns the result frame.
 
-The data folder holds the landed tables as ``{name}.parquet``.  Most
-work runs when the caller acts on the result; reducing the feed and fitting
-models happen when a job is called.
+The data folder holds the landed tables as ``{name}.parquet``.  The first job
+on a folder loads its feed into stored tables, and features and model
+predictions are stored when a job first needs them; all else runs when the
+caller acts on the result.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from overround.plans import forecasts as FC
+from overround.session import checkpoint_root
+from overround.sources.store import Store
 from overround.sources.tables import Tables
 from overround.operators import matches as M
 from overround.operators import prices as P
@@ -21,6 +28,7 @@ from overround.operators import metrics as ME
 from overround.operators import features as FE
 from overround.operators import feature_analysis as FA
 from overround.operators import modeling as MO
+from overround.operators.loading import load_feed, save_features
 
 
 # ---- ingest -------------------------------------------------------------------
@@ -31,9 +39,27 @@ def build_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).matches
 
 
+def load_feed_by_day(
+    spark: SparkSession, data_dir: str, season: str | None = None, dry_run: bool = False, store_dir: str | None = None
+) -> DataFrame:
+    """Load the feed into a store, and report per landing date what was read, rejected and inserted.
+
+    ``store_dir`` names a store that lasts: only matches that it lacks are
+    inserted.  By default a new, empty one is taken.  ``season`` loads only that
+    season's files; a dry run writes nothing.
+    """
+    rows = Tables(spark, data_dir).feed_rows
+    if season is not None:
+        rows = rows.where(F.col("season") == season)
+    return load_feed(rows, Store(spark, store_dir or f"{checkpoint_root(spark)}/loads/{uuid.uuid4().hex}"), dry_run)
+
+
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows the match load rejects, with the first failing reason."""
-    return M.quarantine(Tables(spark, data_dir).feed_rows)
+    """Feed rows with a missing field, an unknown team or no real date, with the first of these reasons.
+
+    The stored quarantine table also holds rows whose competition or season is unknown.
+    """
+    return Tables(spark, data_dir).loaded("quarantine").where(F.col("reason").isin("missing_field", "unknown_team", "bad_date"))
 
 
 def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +70,8 @@ def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team dimension with ids 1..n in canonical name order."""
-    return TM.seed_team_ids(Tables(spark, data_dir).team_aliases)
+    t = Tables(spark, data_dir)
+    return t.stored("teams", lambda: TM.seed_team_ids(t.team_aliases))
 
 
 def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +81,7 @@ def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_odds_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds table: margin and margin-free probabilities per match and bookmaker."""
-    return Tables(spark, data_dir).odds
+    return Tables(spark, data_dir).loaded("odds")
 
 
 def build_team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +91,11 @@ def build_team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches holding their latest landed played result."""
-    return M.latest_results(Tables(spark, data_dir).feed_rows)
+    return _latest_results(Tables(spark, data_dir))
+
+
+def _latest_results(t: Tables) -> DataFrame:
+    return t.stored("latest_results", lambda: M.latest_results(t.feed_rows))
 
 
 def assign_match_keys(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
@@ -110,9 +141,24 @@ def parse_xg_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).xg_fixtures.select(*X.FIXTURE_COLUMNS)
 
 
-def update_match_xg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team statistics with xG filled in for linked matches."""
-    return Tables(spark, data_dir).stats_with_xg.select("match_id", "is_home", "xg_for", "xg_against")
+def update_match_xg(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
+    """Team statistics with xG filled in for linked matches.
+
+    Writes a new version of the stored statistics, and the number of filled rows
+    as the table ``xg_fills``; a dry run writes neither.
+    """
+    t = Tables(spark, data_dir)
+
+    def write():
+        t.loaded("team_stats")
+        stats = t.store.replace("team_stats", t.stats_with_xg)
+        t.store.add("xg_fills", stats.agg(F.count("xg_for").alias("filled_rows")))
+        t.store.commit()
+
+    if not dry_run:
+        t.filled("xg_fills", write)
+    stats = t.stats_with_xg if dry_run else t.store.read("team_stats")
+    return stats.select("match_id", "is_home", "xg_for", "xg_against")
 
 
 def xg_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,15 +344,16 @@ def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.closing_line_value(Tables(spark, data_dir).predictions)
 
 
-def future_leakage_check(spark: SparkSession, data_dir: str, fail_on_leak: bool = False) -> DataFrame:
-    """Predictions made at or after kickoff.
+def future_leakage_check(spark: SparkSession, data_dir: str, fail_on_leak: bool = True) -> DataFrame:
+    """Predictions made at or after kickoff, which are also stored as the table ``late_predictions``.
 
-    With ``fail_on_leak`` the job raises when such a prediction has a label.
+    The job fails when one of them has a label, unless ``fail_on_leak`` is off.
     """
-    v = B.future_leakage(Tables(spark, data_dir).predictions)
-    if fail_on_leak and v.where("y_true IS NOT NULL").limit(1).count() > 0:
+    t = Tables(spark, data_dir)
+    late = t.stored("late_predictions", lambda: B.future_leakage(t.predictions))
+    if fail_on_leak and not late.where("y_true IS NOT NULL").isEmpty():
         raise RuntimeError("predictions made at or after kickoff carry outcomes")
-    return v.drop("y_true")
+    return late.drop("y_true")
 
 
 def prediction_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +420,20 @@ def build_feature_table(spark: SparkSession, data_dir: str, version: str = "v1")
     return FE.build_feature_table(Tables(spark, data_dir), version)
 
 
+def save_feature_version(
+    spark: SparkSession, data_dir: str, feature_version: str = "v1", force: bool = False, store_dir: str | None = None
+) -> DataFrame:
+    """Store the pre-match features under a version name and return that version's rows.
+
+    Stored rows stay as they are and only new matches are added; ``force``
+    replaces the whole version.  Other versions never change.  ``store_dir``
+    names a store that lasts while the landed tables grow.
+    """
+    t = Tables(spark, data_dir)
+    rows = FE.versioned_features(t.feature_frame, feature_version)
+    return save_features(rows, Store(spark, store_dir) if store_dir else t.store, feature_version, force)
+
+
 def feature_leakage_audit(spark: SparkSession, data_dir: str, cutoff_season: str | None = None) -> DataFrame:
     """Outcome columns in the feature table, and features of earlier matches under changed later results.
 
@@ -385,8 +446,7 @@ def feature_leakage_audit(spark: SparkSession, data_dir: str, cutoff_season: str
     if cutoff_season is None:
         cutoff_season = t.matches.agg(F.max("season")).first()[0]
     original = FE.build_feature_table(t)
-    altered = Tables(spark, data_dir)
-    altered.__dict__["match_feed"] = FE.perturb_results_from(t.match_feed, cutoff_season)
+    altered = Tables(spark, data_dir, feed=FE.perturb_results_from(t.match_feed, cutoff_season))
     perturbed = FE.build_feature_table(altered)
     features = [c for c in original.columns if c not in ("match_id", "div", "season", "kickoff_utc", "feature_version", "computed_at", "is_neutral")]
     return FE.leakage_audit(original, perturbed, cutoff_season, features)
@@ -406,6 +466,11 @@ def feature_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.feature_outcome_rates(Tables(spark, data_dir).feature_frame)
 
 
+def feature_outcome_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: means in over and under matches, and over rates on both sides of a threshold."""
+    return FA.feature_outcome_contrast(Tables(spark, data_dir).feature_frame)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise Pearson correlations of well-covered features and the outcome."""
     frame = Tables(spark, data_dir).feature_frame
@@ -447,33 +512,77 @@ def naive_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_market_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions from the sharp-book probability (standardised L2 logistic)."""
-    return MO.market_logistic(Tables(spark, data_dir).feature_frame)[0]
+    return FC.market_forecasts(Tables(spark, data_dir))
 
 
 def walk_forward_form_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions from rolling-form features (standardised L2 logistic)."""
-    return MO.form_logistic(Tables(spark, data_dir).feature_frame)[0]
+    return FC.form_forecasts(Tables(spark, data_dir))
 
 
 def walk_forward_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions from gradient-boosted trees on all pre-match features."""
-    return MO.boosted_trees(Tables(spark, data_dir).feature_frame)[0]
+    return FC.tree_forecasts(Tables(spark, data_dir)).withColumn("variant", F.lit("all"))
+
+
+def boosted_tree_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of smaller and more regular boosted trees, and which of them has the best Brier skill."""
+    t = Tables(spark, data_dir)
+    preds = [FC.tree_forecasts(t, v).withColumn("variant", F.lit(v)) for v in FC.VARIANTS]
+    return MO.choose_variant(reduce(DataFrame.unionByName, preds), FC.VARIANTS)
+
+
+def price_unplayed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-model probabilities, fair odds and edges of matches that have no result yet.
+
+    They are stored with the model's name and version.
+    """
+    t = Tables(spark, data_dir)
+
+    def price() -> DataFrame:
+        open_matches = _latest_results(t).where(F.col("total_goals").isNull()).select("match_id", "kickoff_utc")
+        rows = MO.price_unplayed(t.market_frame, t.market_frame.drop("kickoff_utc").join(open_matches, "match_id"))
+        return rows.withColumns({"model_name": F.lit("market_lr"), "model_version": F.lit("walk_forward")})
+
+    return t.stored("unplayed_prices", price).drop("model_name", "model_version")
+
+
+def backtest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value bets on the walk-forward models' predictions, with a bankroll ledger per model and staking rule.
+
+    Also stores a summary per model, staking rule and season as ``backtest_seasons``.
+    """
+    t = Tables(spark, data_dir)
+
+    def write():
+        bets = B.select_from_latest(FC.bets_on_forecasts(t))
+        flat = B.ledger(bets, B.flat_fraction()).withColumn("staking", F.lit("flat"))
+        kelly = B.ledger(bets, B.kelly_fraction()).withColumn("staking", F.lit("kelly"))
+        ledgers = t.store.add("backtest_bets", flat.unionByName(kelly))
+        t.store.add("backtest_seasons", B.season_returns(ledgers))
+        t.store.commit()
+
+    return t.filled("backtest_bets", write).select(
+        "model_name", "staking", "match_id", "bet_no", "test_season", "y_true", F.col("prob_over").alias("y_prob"),
+        "odds_over", "closing_odds_over", "edge", "stake", "pnl", "bankroll_after", "drawdown", "clv",
+    )
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree impurity importance across folds, with family shares of the top 20."""
-    _, models = MO.boosted_trees(Tables(spark, data_dir).feature_frame)
-    return MO.feature_importance(models, MO.ALL_FEATURES, spark)
+    return MO.feature_importance(FC.tree_importances(Tables(spark, data_dir)), MO.ALL_FEATURES)
 
 
 def xg_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward metrics with and without the four xG columns."""
-    return MO.xg_ablation(Tables(spark, data_dir).feature_frame)
+    t = Tables(spark, data_dir)
+    return MO.xg_ablation(FC.tree_forecasts(t), FC.tree_forecasts(t, "no_xg"))
 
 
 def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree probabilities recalibrated by an isotonic map fitted on held-back training rows."""
-    return MO.isotonic_recalibration(Tables(spark, data_dir).feature_frame)
+    t = Tables(spark, data_dir)
+    return t.stored("forecasts/recalibrated", lambda: MO.isotonic_recalibration(t.feature_frame))
 
 
 def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,21 +593,14 @@ def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market logistic model trained with recency weights, one run per decay rate."""
     t = Tables(spark, data_dir)
-    w = MO.recency_weights(t.played).persist()
-    out = None
-    for a in MO.RECENCY_ALPHAS:
-        p = MO.market_logistic(t.feature_frame, w, a)[0].withColumn("alpha", F.lit(a))
-        out = p if out is None else out.unionByName(p)
-    return out.select("alpha", "match_id", "test_season", "y_true", "y_prob")
+    weights = t.stored("recency_weights", lambda: MO.recency_weights(t.played))
+    runs = [
+        MO.weighted_market_logistic(t.market_frame, weights.where(F.col("alpha") == a)).withColumn("alpha", F.lit(a))
+        for a in MO.RECENCY_ALPHAS
+    ]
+    return reduce(DataFrame.unionByName, runs).select("alpha", "match_id", "test_season", "y_true", "y_prob")
 
 
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive, market, form and boosted-tree models compared per fold and pooled."""
-    t = Tables(spark, data_dir)
-    preds = {
-        "naive": MO.naive_base_rate(t.played),
-        "market_lr": MO.market_logistic(t.feature_frame)[0],
-        "form_lr": MO.form_logistic(t.feature_frame)[0],
-        "gbt_all": MO.boosted_trees(t.feature_frame)[0].drop("variant"),
-    }
-    return MO.model_comparison(preds)
+    return MO.model_comparison(FC.all_forecasts(Tables(spark, data_dir)))

@@ -60,18 +60,18 @@ def _wall_time(mt: str) -> str:
     return f"(CASE WHEN regexp_matches({mt}, '{_TIME_RE}') AND {h} < 24 AND {m} < 60 THEN make_time({h}, {m}, 0) ELSE TIME '15:00:00' END)"
 
 
-# Landing order; repeated landing keys with different content are broken by
-# the parsed fields in a fixed order, NULL first, as the jobs do.
-_FIRST_LANDING_ORDER = ", ".join(
-    f"{c} NULLS FIRST"
-    for c in ["landed_at", "feed_file", "line_no", "div", "season", "kickoff_utc", "home_team", "away_team",
-              "home_code", "away_code", "goals_home", "goals_away", "ht_goals_home", "ht_goals_away", "result_ftr",
-              "total_goals", "over_25"]
-    + [f"{s}_{raw}" for raw, _ in _STATS for s in ("h", "a")] + _PRICES
+# The feed's text columns in alphabetical order: they order rows that repeat a landing key.
+_FEED_TEXT = (
+    "a_corners", "a_fouls", "a_red", "a_shots", "a_shots_target", "a_yellow", "avg_over25", "avg_under25", "away_team",
+    "b365_over25", "b365_under25", "b365c_over25", "b365c_under25", "div", "ftag", "fthg", "ftr", "h_corners", "h_fouls",
+    "h_red", "h_shots", "h_shots_target", "h_yellow", "home_team", "htag", "hthg", "htr", "match_date", "match_time",
+    "max_over25", "max_under25", "p_over25", "p_under25", "referee",
 )
-_LATEST_RESULT_ORDER = "(goals_home IS NOT NULL AND goals_away IS NOT NULL) DESC, " + ", ".join(
-    f"{c} DESC NULLS LAST"
-    for c in ["landed_at", "feed_file", "line_no", "kickoff_utc", "goals_home", "goals_away", "total_goals", "over_25"]
+# NULL comes before every text.
+_LANDED = "[" + ", ".join(f"coalesce('+' || f.{c}, '')" for c in _FEED_TEXT) + "]"
+_FIRST_LANDING_ORDER = "landed_at, feed_file, line_no, landed"
+_LATEST_RESULT_ORDER = (
+    "(goals_home IS NOT NULL AND goals_away IS NOT NULL) DESC, landed_at DESC, feed_file DESC, line_no DESC, landed DESC"
 )
 
 # The stored tables re-derived from the landed feed: team lookup, parsed and
@@ -91,7 +91,7 @@ feed_lookup AS (
     GROUP BY spelling HAVING count(DISTINCT canonical_name) = 1
 ),
 feed_parsed AS (
-    SELECT f.feed_file, f.line_no, CAST(f.landed_at AS TIMESTAMP) AS landed_at, f.div, f.match_date,
+    SELECT f.feed_file, f.line_no, CAST(f.landed_at AS TIMESTAMP) AS landed_at, {_LANDED} AS landed, f.div, f.match_date,
            f.home_team AS raw_home, f.away_team AS raw_away,
            h.canonical_name AS home_team, h.team_code AS home_code,
            a.canonical_name AS away_team, a.team_code AS away_code,

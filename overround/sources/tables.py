@@ -1,65 +1,81 @@
-"""Access to the landed tables of one data folder and to the frames derived
-from them.
+"""The landed tables of one data folder, and the tables and frames derived from them.
 
-A ``Tables`` object reads ``{data_dir}/{name}.parquet`` lazily and memoises
-the derived frames (matches, odds, statistics, features) so that a job that
-needs several of them builds each plan once.  Nothing is materialised unless
-a caller persists or writes it.
+Derived tables are written once to a store that belongs to the folder's files
+as they are: matches, odds, statistics, features and model predictions.  Jobs
+then read only the columns they need.  When a file of the folder changes, its
+store is another one, so no job reads tables of older data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from overround.session import ensure_utc, ship_library
+from overround.session import checkpoint_root, ensure_utc, ship_library
+from overround.sources.store import Store, VersionTaken, digest_of_files
 
 RAW_TABLES = ("match_feed", "xg_pages", "team_aliases", "competitions", "bookmakers", "predictions")
 
 
-# Landed tables whose rows are parsed one by one: worth spreading over all
-# cores when the files give fewer splits than there are task slots.
-ROW_PARSED_TABLES = ("match_feed",)
-
-
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; zone-less timestamps are taken as UTC instants.
-
-    A row-parsed table read as fewer splits than the session's parallelism
-    (a few large row groups) is spread round-robin over the task slots; on
-    a large landing the scan already has more splits and this is skipped.
-    """
+    """Read one landed table; zone-less timestamps are taken as UTC instants."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    casts = [
+    return df.select(*[
         F.col(f.name).cast(T.TimestampType()).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
         for f in df.schema.fields
-    ]
-    out = df.select(*casts)
-    if name in ROW_PARSED_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            out = out.repartition(slots)
-    return out
+    ])
 
 
 class Tables:
-    """Raw and derived frames of one data folder."""
+    """Raw and derived frames of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``feed`` takes the place of the landed feed; what is derived from it is not stored.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None):
         ensure_utc(spark)
         ship_library(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self._feed = feed
+
+    @cached_property
+    def store(self) -> Store:
+        files = [f"{self.data_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+        return Store(self.spark, f"{checkpoint_root(self.spark)}/store/{digest_of_files(self.spark, files)}")
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table of the store, built and written when the store lacks it."""
+        if self._feed is not None:
+            checkpoint_root(self.spark)
+            return build().checkpoint()
+
+        def write():
+            self.store.add(name, build())
+            self.store.commit()
+
+        return self.filled(name, write)
+
+    def filled(self, name: str, write: Callable[[], None]) -> DataFrame:
+        """A table of the store, after ``write`` has committed it if need be."""
+        while name not in self.store:
+            try:
+                write()
+            except VersionTaken:
+                # Another process works on the same files; it may have written this table.
+                self.store.reload()
+        return self.store.read(name)
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
     @cached_property
     def match_feed(self) -> DataFrame:
-        return self.raw("match_feed")
+        return self.raw("match_feed") if self._feed is None else self._feed
 
     @cached_property
     def xg_pages(self) -> DataFrame:
@@ -85,18 +101,13 @@ class Tables:
 
     @cached_property
     def team_lookup(self) -> DataFrame:
-        from overround.operators.joins import bounded_broadcast
         from overround.operators.teams import feed_name_lookup
 
-        return bounded_broadcast(feed_name_lookup(self.team_aliases))
+        return feed_name_lookup(self.team_aliases)
 
     @cached_property
     def competition_codes(self) -> DataFrame:
-        from overround.operators.joins import bounded_broadcast
-
-        return bounded_broadcast(
-            self.competitions.select(F.col("fdco_code").alias("div"), F.col("short_code").alias("comp_code"))
-        )
+        return self.competitions.select(F.col("fdco_code").alias("div"), F.col("short_code").alias("comp_code"))
 
     @cached_property
     def feed_rows(self) -> DataFrame:
@@ -106,19 +117,16 @@ class Tables:
 
     @cached_property
     def chosen_rows(self) -> DataFrame:
-        """The chosen feed row per match, written once as a checkpoint.
-
-        Matches, odds, statistics and every feature family branch from these
-        rows; checkpointing them to the shared checkpoint folder parses and
-        reduces the landed feed once per job instead of once per branch, and
-        cuts the lineage so a lost executor re-reads the rows rather than
-        re-parsing the feed.
-        """
+        """One row per match with its results, statistics and prices."""
         from overround.operators.matches import first_landing
-        from overround.session import checkpoint_root
 
-        checkpoint_root(self.spark)
-        return first_landing(self.feed_rows).checkpoint(eager=True)
+        return self.loaded("matches") if self._feed is None else self.stored("matches", lambda: first_landing(self.feed_rows))
+
+    def loaded(self, name: str) -> DataFrame:
+        """One of the tables that a load of the feed writes: matches, odds, team_stats or quarantine."""
+        from overround.operators.loading import load_feed
+
+        return self.filled(name, lambda: load_feed(self.feed_rows, self.store))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -145,11 +153,9 @@ class Tables:
     @cached_property
     def odds_with_match(self) -> DataFrame:
         """Odds rows with their match's season and outcome, and the book's short code."""
-        from overround.operators.joins import bounded_broadcast
-
         from overround.operators.prices import odds_snapshots
 
-        books = bounded_broadcast(self.bookmakers.select("bookmaker_id", F.col("short_code").alias("bookmaker")))
+        books = self.bookmakers.select("bookmaker_id", F.col("short_code").alias("bookmaker"))
         # Prices and the match's season and outcome come from the same chosen
         # feed row: no join back to the matches is needed.
         return odds_snapshots(self.quotes, carry=("season", "over_25")).join(books, "bookmaker_id")
@@ -160,6 +166,15 @@ class Tables:
 
         return team_match_stats(self.chosen_rows)
 
+    @cached_property
+    def team_events(self) -> DataFrame:
+        """The team view of matches, with xG."""
+        from overround.operators.features import RESULT_COLUMNS, team_match_events
+        from overround.operators.matches import team_match_stats
+        from overround.operators.xg import fill_xg
+
+        return team_match_events(fill_xg(team_match_stats(self.chosen_rows, carry=RESULT_COLUMNS), self.xg_links))
+
     @cached_property
     def xg_fixtures(self) -> DataFrame:
         from overround.operators.xg import parse_xg_pages
@@ -180,12 +195,6 @@ class Tables:
 
     # ---- features ---------------------------------------------------------
 
-    @cached_property
-    def team_events(self) -> DataFrame:
-        from overround.operators.features import team_match_events
-
-        return team_match_events(self.matches, self.stats_with_xg)
-
     @cached_property
     def team_windows(self) -> DataFrame:
         from overround.operators.features import team_window_features
@@ -222,9 +231,22 @@ class Tables:
 
         return market_features(self.quotes)
 
+    @cached_property
+    def quotes_at_kickoff(self) -> DataFrame:
+        from overround.operators.prices import match_quotes
+
+        return match_quotes(self.chosen_rows, carry=("kickoff_utc",))
+
+    @cached_property
+    def market_frame(self) -> DataFrame:
+        """Matches with their market columns only, which need no history."""
+        from overround.operators.prices import market_columns
+
+        return self.quotes_at_kickoff.select("match_id", "season", "kickoff_utc", "over_25", *market_columns())
+
     @cached_property
     def feature_frame(self) -> DataFrame:
-        """Matches left-joined to every pre-match feature family."""
+        """Matches with every pre-match feature family."""
         from overround.operators.features import feature_frame
 
-        return feature_frame(self)
+        return self.stored("match_features", lambda: feature_frame(self))

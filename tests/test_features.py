@@ -73,7 +73,7 @@ def _manual(matches, stats):
 
 def test_rolling_rest_and_congestion_match_manual_lookback(spark):
     matches, stats = _season(spark)
-    windows = FE.team_window_features(FE.team_match_events(matches, stats))
+    windows = FE.team_window_features(FE.team_match_events(stats.join(matches, "match_id")))
     wide = FE.team_features_wide(windows).collect()
     expected = _manual(matches.collect(), stats.collect())
     assert len(wide) == 18
@@ -94,7 +94,7 @@ def test_rolling_rest_and_congestion_match_manual_lookback(spark):
 
 def test_first_match_of_a_team_has_null_form(spark):
     matches, stats = _season(spark)
-    first = FE.team_features_wide(FE.team_window_features(FE.team_match_events(matches, stats))).where("match_id = 'M00'").first()
+    first = FE.team_features_wide(FE.team_window_features(FE.team_match_events(stats.join(matches, "match_id")))).where("match_id = 'M00'").first()
     assert first.home_goals_for_avg3 is None and first.home_wins_last5 is None and first.home_rest_days is None
     assert first.home_matches_14d == 0
 

@@ -46,8 +46,7 @@ def test_form_model_ignores_later_results(spark, small):
     t = Tables(spark, small)
     seasons = sorted(r[0] for r in t.matches.select("season").distinct().collect())
     cutoff = seasons[-1]
-    altered = Tables(spark, small)
-    altered.__dict__["match_feed"] = FE.perturb_results_from(t.match_feed, cutoff)
+    altered = Tables(spark, small, feed=FE.perturb_results_from(t.match_feed, cutoff))
     base = MO.form_logistic(t.feature_frame)[0].where(F.col("test_season") < cutoff)
     moved = MO.form_logistic(altered.feature_frame)[0].where(F.col("test_season") < cutoff)
     a = {r.match_id: r.y_prob for r in base.collect()}
