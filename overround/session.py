@@ -61,8 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named in ``spark.checkpoint.dir``.  Only
     when it is unset in a local session, as in tests, a fresh scratch folder is
-    taken; on a cluster that would not be shared, so it is an error.  The folder is also registered as the context's checkpoint
-    directory so that ``DataFrame.checkpoint()`` writes there.
+    taken; on a cluster that would not be shared, so it is an error.  The folder
+    is also registered as the context's checkpoint directory so that
+    ``DataFrame.checkpoint()`` writes there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)

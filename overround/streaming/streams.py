@@ -5,9 +5,9 @@ current.  The state of every job is a reduction that does not depend on the
 order in which rows arrive (a maximum over a struct whose leading fields are
 the tie-break keys), so late rows are simply applied and a replay after a
 restart gives the same state.  Progress and state live in a checkpoint under
-the cluster's shared checkpoint folder; the stored table is rewritten from
-the state snapshot in each micro-batch, which is idempotent, so a batch that
-is re-run after a failure leaves the same table.
+the cluster's shared checkpoint folder.  Each micro-batch writes the table anew
+from the state and then switches to it, so readers and broken-off batches always
+leave a whole table, and a batch that is run again gives the same one.
 
 No watermark is set: rows that land hundreds of days late must still be
 applied, so state is kept per key (per match, per fixture, per
@@ -26,18 +26,25 @@ from overround.operators import backtest as B
 from overround.operators import matches as M
 from overround.operators import xg as X
 from overround.session import checkpoint_root
+from overround.sources.store import Store, digest_of_files
 from overround.sources.tables import Tables
 
 
 # Raise this when a change makes stored progress or state unusable.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
-def _job_root(spark: SparkSession, job: str, data_dir: str, checkpoint: str | None) -> str:
-    """The job's checkpoint folder: given, or one per data folder and state version."""
+def _job_root(spark: SparkSession, job: str, data_dir: str, table: str, checkpoint: str | None) -> str:
+    """The job's checkpoint folder: given, or one per data folder and state version.
+
+    New files land in a table that is a folder.  One that is a single file can
+    only be replaced, so another file starts another folder.
+    """
     if checkpoint:
         return checkpoint.rstrip("/")
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{STATE_VERSION}".encode()).hexdigest()[:12]
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    content = "" if _is_dir(spark, path) else digest_of_files(spark, [path])
+    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{STATE_VERSION}|{content}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}/{key}"
 
 
@@ -70,11 +77,13 @@ def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_t
     return df.select(*casts)
 
 
-def _snapshot_writer(table_path: str, derive):
-    """foreachBatch sink: rewrite the stored table from the complete state snapshot."""
+def _snapshot_writer(store: Store, table: str, derive):
+    """foreachBatch sink: a new version of the stored table from the complete state snapshot."""
 
     def write(snapshot: DataFrame, batch_id: int) -> None:
-        derive(snapshot).write.mode("overwrite").parquet(table_path)
+        store.replace(table, derive(snapshot))
+        store.commit()
+        store.drop_replaced()
 
     return write
 
@@ -106,16 +115,16 @@ def stream_feed_to_matches(
     has consumed everything landed so far.
     """
     t = Tables(spark, data_dir)
-    root = _job_root(spark, "stream_feed_to_matches", data_dir, checkpoint)
+    root = _job_root(spark, "stream_feed_to_matches", data_dir, "match_feed", checkpoint)
     feed = landed_stream(spark, data_dir, "match_feed", max_files_per_trigger)
     rows = M.parse_feed(feed, t.team_lookup, t.competition_codes)
 
     state = M.latest_results(rows)
-    table_path = f"{root}/matches"
+    store = Store(spark, f"{root}/tables")
     _run(
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{root}/state")
-        .foreachBatch(_snapshot_writer(table_path, lambda df: df)),
+        .foreachBatch(_snapshot_writer(store, "matches", lambda df: df)),
         timeout_s,
     )
     _run(
@@ -124,7 +133,7 @@ def stream_feed_to_matches(
         .option("path", f"{root}/quarantine"),
         timeout_s,
     )
-    return spark.read.parquet(table_path).select(
+    return store.read("matches").select(
         "match_id", "kickoff_utc", "goals_home", "goals_away", "total_goals", "over_25", "landed_at"
     )
 
@@ -142,10 +151,10 @@ def stream_settle_bets(
     micro-batch re-derives the value bets and the ledgers from it, so a
     revised or late prediction takes its place in kickoff order.
     """
-    root = _job_root(spark, "stream_settle_bets", data_dir, checkpoint)
+    root = _job_root(spark, "stream_settle_bets", data_dir, "predictions", checkpoint)
     preds = landed_stream(spark, data_dir, "predictions", max_files_per_trigger)
     state = B.latest_predictions(preds)
-    table_path = f"{root}/ledger"
+    store = Store(spark, f"{root}/tables")
 
     def derive(latest: DataFrame) -> DataFrame:
         bets = B.select_from_latest(latest)
@@ -154,10 +163,10 @@ def stream_settle_bets(
     _run(
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{root}/state")
-        .foreachBatch(_snapshot_writer(table_path, derive)),
+        .foreachBatch(_snapshot_writer(store, "ledger", derive)),
         timeout_s,
     )
-    return spark.read.parquet(table_path)
+    return store.read("ledger")
 
 
 def stream_xg_updates(
@@ -174,26 +183,20 @@ def stream_xg_updates(
     statistics table with xg_for and xg_against filled.
     """
     t = Tables(spark, data_dir)
-    root = _job_root(spark, "stream_xg_updates", data_dir, checkpoint)
+    root = _job_root(spark, "stream_xg_updates", data_dir, "xg_pages", checkpoint)
     pages = landed_stream(spark, data_dir, "xg_pages", max_files_per_trigger)
     state = X.latest_fixture_state(pages)
-    matches = t.matches.persist()
-    stats = t.team_stats.persist()
-    table_path = f"{root}/team_match_stats"
+    store = Store(spark, f"{root}/tables")
 
     def derive(snapshot: DataFrame) -> DataFrame:
         fixtures = X.fixtures_from_state(snapshot)
-        links = X.link_fixtures(fixtures, t.team_aliases, t.competitions, matches)
-        return X.fill_xg(stats, links).select("match_id", "is_home", "xg_for", "xg_against")
-
-    try:
-        _run(
-            state.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{root}/state")
-            .foreachBatch(_snapshot_writer(table_path, derive)),
-            timeout_s,
-        )
-    finally:
-        matches.unpersist()
-        stats.unpersist()
-    return spark.read.parquet(table_path)
+        links = X.link_fixtures(fixtures, t.team_aliases, t.competitions, t.matches)
+        return X.fill_xg(t.team_stats, links).select("match_id", "is_home", "xg_for", "xg_against")
+
+    _run(
+        state.writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{root}/state")
+        .foreachBatch(_snapshot_writer(store, "team_match_stats", derive)),
+        timeout_s,
+    )
+    return store.read("team_match_stats")
