@@ -186,12 +186,13 @@ def stream_xg_updates(
     root = _job_root(spark, "stream_xg_updates", data_dir, "xg_pages", checkpoint)
     pages = landed_stream(spark, data_dir, "xg_pages", max_files_per_trigger)
     state = X.latest_fixture_state(pages)
+    matches, stats = t.matches, t.team_stats
     store = Store(spark, f"{root}/tables")
 
     def derive(snapshot: DataFrame) -> DataFrame:
         fixtures = X.fixtures_from_state(snapshot)
-        links = X.link_fixtures(fixtures, t.team_aliases, t.competitions, t.matches)
-        return X.fill_xg(t.team_stats, links).select("match_id", "is_home", "xg_for", "xg_against")
+        links = X.link_fixtures(fixtures, t.team_aliases, t.competitions, matches)
+        return X.fill_xg(stats, links).select("match_id", "is_home", "xg_for", "xg_against")
 
     _run(
         state.writeStream.outputMode("complete")
