@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from overround.operators.joins import bounded_broadcast
-
 
 def global_row_number(df: DataFrame, order: list[Column], name: str, bucket: Column, start: int = 0) -> DataFrame:
     """Add ``name`` = start + 1-based position of each row in ``order``.
@@ -38,7 +36,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, bucket: Col
     )
     local = F.row_number().over(Window.partitionBy("__bucket").orderBy(*order))
     numbered = keyed.withColumn("__local", local)
-    out = numbered.join(bounded_broadcast(offsets), "__bucket")
+    out = numbered.join(offsets, "__bucket")
     return out.withColumn(name, F.lit(start) + F.col("__offset") + F.col("__local")).drop("__bucket", "__offset", "__local")
 
 
@@ -83,11 +81,66 @@ def segmented_scan(df: DataFrame, group: list[str], order: list[str], factor: st
     )
     seg = seg.withColumn("__off_peak", F.col("__off") * F.col("__segpeak"))
     seg = seg.withColumn("__peak0", F.max("__off_peak").over(prior))
-    # One row per (group, segment): small next to the rows, broadcast when its size allows.
-    out = scanned.join(bounded_broadcast(seg.drop("__segprod_exact", "__segpeak", "__off_peak")), [*group, "__seg"])
+    # One row per (group, segment); the scanned rows are already partitioned by these keys.
+    out = scanned.join(seg.drop("__segprod_exact", "__segpeak", "__off_peak"), [*group, "__seg"])
     return out.select(
         *df.columns,
         (F.col("__seq0") + F.col("__lseq")).alias("seq"),
         (F.col("__off") * F.col("__lbefore")).alias("prod_before"),
         F.greatest(F.coalesce(F.col("__peak0"), F.lit(float("-inf"))), F.col("__off") * F.col("__lpeak")).alias("prod_peak"),
     )
+
+
+def value_segment(value: Column) -> Column:
+    """A coarse key that never falls as a number rises: about 700 steps on [0, 1], then ever wider ones."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 1000)
+
+
+def totals_below(counts: DataFrame, group: list[str], value: str, columns: list[str]) -> DataFrame:
+    """Add per count column its sum over the group's smaller values (``_below``) and over all (``_total``).
+
+    ``counts`` has one row per group and value, without nulls in either.  One
+    window partition holds one segment of a group's values.
+    """
+    keyed = counts.withColumn("__seg", value_segment(F.col(value)))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    segments = keyed.groupBy(*group, "__seg").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        *group, "__seg",
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"__{c}_before") for c in columns],
+        *[F.sum(c).over(whole).alias(f"{c}_total") for c in columns],
+    )
+    within = Window.partitionBy(*group, "__seg").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumns({f"__{c}_within": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in columns})
+    return local.join(segments, [*group, "__seg"]).select(
+        *counts.columns,
+        *[(F.col(f"__{c}_before") + F.col(f"__{c}_within")).alias(f"{c}_below") for c in columns],
+        *[f"{c}_total" for c in columns],
+    )
+
+
+def exact_quantiles(rows: DataFrame, group: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Per group the array ``quantiles`` of ``value`` at ``probs``, interpolated linearly between ranks.
+
+    The result is that of Spark's ``percentile``, which holds all distinct
+    values of a group in one task.  ``value`` has no nulls.
+    """
+    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = totals_below(counts, group, value, ["rows"])
+    last = F.col("rows_total") - 1
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("rows_below") <= rank) & (rank < F.col("rows_below") + F.col("rows")), F.col(value)))
+
+    found = ranked.groupBy(*group).agg(
+        F.max(last).alias("last"),
+        *[at_rank(F.floor(last * p)).alias(f"lower{i}") for i, p in enumerate(probs)],
+        *[at_rank(F.ceil(last * p)).alias(f"upper{i}") for i, p in enumerate(probs)],
+    )
+
+    def between(i: int, p: float) -> Column:
+        place, lower, upper = F.col("last") * p, F.col(f"lower{i}"), F.col(f"upper{i}")
+        mixed = (F.ceil(place) - place) * lower + (place - F.floor(place)) * upper
+        return F.when(lower == upper, lower).otherwise(mixed)
+
+    return found.select(*group, F.array(*[between(i, p) for i, p in enumerate(probs)]).alias("quantiles"))

@@ -315,7 +315,8 @@ def season_column(season: str) -> str:
 
 
 def team_season_matrix(team_seasons: DataFrame, min_matches: int = 50, seasons: list[str] | None = None) -> DataFrame:
-    seasons = seasons or SEASON_COLUMNS
+    """Over rates as one column per season: those of ``SEASON_COLUMNS`` and any others in ``seasons``."""
+    seasons = sorted({*SEASON_COLUMNS, *(seasons or [])})
     wide = team_seasons.groupBy("team").agg(
         F.sum("matches").alias("__total"),
         *[F.max(F.when(F.col("season") == s, F.col("over_rate"))).alias(season_column(s)) for s in seasons],

@@ -282,7 +282,8 @@ def top_bottom_teams(spark: SparkSession, data_dir: str, n: int = 8) -> DataFram
 
 def team_season_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over rate per team by season as a wide table, for teams with 50+ played matches."""
-    return R.team_season_matrix(R.team_season_over25(Tables(spark, data_dir).played))
+    played = Tables(spark, data_dir).played
+    return R.team_season_matrix(R.team_season_over25(played), seasons=MO.seasons_of(played))
 
 
 def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

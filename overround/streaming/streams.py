@@ -17,7 +17,6 @@ prediction key), which is the size of the stored table itself.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from overround.operators import feature_analysis as FA
 from overround.operators import modeling as MO
+from overround.operators.features import ALL_FEATURES, family_of
+from overround.operators.matches import approx_team_reach
+from overround.operators.reports import approx_odds_percentiles, team_season_matrix
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,46 @@ def test_histogram_holds_every_value(frame):
     assert {(r.mean, r.median) for r in rows} == {(3.8, 3.0)}
 
 
+def test_correlations_leave_out_thin_features(spark):
+    # r(x, y) is -1; z is known for one match in twenty.
+    rows = [("2020/21", i % 2 == 0, float(i), -2.0 * i, 1.0 if i == 0 else None) for i in range(20)]
+    frame = spark.createDataFrame(rows, "season string, over_25 boolean, x double, y double, z double")
+    names = ["x", "y", "z"]
+    got = {(r.feature_a, r.feature_b): r for r in FA.feature_correlations(frame, FA.feature_coverage(frame, names), names).collect()}
+    assert set(got) == {("x", "y"), ("over_25", "x"), ("over_25", "y")}
+    assert got["x", "y"].r == pytest.approx(-1) and got["x", "y"].redundant and got["x", "y"].n == 20
+    # Even numbers go over: covariance -5 / 20, variances 33.25 and 0.25.
+    assert got["over_25", "x"].r == pytest.approx(-0.25 / (33.25 * 0.25) ** 0.5)
+    assert not got["over_25", "x"].redundant
+
+
+def test_group_quality_grades_the_strongest_feature(spark):
+    coverage = spark.createDataFrame(
+        [("home_elo", "ALL", 0.5), ("away_elo", "ALL", 1.0), ("home_elo", "2020/21", 0.1), ("pin_margin", "ALL", 0.2)],
+        "feature string, season string, coverage double",
+    )
+    pairs = spark.createDataFrame(
+        [("home_elo", "over_25", -0.12), ("away_elo", "over_25", 0.04), ("away_elo", "home_elo", 0.9)],
+        "feature_a string, feature_b string, r double",
+    )
+    got = {r.family: r for r in FA.feature_group_quality(coverage, pairs).collect()}
+    elo, market = got[family_of("home_elo")], got[family_of("pin_margin")]
+    assert (elo.features, elo.mean_coverage, elo.max_abs_r, elo.grade) == (2, 0.75, 0.12, 2)
+    assert elo.mean_abs_r == pytest.approx(0.08)
+    assert (market.features, market.max_abs_r, market.grade) == (1, None, 0)
+
+
+def test_approximate_reports_on_small_groups(spark):
+    feed = spark.createDataFrame(
+        [("E0", "f", 2, "Ash", "Elm "), ("E0", "f", 2, "Ash", "Elm"), ("E0", "f", 3, " Elm", None), ("E1", "g", 2, None, None)],
+        "div string, feed_file string, line_no int, home_team string, away_team string",
+    )
+    assert {tuple(r) for r in approx_team_reach(feed).collect()} == {("E0", 3, 2, 2), ("E1", 1, 0, 1)}
+    odds = spark.range(1, 101).select(F.lit("PIN").alias("bookmaker"), F.lit("2020/21").alias("season"), (F.col("id") / 10).alias("odds_over"))
+    # With fewer rows than the accuracy the ranks are exact.
+    assert tuple(approx_odds_percentiles(odds).first())[2:] == (100, 1.0, 2.5, 5.0, 7.5, 9.0)
+
+
 def _tree_rows(spark):
     # Made-up matches: high values of x go over.
     rows = [(f"{s}-{i}", f"202{s}/2{s + 1}", None, i % 8 / 8, float(i % 3), i % 8 > 4) for s in range(3) for i in range(48)]
@@ -72,3 +115,22 @@ def test_tree_forecasts_importances_and_choice(spark, monkeypatch):
     assert chosen == {("full", True), ("weak", False)}
     ablation = MO.xg_ablation(full, weak).collect()
     assert [r.n for r in ablation] == [48, 48] and all(r.delta_auc > 0 for r in ablation)
+
+
+def test_recalibration_never_swaps_two_matches(spark, monkeypatch):
+    monkeypatch.setattr(MO, "GBT_TREES", 3)
+    day = F.to_timestamp(F.concat(F.substring("season", 1, 4), F.lit("-09-01"))) + F.make_dt_interval(F.split("match_id", "-")[1].cast("int"))
+    known = _tree_rows(spark).withColumn("kickoff_utc", day)
+    frame = known.withColumns({f: F.lit(None).cast("double") for f in ALL_FEATURES if f not in known.columns})
+    rows = MO.isotonic_recalibration(frame).collect()
+    assert len(rows) == 96 and all(0.01 <= r.y_prob_calibrated <= 0.99 for r in rows)
+    for season in {r.test_season for r in rows}:
+        mapped = [r.y_prob_calibrated for r in sorted(rows, key=lambda r: (r.y_prob_raw, r.y_prob_calibrated)) if r.test_season == season]
+        assert mapped == sorted(mapped) and len(set(mapped)) > 1
+
+
+def test_season_matrix_has_a_column_for_every_season(spark):
+    rows = [("Ash", "2019/20", 30, 0.5), ("Ash", "2024/25", 20, 0.25), ("Elm", "2024/25", 49, 1.0)]
+    wide = team_season_matrix(spark.createDataFrame(rows, "team string, season string, matches long, over_rate double"), seasons=["2019/20", "2024/25"])
+    assert wide.columns == ["team", "s2019_20", "s2020_21", "s2021_22", "s2022_23", "s2023_24", "s2024_25"]
+    assert [tuple(r) for r in wide.collect()] == [("Ash", 0.5, None, None, None, None, 0.25)]

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from overround.operators import features as FE
+from overround.operators import modeling as MO
 from overround.plans import jobs
+from overround.sources.tables import Tables
 
 
 def test_market_logistic_is_out_of_fold_and_monotone(spark, small):
@@ -39,10 +42,6 @@ def test_recency_weights_sum_to_fold_size(spark, small):
 
 
 def test_form_model_ignores_later_results(spark, small):
-    from overround.operators import features as FE
-    from overround.operators import modeling as MO
-    from overround.sources.tables import Tables
-
     t = Tables(spark, small)
     seasons = sorted(r[0] for r in t.matches.select("season").distinct().collect())
     cutoff = seasons[-1]
@@ -60,17 +59,53 @@ def test_form_model_ignores_later_results(spark, small):
     assert any(la[k] != lb.get(k) for k in la)  # the perturbation did change later outcomes
 
 
-def test_new_rows_lead_to_new_predictions(spark):
-    from overround.operators import modeling as MO
+def _priced(spark, flip: bool):
+    # Made-up matches: overs go with the price in the first season if flipped.
+    rows = [
+        (f"M{s}{i}", f"202{s}/2{s + 1}", None, i % 10 / 10, (i % 10 > 4) if flip and s == 0 else i % 3 == 0)
+        for s in (0, 1) for i in range(60)
+    ]
+    return spark.createDataFrame(rows, "match_id string, season string, kickoff_utc timestamp, pin_implied_prob_over double, over_25 boolean")
 
-    # Made-up matches: overs go with the price in the second set only.
-    def frame(flip: bool):
-        rows = [
-            (f"M{s}{i}", f"202{s}/2{s + 1}", None, i % 10 / 10, (i % 10 > 4) if flip and s == 0 else i % 3 == 0)
-            for s in (0, 1) for i in range(60)
-        ]
-        return spark.createDataFrame(rows, "match_id string, season string, kickoff_utc timestamp, pin_implied_prob_over double, over_25 boolean")
 
-    before, after = ({r.match_id: r.y_prob for r in MO.market_logistic(frame(x))[0].collect()} for x in (False, True))
+def test_new_rows_lead_to_new_predictions(spark):
+    before, after = ({r.match_id: r.y_prob for r in MO.market_logistic(_priced(spark, x))[0].collect()} for x in (False, True))
     assert before.keys() == after.keys() and all(k.startswith("M1") for k in before)
     assert max(abs(before[k] - after[k]) for k in before) > 0.1
+
+
+def test_weights_move_the_market_model_and_equal_ones_do_not(spark):
+    frame = _priced(spark, False)
+    train = frame.where("season = '2020/21'").withColumn("test_season", F.lit("2021/22"))
+
+    def run(weight):
+        preds = MO.weighted_market_logistic(frame, train.select("test_season", "match_id", weight.alias("weight")))
+        return {r.match_id: r.y_prob for r in preds.collect()}
+
+    plain = {r.match_id: r.y_prob for r in MO.market_logistic(frame)[0].collect()}
+    even, overs = run(F.lit(1.0)), run(F.when(F.col("over_25"), 3.0).otherwise(1.0))
+    assert plain.keys() == even.keys() == overs.keys() and len(plain) == 60
+    assert all(abs(plain[m] - even[m]) < 1e-6 and overs[m] > plain[m] + 0.1 for m in plain)
+
+
+def test_model_matrix_keeps_or_drops_matches_without_a_price(spark):
+    frame = _priced(spark, False).withColumn("pin_implied_prob_over", F.expr("nullif(pin_implied_prob_over, 0.0)"))
+    whole = MO.prepare_model_matrix(frame, "market_only")
+    assert whole.count() == 108 and whole.where("label NOT IN (0, 1)").isEmpty()
+    filled = {r.match_id: r.features[0] for r in MO.prepare_model_matrix(frame, "market_only", drop_incomplete=False).collect()}
+    assert len(filled) == 120 and filled["M00"] == MO.MISSING and filled["M03"] == 0.3
+
+
+def test_comparison_ranks_models_per_season_and_overall(spark):
+    def preds(*probs):
+        rows = [(f"M{i}", f"202{i // 2}/2{i // 2 + 1}", i % 2, p) for i, p in enumerate(probs)]
+        return spark.createDataFrame(rows, "match_id string, test_season string, y_true int, y_prob double")
+
+    got = MO.model_comparison({"market_lr": preds(0.6, 0.4, 0.4, 0.6), "sure": preds(0.1, 0.9, 0.2, 0.8)}).collect()
+    rows = {(r.model, r.test_season): r for r in got}
+    assert {k: (r.n, r.auc) for k, r in rows.items()} == {
+        ("market_lr", "2020/21"): (2, 0.0), ("market_lr", "2021/22"): (2, 1.0), ("market_lr", "ALL"): (4, 0.5),
+        ("sure", "2020/21"): (2, 1.0), ("sure", "2021/22"): (2, 1.0), ("sure", "ALL"): (4, 1.0),
+    }
+    assert [rows["sure", s].auc_lift_vs_market for s in ("2020/21", "2021/22", "ALL")] == [1.0, 0.0, 0.5]
+    assert all(r.is_best == (r.model == "sure") for r in got)

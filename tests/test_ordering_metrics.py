@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from overround.operators.metrics import auc_by_group, binary_metrics
-from overround.operators.ordering import global_row_number, segmented_scan
+from overround.operators.ordering import exact_quantiles, global_row_number, segmented_scan
 
 
 def test_global_row_number_is_a_dense_total_order(spark):
@@ -60,6 +60,26 @@ def test_auc_with_ties_equals_pairwise_count(spark):
     assert got["g2"] is None
 
 
+def test_auc_of_continuous_scores_equals_pairwise_count(spark):
+    rng = random.Random(8)
+    rows = [("g", float(rng.random() < 0.4), rng.random()) for _ in range(400)]
+    got = auc_by_group(spark.createDataFrame(rows, "g string, y double, p double"), ["g"]).first().auc
+    assert got == pytest.approx(_brute_auc([r[1] for r in rows], [r[2] for r in rows]))
+
+
+def test_exact_quantiles_equal_the_built_in_percentile(spark):
+    rng = random.Random(6)
+    rows = [("wide", rng.choice([-1, 1]) * 10 ** rng.uniform(-3, 6)) for _ in range(501)]
+    rows += [("ties", float(rng.randint(-2, 2))) for _ in range(200)] + [("one", 7.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.2, 0.5, 0.77, 1.0]
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, probs))).alias("q")).collect()}
+    got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[g] == pytest.approx(want[g]) for g in want)
+    assert exact_quantiles(df.where("false"), [], "v", [0.5]).first().quantiles == [None]
+
+
 def test_binary_metrics_constant_outcome(spark):
     df = spark.createDataFrame([("g", 1.0, 0.8), ("g", 1.0, 0.6)], "g string, y double, p double")
     r = binary_metrics(df, ["g"]).first()
