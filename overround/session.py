@@ -21,13 +21,15 @@ _ship_lock = threading.Lock()
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "overround", driver_memory: str = "8g"
+    master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "overround", driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """A session with UTC time, adaptive execution and no web UI.
 
     ``driver_memory`` only takes effect when this call starts the JVM (local
     runs); on a cluster the launcher sets executor and driver sizes.  Without
-    ``shuffle_partitions`` the cluster's own setting holds.
+    ``shuffle_partitions`` or ``checkpoint_dir``, the shared folder for stored
+    tables, the cluster's own setting holds.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -47,6 +49,8 @@ def build_session(
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -67,14 +71,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
         if not root and not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        root = root or tempfile.mkdtemp(prefix="overround-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="overround-ckpt-"))
+    # The setting cannot change once Spark runs; where it is unset, the context remembers the folder.
+    root = root or sc.getCheckpointDir()
     return root.rstrip("/")
 
 
