@@ -31,7 +31,7 @@ GAP, WHOLE, SHORTENED = 0, 1, 2
 FILTER_BITS = 26
 
 
-def long_lines(text: str | None, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
+def lines_of(text: str | None, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
     """The number and the lower-case words of each line that has at least ``min_words``."""
     for number, line in enumerate((text or "").lower().encode("utf-8", "replace").split(b"\n")):
         words = line.split()
@@ -53,30 +53,32 @@ def half_keys(words: list[bytes]) -> list[int]:
     ]
 
 
-def line_digests(documents: DataFrame, min_words: int) -> DataFrame:
-    """Every long line: its place, digest and half keys."""
+def line_digests(documents: DataFrame, near_words: int) -> DataFrame:
+    """Every line that has a word: its place and digest, and its half keys if it may have near variants."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             places, keys = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for number, words in long_lines(text, min_words):
-                    places.append((doc_id, number))
-                    keys.append((xxhash.xxh64_intdigest(b" ".join(words)), *half_keys(words)))
+                for number, words in lines_of(text, 1):
+                    near = len(words) >= near_words - 1
+                    places.append((doc_id, number, near))
+                    keys.append((xxhash.xxh64_intdigest(b" ".join(words)), *(half_keys(words) if near else NO_HALVES)))
             columns = np.array(keys, dtype=np.uint64).reshape(-1, 5).view(np.int64)
             yield pd.concat(
-                [pd.DataFrame(places, columns=["doc_id", "line_no"]), pd.DataFrame(columns, columns=["digest", *HALVES])], axis=1
+                [pd.DataFrame(places, columns=["doc_id", "line_no", "near"]), pd.DataFrame(columns, columns=["digest", *HALVES])], axis=1
             )
 
-    return documents.mapInPandas(run, "doc_id long, line_no int, digest long, " + ", ".join(f"{h} long" for h in HALVES))
+    return documents.mapInPandas(run, "doc_id long, line_no int, near boolean, digest long, " + ", ".join(f"{h} long" for h in HALVES))
 
 
 HALVES = ("half0", "half1", "half2", "half3")
+NO_HALVES = (0, 0, 0, 0)
 
 
 def shared_halves(lines: DataFrame) -> np.ndarray:
     """A bitmap of the half keys that different lines share."""
-    halves = lines.select("digest", F.explode(F.array(*HALVES)).alias("half"))
+    halves = lines.where("near").select("digest", F.explode(F.array(*HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b")
     slot = F.col("half").bitwiseAND((1 << FILTER_BITS) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
@@ -86,11 +88,12 @@ def shared_halves(lines: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def variants(line: str) -> tuple[np.ndarray, np.ndarray]:
+def variants(line: str, near_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a line with one word left out, and what each stands for.
 
     GAP keys remember where the word was, so lines that share one differ in that
     word alone.  A SHORTENED key equals the WHOLE key of the line that is left.
+    A line under ``near_words`` words has its WHOLE key only.
     """
     with np.errstate(over="ignore"):
         hashes = word_hashes(line.encode().split(b" "))
@@ -100,7 +103,8 @@ def variants(line: str) -> tuple[np.ndarray, np.ndarray]:
         rest = (upto[-1] - upto[1:]) * np.uint64(INVERSE)
         gap = (upto[:-1] * np.uint64(3) ^ (rest + np.uint64(0xD6E8FEB86659FD93))) * powers
         keys = np.concatenate([gap ^ (gap >> np.uint64(32)), upto[-1:], upto[:-1] + rest])
-    return keys.view(np.int64), np.repeat([GAP, WHOLE, SHORTENED], [n, 1, n])
+    used = slice(n, n + 1) if n < near_words else slice(None)
+    return keys.view(np.int64)[used], np.repeat([GAP, WHOLE, SHORTENED], [n, 1, n])[used]
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -111,7 +115,7 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
 
 
-def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+def near_lines(documents: DataFrame, lines: DataFrame, near_words: int) -> DataFrame:
     """The first of each set of equal lines, if it is one edit from an earlier line, and that line."""
     spark = documents.sparkSession
     bitmap = spark.sparkContext.broadcast(shared_halves(lines))
@@ -122,7 +126,7 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for number, words in long_lines(text, min_words):
+                for number, words in lines_of(text, near_words - 1):
                     if any(bits[(k & mask) >> 3] >> (k & 7) & 1 for k in half_keys(words)):
                         rows.append((doc_id, number, b" ".join(words).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line"])
@@ -140,7 +144,7 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch[at : at + 1000]
-                made = [variants(line) for line in part["line"]]
+                made = [variants(line, near_words) for line in part["line"]]
                 sizes = [len(keys) for keys, _ in made]
                 keys, kinds = (np.concatenate(x) for x in zip(*made))
                 yield pd.DataFrame({"rank": np.repeat(part["rank"].to_numpy(), sizes), "key": keys, "kind": kinds})
@@ -183,33 +187,35 @@ def near_lines(documents: DataFrame, lines: DataFrame, min_words: int) -> DataFr
     )
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
+def repeated_lines(documents: DataFrame, near_words: int = 3) -> DataFrame:
     """The lines to drop: doc_id, line_no (from 0), and the earlier line that each repeats.
 
     Lines are ordered by doc_id and line number; their words are compared in
     lower case.  A line goes if an earlier line equals it (``edits`` 0) or is one
-    word edit away (``edits`` 1), be that one dropped itself or not.  Lines under
-    ``min_words`` words (at least 2) repeat by chance and are left alone.
+    word edit away (``edits`` 1), be that one dropped itself or not.  Equal lines
+    count at any length.  For one edit, the longer line has at least ``near_words``
+    words (at least 2): two lines of one word are always one edit apart, and two
+    of two words may have only half in common.
 
-    Null and empty texts have no lines.  Rows that repeat a ``doc_id`` count as
+    Lines without a word are left alone; null and empty texts have no lines.  Rows that repeat a ``doc_id`` count as
     one document.  An empty table gives no rows.  Other columns of the input
     are ignored.
     """
     checkpoint_root(documents.sparkSession)
     ship_library(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    lines = line_digests(documents, min_words).checkpoint()
+    lines = line_digests(documents, near_words).checkpoint()
     places = lines.select("digest", F.struct("doc_id", "line_no").alias("place"))
     repeated = places.groupBy("digest").agg(F.min("place").alias("repeats"), F.count("*").alias("n")).where("n > 1")
     equal = places.join(repeated, "digest").where("place <> repeats").select("place", "repeats", F.lit(0).alias("edits"))
-    near = near_lines(documents, lines, min_words).select("place", F.col("earlier").alias("repeats"), F.lit(1).alias("edits"))
+    near = near_lines(documents, lines, near_words).select("place", F.col("earlier").alias("repeats"), F.lit(1).alias("edits"))
     return equal.unionByName(near).select("place.*", "repeats", "edits")
 
 
-def line_report(documents: DataFrame, min_words: int = 8) -> DataFrame:
+def line_report(documents: DataFrame, near_words: int = 3) -> DataFrame:
     """One row per document: its lines, how many go, and their numbers in order."""
     dropped = (
-        repeated_lines(documents, min_words)
+        repeated_lines(documents, near_words)
         .groupBy("doc_id")
         .agg(F.sum("edits").alias("n_near"), F.array_sort(F.collect_set("line_no")).alias("dropped_lines"))
     )
@@ -226,9 +232,9 @@ def line_report(documents: DataFrame, min_words: int = 8) -> DataFrame:
     )
 
 
-def without_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, near_words: int = 3) -> DataFrame:
     """The documents, all columns, with repeated lines cut from ``text``."""
-    report = line_report(documents, min_words).where("n_dropped > 0").select("doc_id", "dropped_lines").distinct()
+    report = line_report(documents, near_words).where("n_dropped > 0").select("doc_id", "dropped_lines").distinct()
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped_lines", i))
     text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return (

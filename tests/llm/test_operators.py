@@ -133,10 +133,10 @@ def test_repeated_lines(spark, none):
     rng = random.Random(2)
     texts = ["\n".join(" ".join(rng.choice("abc") for _ in range(rng.randint(1, 7))) for _ in range(3)) for _ in range(90)]
     texts += [None, "", "\n\n"]
-    lines = [(i, k, x.split()) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if len(x.split()) > 3]
+    lines = [(i, k, x.split()) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if x.split()]
     want = {}
     for n, (i, k, w) in enumerate(lines):
-        before = [v for *_, v in lines[:n] if within_one_edit(v, w)]
+        before = [v for *_, v in lines[:n] if v == w or max(len(v), len(w)) > 3 and within_one_edit(v, w)]
         if before:
             want[i, k] = int(w not in before)
     frame = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, line_no long")
@@ -148,6 +148,13 @@ def test_repeated_lines(spark, none):
     assert repeated_lines(none).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["Read more\na b c d e f g h", "read  MORE\na b c d e f g", "home\nRead this", "Home\nnext page", "next page now"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.line_no): (tuple(r.repeats), r.edits) for r in repeated_lines(frame).collect()}
+    assert found == {(1, 0): ((0, 0), 0), (1, 1): ((0, 1), 1), (3, 0): ((2, 0), 0), (4, 0): ((3, 1), 1)}
+
+
 def test_one_edit():
     a = "one two three four".split()
     assert within_one_edit(a, a) and within_one_edit(a, a[1:]) and within_one_edit(a[:2] + a[3:], a)
