@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from overround.llm.exact_dedup import keep_distinct
 from overround.llm.jobs import piece_model, read
 from overround.llm.mixing import take_mix
-from overround.llm.quality_rules import keep_good
+from overround.llm.quality_rules import keep_good_lines
 from overround.llm.sentencepiece_codec import encode_texts
 from overround.llm.simhash import keep_one_of_each
 from overround.llm.storage import new_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_good(docs)
+    return keep_good_lines(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

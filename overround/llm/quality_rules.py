@@ -3,7 +3,8 @@
 Two things reject a document: a text that is too short or repeats itself, and
 a text that is depleted, which is to say that little is left of it once the
 lines that its host prints on many documents (menus, footers, notices) are
-taken out.  Only built-in column functions run.
+taken out.  Documents that stay can have these lines cut from their text.  Only
+built-in column functions run.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overround.llm.text import BLANKS, let, without, words
+from overround.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -63,22 +65,43 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
-def line_use(documents: DataFrame, max_line_words: int) -> DataFrame:
-    """One row per document and distinct short line: the words it holds there, by normalised hash.
+def line_key(line: Column) -> Column:
+    """The hash of a line without case, outer blanks and digits, so that page numbers and dates do not tell lines apart."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), r"[\x20\x09-\x0D]+|\p{Nd}+", " "))
 
-    Lines are compared without case, outer blanks and digits, so that page
-    numbers and dates do not tell them apart.
-    """
+
+def may_be_boilerplate(line: Column, max_line_words: int) -> Column:
+    return line.rlike(HAS_WORD) & (F.size(words(line)) <= max_line_words)
+
+
+def line_use(documents: DataFrame, max_line_words: int) -> DataFrame:
+    """One row per short line of a document: its key and how many words it holds."""
     line = F.explode(F.split("text", "\n"))
-    plain = F.regexp_replace(F.lower(F.trim("line")), r"[\x20\x09-\x0D]+|\p{Nd}+", " ")
     return (
         documents.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), line.alias("line"))
         .where(F.col("line").rlike(HAS_WORD))
-        .select("doc_id", "host", "text_hash", F.xxhash64(plain).alias("line_hash"), F.size(words(F.col("line"))).alias("w"))
+        .select("doc_id", "host", "text_hash", line_key(F.col("line")).alias("line_hash"), F.size(words(F.col("line"))).alias("w"))
         .where(F.col("w") <= max_line_words)
     )
 
 
+def common_lines(used: DataFrame, max_documents: int) -> DataFrame:
+    """The lines that more than ``max_documents`` different texts of a host hold, and the first document of each."""
+    # Counting distinct (line, text) pairs first keeps a line of a hot host
+    # from gathering in one task: what follows adds up partial counts.
+    return (
+        used.groupBy("host", "line_hash", "text_hash")
+        .agg(F.min("doc_id").alias("first_id"))
+        .groupBy("host", "line_hash")
+        .agg(F.count("*").alias("n_texts"), F.min("first_id").alias("first_id"))
+        .where(F.col("n_texts") > max_documents)
+    )
+
+
+def host_rows(documents: DataFrame, host: str) -> DataFrame:
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(host).alias("host"))
+
+
 def quality_rules(
     documents: DataFrame,
     host: str = "source",
@@ -104,17 +127,9 @@ def quality_rules(
     form one host.  Rows that repeat a ``doc_id`` get a row each and are judged
     together for lines.  Other columns of the input are ignored.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(host).alias("host"))
+    rows = host_rows(documents, host)
     used = line_use(rows, max_line_words)
-    # Counting distinct (line, text) pairs first keeps a line of a hot host
-    # from gathering in one task: what follows adds up partial counts.
-    common = (
-        used.groupBy("host", "line_hash", "text_hash")
-        .agg(F.min("doc_id").alias("first_id"))
-        .groupBy("host", "line_hash")
-        .agg(F.count("*").alias("n_texts"), F.min("first_id").alias("first_id"))
-        .where(F.col("n_texts") > max_documents)
-    )
+    common = common_lines(used, max_documents)
     removed = (
         used.alias("u")
         .join(
@@ -151,3 +166,52 @@ def keep_good(documents: DataFrame, **rules) -> DataFrame:
     """The rows of ``documents``, all columns, that the quality rules keep."""
     rejected = quality_rules(documents, **rules).where(~F.col("kept")).select("doc_id").distinct()
     return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+
+
+def keep_good_lines(
+    documents: DataFrame, host: str = "source", max_documents: int = 50, max_line_words: int = 40, **rules
+) -> DataFrame:
+    """The rows that the quality rules keep, all columns, with boilerplate lines cut from ``text``.
+
+    Boilerplate is counted over all documents, as ``quality_rules`` does.  Of
+    the texts that stay, the one with the smallest ``doc_id`` keeps the line,
+    and so do its exact copies, which duplicate removal must still find equal.
+    """
+    checkpoint_root(documents.sparkSession)
+    judged = quality_rules(documents, host, max_documents=max_documents, max_line_words=max_line_words, **rules)
+    rejected = judged.where(~F.col("kept")).select("doc_id").distinct().checkpoint()
+    used = line_use(host_rows(documents, host), max_line_words)
+    common = common_lines(used, max_documents).select(F.col("host").alias("common_host"), F.col("line_hash").alias("common_hash"))
+    held = (
+        used.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line_hash") == F.col("common_hash")))
+        .join(rejected, "doc_id", "left_anti")
+        .select("doc_id", "text_hash", "common_host", "common_hash")
+        .distinct()
+        .checkpoint()
+    )
+    first = held.groupBy(F.col("common_host").alias("host"), F.col("common_hash").alias("line_hash")).agg(
+        F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
+    )
+    cut = (
+        held.join(first, F.col("common_host").eqNullSafe(F.col("host")) & (F.col("common_hash") == F.col("line_hash")))
+        .where("text_hash <> first_text")
+        .groupBy("doc_id", "text_hash", "common_host")
+        .agg(F.collect_set("common_hash").alias("lines"))
+    )
+    text, lines = F.col("d.text"), F.col("c.lines")
+    left = F.filter(
+        F.split(text, "\n"),
+        lambda line: ~(may_be_boilerplate(line, max_line_words) & F.array_contains(lines, line_key(line))),
+    )
+    same = (
+        (F.col("d.doc_id") == F.col("c.doc_id"))
+        & (F.xxhash64(text) == F.col("c.text_hash"))
+        & F.col(f"d.{host}").eqNullSafe(F.col("c.common_host"))
+    )
+    cleaned = F.when(lines.isNull(), text).otherwise(F.array_join(left, "\n")).alias("text")
+    return (
+        documents.join(rejected, "doc_id", "left_anti")
+        .alias("d")
+        .join(cut.alias("c"), same, "left")
+        .select(*(cleaned if name == "text" else F.col(f"d.`{name}`") for name in documents.columns))
+    )

@@ -23,7 +23,7 @@ from overround.llm.exact_dedup import DigestIndex, exact_duplicates, keep_distin
 from overround.llm.kneser_ney import score_held_out
 from overround.llm.line_dedup import line_report, repeated_lines, within_one_edit, without_repeated_lines
 from overround.llm.mixing import mix_sources, take_mix
-from overround.llm.quality_rules import keep_good, quality_rules
+from overround.llm.quality_rules import keep_good, keep_good_lines, quality_rules
 from overround.llm.sentencepiece_codec import Codec, encode_texts
 from overround.llm.simhash import close_pairs, keep_one_of_each, near_duplicates
 from overround.llm.storage import new_folder
@@ -93,6 +93,18 @@ def test_documents_of_boilerplate_alone_are_depleted(spark):
     assert all(r.kept for r in by_id(quality_rules(pages, max_documents=50)).values())
 
 
+def test_boilerplate_lines_are_cut_from_kept_documents(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    texts = ["Menu 7"] + [f"Menu {i}\n \n{own(i)}\nrare" for i in range(1, 8)]
+    texts += [texts[1], texts[2]]  # copies of the first text that stays, and of another
+    pages = spark.createDataFrame([(i, t, None, i) for i, t in enumerate(texts)], "doc_id long, text string, source string, lines long")
+    found = {i: r.text for i, r in by_id(keep_good_lines(pages, max_documents=7)).items()}
+    want = {i: t if t == texts[1] else t.split("\n", 1)[1] for i, t in enumerate(texts) if i}
+    # The rare line is in seven texts, which is not over the limit; the menu is in eight, one of them rejected.
+    assert found == want
+    assert {i: r.text for i, r in by_id(keep_good_lines(pages, max_documents=8)).items()} == {i: t for i, t in enumerate(texts) if i}
+
+
 def test_fingerprints_and_groups(docs, rows, none):
     found = by_id(near_duplicates(docs))
     prints = {}
