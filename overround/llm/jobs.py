@@ -70,7 +70,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document under a model of six sevenths of them."""
+    """The log10 probability of every document under a trigram model of six sevenths of them."""
     return score_held_out(read(spark, data_dir, "documents"))
 
 

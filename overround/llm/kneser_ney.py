@@ -1,13 +1,16 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model.
-
-Counting runs in Spark: tasks add up the word pairs of their texts, and the
-sums are shuffled by pair.  The model is a set of arrays sorted by hash, one
-file per range of hashes, in a folder that all workers mount; each worker maps
-the files into memory and reads only the pages that its texts touch.
-
-A pair's probability is its discounted share of what follows its first word,
-plus the mass freed by the discounts times the probability of the second word,
-which counts the different words that it follows and is itself smoothed with a
+"""Score texts with an interpolated modified Kneser-Ney n-gram model.
+
+Counting runs in Spark: tasks add up the n-grams of their texts, and the sums
+are shuffled by n-gram.  Each n-gram then adds to its first and to its last
+words, which are the grams of the next lower order.  The model is a set of
+arrays sorted by hash, one file per order and range of hashes, in a folder that
+all workers mount; each worker maps the files into memory and reads only the
+pages that its texts touch.
+
+A word's probability after its context is its discounted share of what follows
+the context, plus the mass freed by the discounts times its probability after
+the context without its first word.  Below the highest order, a gram counts the
+different words that it follows.  The order of one word is smoothed with a
 uniform share for unknown words.
 """
 
@@ -22,7 +25,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overround.llm.hashing import word_hashes
@@ -31,24 +34,28 @@ from overround.session import ship_library
 
 # Words that no text can hold, as they would be split: before the first word and after the last.
 START, END = b"\n<", b"\n>"
-PAIRS_AT_ONCE = 1 << 22
-# Of a word: its tokens, how many different words come before it, and how many
-# follow it once, twice, and more often.
-WORD_STATS = ("tokens", "before", "once", "twice", "more")
+GRAMS_AT_ONCE = 1 << 21
+# Of a gram: its tokens, how many different words come before it, and, of the
+# counts of what follows it, their sum and how many are 1, 2, and more.
+CONTEXT = ("after", "once", "twice", "more")
+STATS = ("tokens", "before", *CONTEXT)
 TOKENS_AT_ONCE = 1 << 19
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the start mark, the words with A-Z lower-cased, and the end mark."""
-    return word_hashes([START, *(text or "").encode("utf-8", "replace").lower().split(), END])
+def token_hashes(text: str | None, order: int) -> np.ndarray:
+    """Hashes of the start marks, the words with A-Z lower-cased, and the end mark."""
+    return word_hashes([START] * (order - 1) + (text or "").encode("utf-8", "replace").lower().split() + [END])
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per pair of word hashes; its upper half can be had in Spark too."""
-    x = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(31)))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return ((first ^ second) >> np.uint64(33) << np.uint64(33)) | (x >> np.uint64(31))
+def gram_hash(words: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash per gram, from the hashes of its words; that of a single word is its own."""
+    x = words[0]
+    for word in words[1:]:
+        x = (x * np.uint64(0x9E3779B97F4A7C15)) ^ (word + (x >> np.uint64(31)))
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = x ^ (x >> np.uint64(31))
+    return x
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -56,11 +63,6 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(33)) * np.uint64(shards)) >> np.uint64(31)
 
 
-def shard_column(hashes: Column, shards: int) -> Column:
-    """The same for a column of signed hashes."""
-    return F.shiftright(F.shiftrightunsigned(hashes, 33) * shards, 31)
-
-
 def shared_path(folder: str) -> str:
     """The mounted path of a shared folder, which workers can map files from."""
     place = urlparse(folder)
@@ -121,8 +123,9 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return found if all(0 < d < k for k, d in enumerate(found, 1)) else FALLBACK_DISCOUNTS
 
 
-def neighbours(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return tokens[:-1], tokens[1:]
+def windows(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """The first, second, ... words of all runs of ``order`` tokens."""
+    return [tokens[k : len(tokens) - order + 1 + k] for k in range(order)]
 
 
 def smallest(values: np.ndarray) -> np.ndarray:
@@ -145,48 +148,65 @@ def all_columns(batches: Iterator[pd.DataFrame], names: tuple[str, ...]) -> list
     return [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, np.int64) for _ in names]
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """Neighbouring words of all texts with their counts, added up within each task."""
+def word_columns(size: int) -> tuple[str, ...]:
+    return tuple(f"word{k}" for k in range(size))
+
+
+def schema_of(size: int, stats: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} long" for c in (*word_columns(size), *stats)) + ", shard int"
+
+
+def gram_rows(words: list[np.ndarray], stats: dict[str, np.ndarray], shards: int) -> pd.DataFrame:
+    """One row per different gram, with the sums of its statistics and its shard."""
+    hashes = gram_hash(words)
+    order = np.argsort(hashes)
+    keys = hashes[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+    one = order[starts]
+    columns = {c: w[one].view(np.int64) for c, w in zip(word_columns(len(words)), words)}
+    columns |= {c: np.add.reduceat(v[order], starts) if len(keys) else v for c, v in stats.items()}
+    rows = pd.DataFrame(columns | {"shard": shard_of(keys[starts], shards).astype(np.int32)})
+    return rows.sort_values("word0")  # neighbours that look alike compress well
+
+
+def count_grams(texts: DataFrame, order: int, shards: int) -> DataFrame:
+    """The runs of ``order`` words of all texts with their counts, added up within each task."""
     start = word_hashes([START])[0]
 
     def add_up(texts: list[np.ndarray]) -> pd.DataFrame:
-        first, second = neighbours(np.concatenate(texts))
-        within = second != start
-        first, second = first[within], second[within]
-        _, at, n = np.unique(pair_hash(first, second), return_index=True, return_counts=True)
-        order = np.argsort(first[at])  # neighbours that look alike compress well
-        at = at[order]
-        return pd.DataFrame({"second": second[at].view(np.int64), "first": first[at].view(np.int64), "n": n[order]})
+        words = windows(np.concatenate(texts), order)
+        within = words[-1] != start
+        return gram_rows([w[within] for w in words], {"tokens": np.ones(within.sum(), np.int64)}, shards)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                held.append(token_hashes(text))
+                held.append(token_hashes(text, order))
                 size += len(held[-1])
-                if size >= PAIRS_AT_ONCE:
+                if size >= GRAMS_AT_ONCE:
                     yield add_up(held)
                     held, size = [], 0
         if held:
             yield add_up(held)
 
-    return texts.select("text").mapInPandas(run, "second long, first long, n long")
+    return texts.select("text").mapInPandas(run, schema_of(order, ("tokens",)))
 
 
-class BigramModel:
+class NgramModel:
     """A trained model: files in ``folder``, and the totals that smoothing needs."""
 
-    def __init__(self, folder: str, shards: int):
-        self.folder, self.shards = folder, shards
+    def __init__(self, folder: str, shards: int, order: int):
+        self.folder, self.shards, self.order = folder, shards, order
 
-        def total(name: str, size: int) -> list[int]:
-            paths = [os.path.join(folder, f"{name}.totals.{i}.npy") for i in range(shards)]
-            return sum((np.load(p) for p in paths if os.path.exists(p)), np.zeros(size, np.int64)).tolist()
+        def total(size: int) -> list[int]:
+            paths = [os.path.join(folder, f"grams{size}.totals.{i}.npy") for i in range(shards)]
+            return sum((np.load(p) for p in paths if os.path.exists(p)), np.zeros(7, np.int64)).tolist()
 
-        self.pair_discounts = np.array([0, *discounts(total("pairs", 4))])
-        self.tokens, self.words, self.pairs, *exact = total("words", 7)
-        self.word_discounts = np.array([0, *discounts(exact)])
-        d1, d2, d3 = self.word_discounts[1:]
+        totals = [total(size) for size in range(1, order + 1)]
+        self.discounts = [np.array([0, *discounts(exact)]) for _, _, _, *exact in totals]
+        self.tokens, self.words, self.pairs, *exact = totals[0]
+        d1, d2, d3 = self.discounts[0][1:]
         freed = d1 * exact[0] + d2 * exact[1] + d3 * (self.words - exact[0] - exact[1])
         # What the discounts free is shared by all words and one unknown word.
         self.unknown = (freed / self.pairs if self.pairs else 1.0) / (self.words + 1)
@@ -197,89 +217,102 @@ class BigramModel:
 
 
 @lru_cache(maxsize=1)
-def tables_of(folder: str, shards: int) -> tuple[Shards, Shards]:
-    return Shards(folder, "pairs", ("n",), shards), Shards(folder, "words", WORD_STATS, shards)
+def tables_of(folder: str, shards: int, order: int) -> tuple[list[Shards], list[Shards]]:
+    """Counts of the grams of each order, and what follows them."""
+    counts = [Shards(folder, f"grams{k}", ("count", "tokens") if k == 1 else ("count",), shards) for k in range(1, order + 1)]
+    return counts, [Shards(folder, f"grams{k}", CONTEXT, shards) for k in range(1, order)]
 
 
-def train(texts: DataFrame) -> BigramModel:
+def train(texts: DataFrame, order: int) -> NgramModel:
     """Count all texts and write the model to a new folder in the shared storage."""
+    if order < 2:
+        raise ValueError("the model needs an order of 2 or more")
     spark = texts.sparkSession
     ship_library(spark)
-    folder = shared_path(new_folder(spark, "bigrams"))
+    folder = shared_path(new_folder(spark, "ngrams"))
     os.makedirs(folder)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    start = word_hashes([START])[0]
-
-    def write_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Write the counts of whole shards, and pass on what they add to the words."""
-        first, second, n = all_columns(batches, ("first", "second", "n"))
-        first, second = first.view(np.uint64), second.view(np.uint64)
-        hashes = pair_hash(first, second)
-        for shard, rows, starts in sorted_shards(hashes, shards):
-            count, one = np.add.reduceat(n[rows], starts), rows[starts]
-            exact = np.array([(count == k).sum() for k in range(1, 5)])
-            save(folder, "pairs", shard, {"n": smallest(count), "totals": exact, "hash": hashes[one]})
-            before = pd.DataFrame({"word": second[one], "tokens": count, "before": 1})
-            after = {"once": count == 1, "twice": count == 2, "more": count > 2}
-            # Each token but the start mark is the second of one pair, which counts it.
-            opening = np.where(first[one] == start, count, 0)
-            follow = pd.DataFrame({"word": first[one], "tokens": opening, **{k: v.astype(int) for k, v in after.items()}})
-            sums = pd.concat([before.groupby("word").sum(), follow.groupby("word").sum()]).groupby("word").sum()
-            words = sums.index.to_numpy(np.uint64)
-            yield pd.DataFrame(
-                {"word": words.view(np.int64)} | {k: sums[k].to_numpy().astype(np.int64) for k in WORD_STATS}
-            )
-
-    def write_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word, *stats = all_columns(batches, ("word", *WORD_STATS))
-        word = word.view(np.uint64)
-        for shard, rows, starts in sorted_shards(word, shards):
-            keys = word[rows[starts]]
-            sums = {k: np.add.reduceat(v[rows], starts) for k, v in zip(WORD_STATS, stats)}
-            real, before = keys != start, sums["before"]
-            totals = [sums["tokens"][real].sum(), real.sum(), before.sum(), *((before == k).sum() for k in range(1, 5))]
-            save(folder, "words", shard, {**{k: smallest(v) for k, v in sums.items()}, "totals": np.array(totals), "hash": keys})
-            yield pd.DataFrame({"shard": [shard]})
-
-    schema = "word long, " + ", ".join(f"{c} long" for c in WORD_STATS)
-    pair = F.col("first").bitwiseXOR(F.col("second"))
-    words = word_pairs(texts).repartition(shards, shard_column(pair, shards)).mapInPandas(write_pairs, schema)
-    words.repartition(shards, shard_column(F.col("word"), shards)).mapInPandas(write_words, "shard long").count()
-    return BigramModel(folder, shards)
-
-
-def token_scores(model: BigramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token after its neighbour: its count in training and the log10 probability."""
-    pairs, words = tables_of(model.folder, model.shards)
-    listed, place = np.unique(tokens, return_inverse=True)
-    count, before, once, twice, more = words.find(listed)
-    d1, d2, d3 = model.pair_discounts[1:]
-    freed = np.where(count > 0, (d1 * once + d2 * twice + d3 * more) / np.maximum(count, 1), 1.0)
-    alone = (before - model.word_discounts[np.minimum(before, 3).astype(int)]) / max(model.pairs, 1) + model.unknown
-    first, second = neighbours(place)
-    hashes = pair_hash(*neighbours(tokens))
-    order = np.argsort(hashes)
-    n = np.empty(len(hashes))
-    n[order] = pairs.find(hashes[order])[0]
-    seen = (n - model.pair_discounts[np.minimum(n, 3).astype(int)]) / np.maximum(count[first], 1)
-    with np.errstate(divide="ignore"):  # where one text ends and the next starts
-        return count[second], np.log10(seen + freed[first] * alone[second])
-
-
-def score(documents: DataFrame, model: BigramModel) -> DataFrame:
+    # A task holds the grams of its shards in memory, so these are smaller than other partitions.
+    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def writer(size: int):
+        """Writes whole shards of grams of ``size`` words, and passes on what they add to shorter ones."""
+        names = ("tokens",) if size == order else STATS
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            columns = all_columns(batches, (*word_columns(size), *names))
+            words, stats = [w.view(np.uint64) for w in columns[:size]], dict(zip(names, columns[size:]))
+            hashes = gram_hash(words)
+            for shard, rows, starts in sorted_shards(hashes, shards):
+                one = rows[starts]
+                sums = {k: np.add.reduceat(v[rows], starts) for k, v in stats.items()}
+                count = sums["tokens" if size == order else "before"]
+                # Start marks alone are a context, but no gram of a text.
+                real = count > 0
+                totals = np.array([sums["tokens"].sum(), real.sum(), count.sum(), *((count == k).sum() for k in range(1, 5))])
+                kept = {"count": count} | {k: sums[k] for k in CONTEXT if k in sums} | ({"tokens": sums["tokens"]} if size == 1 else {})
+                save(folder, f"grams{size}", shard, {**{k: smallest(v) for k, v in kept.items()}, "totals": totals, "hash": hashes[one]})
+                if size == 1:
+                    yield pd.DataFrame({"shard": [shard]})
+                    continue
+                count, own, none = count[real], [w[one[real]] for w in words], np.zeros(real.sum(), np.int64)
+                last = (sums["tokens"][real], none + 1, none, none, none, none)
+                first = (none, none, count, *(x.astype(np.int64) for x in (count == 1, count == 2, count > 2)))
+                yield gram_rows(
+                    [np.concatenate(x) for x in zip(own[1:], own[:-1])],
+                    {k: np.concatenate(x) for k, *x in zip(STATS, last, first)},
+                    shards,
+                )
+
+        return run
+
+    grams = count_grams(texts, order, shards)
+    for size in range(order, 0, -1):
+        schema = schema_of(size - 1, STATS) if size > 1 else "shard int"
+        grams = grams.repartition(shards, "shard").mapInPandas(writer(size), schema)
+    grams.count()
+    return NgramModel(folder, shards, order)
+
+
+def token_scores(model: NgramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the last token of each window: its count in training and the log10 probability."""
+    counts, contexts = tables_of(model.folder, model.shards, model.order)
+    words = windows(tokens, model.order)
+
+    def find(table: Shards, words: list[np.ndarray]) -> list[np.ndarray]:
+        listed, place = np.unique(gram_hash(words), return_inverse=True)
+        return [values[place] for values in table.find(listed)]
+
+    def discounted(count: np.ndarray, size: int) -> np.ndarray:
+        return count - model.discounts[size - 1][np.minimum(count, 3).astype(int)]
+
+    before, known = find(counts[0], words[-1:])
+    chance = discounted(before, 1) / max(model.pairs, 1) + model.unknown
+    for size in range(2, model.order + 1):
+        after, once, twice, more = find(contexts[size - 2], words[-size:-1])
+        d1, d2, d3 = model.discounts[size - 1][1:]
+        freed = np.where(after > 0, (d1 * once + d2 * twice + d3 * more) / np.maximum(after, 1), 1.0)
+        (count,) = find(counts[size - 1], words[-size:])
+        chance = discounted(count, size) / np.maximum(after, 1) + freed * chance
+    return known, np.log10(chance)
+
+
+def score(documents: DataFrame, model: NgramModel) -> DataFrame:
     """The log10 probability of every whole text, next to that of an add-one unigram model."""
+    start = word_hashes([START])[0]
 
     def rows_of(ids: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
         sizes = np.array([len(t) for t in texts])
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        known, logs = token_scores(model, np.concatenate(texts))
+        tokens = np.concatenate(texts)
+        known, logs = token_scores(model, tokens)
         base = np.log10((known + 1) / (model.tokens + model.words + 1))
-        # The last token of a text and the start of the next are no pair.
+        # Windows that end in a start mark reach from one text into the next.
+        between = tokens[model.order - 1 :] == start
         for values in (known, base, logs):
-            values[starts[1:] - 1] = 0
+            values[between] = 0
         add = np.add.reduceat
         return pd.DataFrame({
-            "doc_id": ids, "n_tokens": sizes - 1, "n_known": add((known > 0).astype(np.int64), starts),
+            "doc_id": ids, "n_tokens": sizes - model.order + 1, "n_known": add((known > 0).astype(np.int64), starts),
             "train_tokens": model.tokens, "base_score": add(base, starts), "score": add(logs, starts),
         })
 
@@ -288,7 +321,7 @@ def score(documents: DataFrame, model: BigramModel) -> DataFrame:
             ids, texts, size = [], [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids.append(doc_id)
-                texts.append(token_hashes(text))
+                texts.append(token_hashes(text, model.order))
                 size += len(texts[-1])
                 if size >= TOKENS_AT_ONCE:
                     yield rows_of(ids, texts)
@@ -300,9 +333,11 @@ def score(documents: DataFrame, model: BigramModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, schema)
 
 
-def score_held_out(documents: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
+def score_held_out(documents: DataFrame, folds: int = 7, held_out: int = 2, order: int = 3) -> DataFrame:
     """Train on all documents but one fold, and score every document.
 
+    A word's probability depends on the ``order - 1`` words before it.
+
     A document's fold is the CRC-32 of its doc_id as text, modulo ``folds``.
     ``n_known`` counts the tokens that training has; the perplexity of a text is
     ``10 ** (-score / n_tokens)``.
@@ -314,7 +349,7 @@ def score_held_out(documents: DataFrame, folds: int = 7, held_out: int = 2) -> D
     and the model's files are then removed.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-    model = train(documents.where(fold != held_out))
+    model = train(documents.where(fold != held_out), order)
     scores = score(documents, model).withColumn("held_out", fold == held_out).checkpoint()
     model.delete()
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -20,7 +20,7 @@ import xxhash
 
 from overround.llm import simhash, token_counts
 from overround.llm.exact_dedup import DigestIndex, exact_duplicates, keep_distinct, text_digests
-from overround.llm.kneser_ney import score_held_out
+from overround.llm.kneser_ney import discounts, score_held_out
 from overround.llm.line_dedup import line_report, repeated_lines, within_one_edit, without_repeated_lines
 from overround.llm.mixing import mix_sources, take_mix
 from overround.llm.quality_rules import keep_good, keep_good_lines, quality_rules
@@ -237,6 +237,30 @@ def test_language_model(docs, rows, none):
     assert score_held_out(none).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_uses_its_whole_context(docs, rows, order):
+    grams = lambda t: [tuple(w[i : i + order]) for w in [["<"] * (order - 1) + WORD.findall((t or "").lower()) + ["\n"]] for i in range(len(w) - order + 1)]
+    counts = {order: Counter(g for i, t, *_ in rows if zlib.crc32(str(i).encode()) % 7 != 2 for g in grams(t))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    cut = {k: (0, *discounts([sum(n == j for n in c.values()) for j in range(1, 5)])) for k, c in counts.items()}
+    sums, freed = Counter(), Counter()
+    for k, c in counts.items():
+        for g, n in c.items():
+            sums[k, g[:-1]] += n
+            freed[k, g[:-1]] += cut[k][min(n, 3)]
+
+    def chance(g: tuple) -> float:
+        k, n = len(g), counts[len(g)][g]
+        lower = chance(g[1:]) if k > 1 else 1 / (len(counts[1]) + 1)
+        total = sums[k, g[:-1]]
+        return (n - cut[k][min(n, 3)] + freed[k, g[:-1]] * lower) / total if total else lower
+
+    found = by_id(score_held_out(docs, order=order))
+    for i, t, *_ in rows:
+        assert found[i].score == pytest.approx(sum(np.log10(chance(g)) for g in grams(t)))
+
+
 def test_mix_meets_its_targets(spark, docs, rows, none):
     texts = [(i, "w " * (1 + i % 9), "abcd"[i % 4] if i % 2 else "a") for i in range(3000)] + [(3000, None, None)]
     frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
