@@ -1,9 +1,9 @@
 """The corpus jobs: each reads the tables of a data folder and returns a DataFrame.
 
 A data folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-and for some jobs ``labels.parquet`` (doc_id, quality, toxic).  Jobs that use a
-tokenizer take its model file; by default it lies in the folder that the
-environment variable TOKENIZER_DIR names.
+and for some jobs ``labels.parquet`` (doc_id, quality, toxic) or
+``benchmark.parquet`` (item_id, text).  Jobs that use a tokenizer take its file;
+by default it lies in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from overround.llm import byte_bpe
 from overround.llm.exact_dedup import exact_duplicates
+from overround.llm.importance_sampling import resample
 from overround.llm.kneser_ney import score_held_out
 from overround.llm.line_dedup import line_report
 from overround.llm.mixing import mix_sources
 from overround.llm.quality_rules import quality_rules
 from overround.llm.sentencepiece_codec import encode_texts
 from overround.llm.simhash import near_duplicates
+from overround.llm.source_divergence import source_divergence
 from overround.llm.token_counts import count_tokens
 from overround.llm.toxicity import classify, train_chain
 
@@ -69,6 +72,12 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     return encode_texts(read(spark, data_dir, "documents"), piece_model(model_file))
 
 
+def byte_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return byte_bpe.encode_texts(read(spark, data_dir, "documents"), tokenizer_file)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model of six sevenths of them."""
     return score_held_out(read(spark, data_dir, "documents"))
@@ -77,3 +86,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with source weights 3, 1, 2 takes from every document."""
     return mix_sources(read(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how far the wording of its sources differs, and the terms that mark each source."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a twentieth of them drawn by it."""
+    return resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
