@@ -97,20 +97,26 @@ def skyband(counts: DataFrame, k: int) -> DataFrame:
 
 
 def extend(band: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Add to a group's band the later rows that fewer than ``k`` terms of it dominate."""
+    """Add to a group's band the later rows that fewer than ``k`` terms of it dominate.
+
+    Terms are compared by their first letters only, so a few more may stay.
+    """
     both = pd.concat([band, rows])
     common = both["lang_n"].to_numpy()
-    place = np.unique(both["term"].to_numpy(dtype=object), return_inverse=True)[1]
-    kept = list(range(len(band)))
+    place = np.unique(both["term"].to_numpy().astype("U8"), return_inverse=True)[1]
+    kept, size = np.arange(len(both)), len(band)
+    kept_common, kept_place = common.copy(), place.copy()
     for start in range(len(band), len(both), 1024):
-        some = np.arange(start, min(start + 1024, len(both)))
-        known = len(kept)
-        above = ((common[kept] <= common[some, None]) & (place[kept] < place[some, None])).sum(axis=1)
-        for i, n in zip(some[above < k], above[above < k]):
-            new = kept[known:]
-            if n + np.count_nonzero((common[new] <= common[i]) & (place[new] < place[i])) < k:
-                kept.append(i)
-    return both.iloc[kept]
+        some = slice(start, start + 1024)
+        known = size
+        above = ((kept_common[:known] <= common[some, None]) & (kept_place[:known] < place[some, None])).sum(axis=1)
+        for i in np.flatnonzero(above < k):
+            at = start + i
+            new = slice(known, size)
+            if above[i] + np.count_nonzero((kept_common[new] <= common[at]) & (kept_place[new] < place[at])) < k:
+                kept[size], kept_common[size], kept_place[size] = at, common[at], place[at]
+                size += 1
+    return both.iloc[kept[:size]]
 
 
 def distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -174,12 +180,13 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
     # One row per group.
     groups = counts.groupBy(*GROUP).agg(F.sum("n").alias("total")).join(langs, "lang")
     groups = groups.withColumn("unused_share", F.when(F.col("terms") > 0, share("0", "total")).otherwise(1)).checkpoint()
-    used = counts.where("n > 0")
-
-    pairs = distances(used.join(groups, GROUP).withColumn("share", share("n", "total")), groups)
-    band = skyband(skyband(used, top).repartition(*GROUP), top).join(groups, GROUP)
-    marked = band.withColumns({"p": share("n", "total"), "q": share("lang_n", "lang_total")}).where("p > q")
-    terms = marked.select(*GROUP, F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
+    shares = counts.where("n > 0").join(groups, GROUP).withColumn("share", share("n", "total"))
+    pairs = distances(shares, groups)
+    # Whatever dominates a term that is commoner in its group than in the language is so too.
+    marking = shares.withColumn("lang_share", share("lang_n", "lang_total")).where("share > lang_share").select(
+        *GROUP, "term", "n", "lang_n", F.expr("(share - lang_share) * (share - lang_share) div (share + lang_share)").alias("value")
+    )
+    terms = skyband(skyband(marking, top).repartition(*GROUP), top).select(*GROUP, F.col("term").alias("item"), "value")
     order = Window.partitionBy(*GROUP, "part").orderBy(F.desc("value"), "item")
     both = pairs.withColumn("part", F.lit("pair")).unionByName(terms.withColumn("part", F.lit("term")))
     ranked = both.withColumn("rank", F.row_number().over(order))
