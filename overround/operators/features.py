@@ -31,6 +31,7 @@ XG_AGAINST = "xg_against_avg5"
 # Rolling sums over the previous w matches.
 SUM_STATS = {"won": "wins", "clean_sheet": "clean_sheets", "over_25": "over25"}
 SIDES = ("home", "away")
+CONGESTION_DAYS = 14
 
 FORM_FEATURES = [
     f"{side}_{stem}_{kind}{w}"
@@ -65,10 +66,11 @@ def family_of(feature: str) -> str | None:
     return None
 
 
-def team_match_events(stats: DataFrame) -> DataFrame:
+def team_match_events(stats: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per team and match, goals seen from that team's side.
 
-    ``stats`` are team statistics with the match's ``RESULT_COLUMNS``.
+    ``stats`` are team statistics with the match's ``RESULT_COLUMNS``; ``carry``
+    names further columns to keep.
     """
     gf = F.when(F.col("is_home"), F.col("goals_home")).otherwise(F.col("goals_away"))
     ga = F.when(F.col("is_home"), F.col("goals_away")).otherwise(F.col("goals_home"))
@@ -81,11 +83,11 @@ def team_match_events(stats: DataFrame) -> DataFrame:
         F.when(played, (gf == ga).cast("int")).alias("drew"),
         F.when(played, (ga == 0).cast("int")).otherwise(F.lit(0)).alias("clean_sheet"),
         F.col("over_25").cast("int").alias("over_25"),
-        "shots", "shots_on_target", "xg_for", "xg_against",
+        "shots", "shots_on_target", "xg_for", "xg_against", *carry,
     )
 
 
-def team_window_features(events: DataFrame, congestion_days: int = 14) -> DataFrame:
+def team_window_features(events: DataFrame, congestion_days: int = CONGESTION_DAYS) -> DataFrame:
     """Per team and match: rolling form, rest days and congestion, all from earlier matches only."""
     t = events.withColumn("__us", F.unix_micros("kickoff_utc"))
     by_team = Window.partitionBy("team").orderBy("__us", "match_id")
@@ -153,12 +155,12 @@ def congestion(team_windows: DataFrame) -> DataFrame:
     return team_features_wide(team_windows).select("match_id", *CONGESTION_FEATURES)
 
 
-def feature_frame(tables) -> DataFrame:
+def feature_frame(chosen: DataFrame, team_windows: DataFrame, elo: DataFrame) -> DataFrame:
     """Every match with all feature families; prices come from the match's own row."""
     carry = tuple(c for c in MATCH_COLUMNS if c not in ("match_id", "season", "over_25"))
-    priced = match_quotes(tables.chosen_rows, carry).select(*MATCH_COLUMNS, *market_columns())
-    frame = priced.join(team_features_wide(tables.team_windows), "match_id", "left").join(tables.elo, "match_id", "left")
-    return add_derived_features(frame)
+    priced = match_quotes(chosen, carry).select(*MATCH_COLUMNS, *market_columns())
+    ratings = elo.select("match_id", *ELO_FEATURES)
+    return add_derived_features(priced.join(team_features_wide(team_windows), "match_id", "left").join(ratings, "match_id", "left"))
 
 
 def add_derived_features(df: DataFrame) -> DataFrame:

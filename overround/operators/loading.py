@@ -1,33 +1,54 @@
-"""Loads of the results feed into the stored tables."""
+"""Loads of landed feed rows and xG pages into the stored tables.
+
+A load reads only what has landed since the last one.  It inserts new matches with
+their odds and statistics, and keeps each match's latest result beside its first
+landing.  ``matches`` is written after the tables that follow from it, so that a load
+that broke off can be run again.  The table ``to_update`` lists the seasons whose xG
+and features have still to follow.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overround.operators.matches import LANDING_KEY, first_landing, quarantine, team_match_stats
+from overround.functions.timeutil import season_from_start_year
+from overround.operators.features import RESULT_COLUMNS
+from overround.operators.histories import replay_histories
+from overround.operators.matches import LANDING_KEY, match_landings, quarantine, team_match_stats
 from overround.operators.prices import BOOK_COLUMN_PREFIX, match_quotes, odds_snapshots
+from overround.operators.xg import fill_xg, fixtures_from_state, latest_fixture_state, link_fixtures
 from overround.sources.store import Store
 
 
 def load_feed(rows: DataFrame, store: Store, dry_run: bool = False) -> DataFrame:
-    """Insert the matches that a store lacks, with their odds and statistics, and report per landing date.
+    """Insert the matches that a store lacks, with their odds, and report per landing date.
 
     ``rows`` are parsed feed rows.  The first landing of a match supplies it, so
     one load of many dates stores the same as one load per date in date order.
-    Rejected rows go to the quarantine table.  A dry run only reports.
+    Stored matches only take over later results, as ``latest``.  Rejected rows go
+    to the quarantine table.  A dry run only reports.
     """
-    new = first_landing(rows)
-    rejected = quarantine(rows)
+    landed, rejected = match_landings(rows), quarantine(rows)
     if "matches" in store:
-        new = new.join(store.read("matches").select("match_id"), "match_id", "left_anti")
+        landed = landed if dry_run else landed.checkpoint()
+        known = store.read("matches")
+        new = landed.join(known.select("match_id"), "match_id", "left_anti")
         rejected = rejected.join(store.read("quarantine").select(*LANDING_KEY), [*LANDING_KEY], "left_anti")
+    else:
+        new, known = landed, None
     if not dry_run:
-        new = store.add("matches", new)
-        store.add("odds", odds_snapshots(match_quotes(new)))
-        store.add("team_stats", team_match_stats(new))
-        store.add("quarantine", rejected)
-        store.commit()
+        new = new.checkpoint()
+        store.merge("odds", odds_snapshots(match_quotes(new), carry=("season",)), ["match_id", "bookmaker_id"])
+        store.merge("team_stats", team_match_stats(new, carry=("div", "season", *RESULT_COLUMNS)), ["match_id", "is_home"])
+        store.append("quarantine", rejected)
+        store.append("to_update", new.select("div", F.col("season").alias("changed")).distinct())
+        changes = new
+        if known is not None:
+            newer = landed.select("match_id", F.col("latest").alias("newer"))
+            later = known.join(newer, "match_id").where("newer > latest").withColumn("latest", F.col("newer")).drop("newer")
+            changes = new.unionByName(later)
+        store.merge("matches", changes, ["match_id"])
     return load_report(rows, new)
 
 
@@ -48,18 +69,55 @@ def load_report(rows: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
+def load_pages(pages: DataFrame, store: Store) -> None:
+    """Add xG pages to the stored fixtures, of which each keeps its latest fetch.
+
+    They are kept whether or not their match has landed.
+    """
+    named = F.coalesce(season_from_start_year(F.col("season")), F.lit("unknown"))
+    found = latest_fixture_state(pages).select("league", F.col("season").alias("start"), "fixture_id", "r", named.alias("season"))
+    key = ["league", "start", "fixture_id"]
+    if "xg_fixtures" in store:
+        known = store.read("xg_fixtures").select(*key, F.col("r").alias("known"))
+        found = found.join(known, key, "left").where("known IS NULL OR r > known").drop("known").checkpoint()
+    store.append("to_update", found.select(F.lit(None).cast("string").alias("div"), F.col("season").alias("changed")).distinct())
+    store.merge("xg_fixtures", found, key)
+
+
+def update_histories(store: Store, aliases: DataFrame, competitions: DataFrame) -> None:
+    """Bring the xG in team statistics, and the features, in line with the stored matches and fixtures."""
+    waiting = store.read("to_update").distinct().checkpoint()
+    # A handful of season labels, bounded by the calendar.
+    seasons = [r.changed for r in waiting.select("changed").distinct().collect()]
+
+    def part(name: str) -> DataFrame:
+        return store.read(name).where(F.col("season").isin(seasons))
+
+    fixtures = fixtures_from_state(part("xg_fixtures").select("league", F.col("start").alias("season"), "fixture_id", "r"))
+    known = part("team_stats")
+    filled = fill_xg(known, link_fixtures(fixtures, aliases, competitions, part("matches")))
+    before = known.select("match_id", "is_home", F.struct("xg_for", "xg_against").alias("before"))
+    filled = filled.join(before, ["match_id", "is_home"]).where(~F.struct("xg_for", "xg_against").eqNullSafe(F.col("before"))).drop("before")
+    filled = store.merge("team_stats", filled, ["match_id", "is_home"])
+    changed = waiting.where("div IS NOT NULL").select("div", F.col("changed").alias("season")).unionByName(filled.select("div", "season"))
+    if "features" not in store or not changed.isEmpty():
+        replay_histories(store, changed)
+    store.replace("to_update", waiting.limit(0))
+
+
 def save_features(rows: DataFrame, store: Store, version: str, replace: bool = False) -> DataFrame:
     """Store features under a version name and return all of that version's rows.
 
     Only matches that the version lacks are added, unless ``replace`` puts the
-    rows in the place of the whole version.  ``store.rows`` holds the row counts.
+    rows in the place of the whole version.  How many were written is stored as
+    ``feature_inserts/<version>``.
     """
-    name = f"features/{version}"
-    if replace:
-        store.replace(name, rows)
-    elif name in store:
-        store.add(name, rows.join(store.read(name).select("match_id"), "match_id", "left_anti"))
+    name = f"features_{version}"
+    if name in store and not replace:
+        new = rows.join(store.read(name).select("match_id"), "match_id", "left_anti").checkpoint()
+        store.append(name, new)
     else:
-        store.add(name, rows)
-    store.commit()
+        new = rows.checkpoint()
+        store.replace(name, new)
+    store.replace(f"feature_inserts/{version}", new.agg(F.count("*").alias("rows_inserted")))
     return store.read(name)

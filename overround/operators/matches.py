@@ -107,8 +107,14 @@ def quarantine(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_landing(rows: DataFrame) -> DataFrame:
-    """The first valid row per match_id in landing order, with its results, statistics and prices parsed.
+def _latest_result() -> Column:
+    """The row with both goals that landed last, else the row that landed last, for a match's rows."""
+    has = F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull()
+    return F.max(F.struct(has.alias("has_goals"), *LANDING_KEY, "landed", "kickoff_utc", "goals_home", "goals_away"))
+
+
+def match_landings(rows: DataFrame) -> DataFrame:
+    """One row per match_id: its first valid row in landing order, and its latest result as ``latest``.
 
     Rows that repeat a landing key are ordered by their text.  Numbers are read
     after the reduction, once per match.
@@ -117,8 +123,8 @@ def first_landing(rows: DataFrame) -> DataFrame:
     chosen = (
         valid_rows(rows)
         .groupBy("match_id")
-        .agg(F.min(F.struct(*LANDING_KEY, "landed", *resolved)).alias("r"))
-        .select("match_id", "r.*")
+        .agg(F.min(F.struct(*LANDING_KEY, "landed", *resolved)).alias("r"), _latest_result().dropFields("landed").alias("latest"))
+        .select("match_id", "r.*", "latest")
     )
     total = F.col("goals_home") + F.col("goals_away")
     return chosen.select(
@@ -130,6 +136,7 @@ def first_landing(rows: DataFrame) -> DataFrame:
         blank_to_null("landed.ftr").alias("result_ftr"),
         *[text_to_count(f"landed.{c}").alias(c) for c in STAT_FIELDS],
         *[text_to_price(f"landed.{c}").alias(c) for c in PRICE_COLUMNS],
+        "latest",
     ).withColumns({"total_goals": total, "over_25": total > 2})
 
 
@@ -144,17 +151,15 @@ def latest_results(rows: DataFrame) -> DataFrame:
     in which a row without goals never replaces one with goals; the result is
     the same in any arrival order, so re-running or replaying is a no-op.
     """
-    has = F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull()
-    packed = F.struct(has.alias("has_goals"), *LANDING_KEY, "landed", "kickoff_utc", "goals_home", "goals_away")
-    total = F.col("r.goals_home") + F.col("r.goals_away")
-    return (
-        valid_rows(rows)
-        .groupBy("match_id")
-        .agg(F.max(packed).alias("r"))
-        .select(
-            "match_id", "r.kickoff_utc", "r.goals_home", "r.goals_away",
-            total.alias("total_goals"), (total > 2).alias("over_25"), "r.landed_at",
-        )
+    return results_table(valid_rows(rows).groupBy("match_id").agg(_latest_result().alias("latest")))
+
+
+def results_table(matches: DataFrame) -> DataFrame:
+    """The latest results of matches, as columns."""
+    total = F.col("latest.goals_home") + F.col("latest.goals_away")
+    return matches.select(
+        "match_id", "latest.kickoff_utc", "latest.goals_home", "latest.goals_away",
+        total.alias("total_goals"), (total > 2).alias("over_25"), "latest.landed_at",
     )
 
 

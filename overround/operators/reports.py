@@ -32,6 +32,23 @@ def season_summary(played: DataFrame) -> DataFrame:
     )
 
 
+def store_report(store, run_year: int) -> DataFrame:
+    """Per competition and season of a store: its matches, those landed in a year, results, xG and form with xG."""
+    key = ["div", "season"]
+    matches = store.read("matches").select(*key, "match_id", "landed_at", "total_goals", "over_25")
+    counts = matches.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("matches"), F.count(F.when(F.year("landed_at") == run_year, 1)).alias("matches_added")
+    )
+    played = season_summary(matches.where("total_goals IS NOT NULL")).select(*key, F.col("matches").alias("played"), "over_rate", "avg_goals")
+    xg = store.read("team_stats").groupBy(*key).agg(F.count("xg_for").alias("xg_rows"))
+    both = F.col("home_xg_for_avg5") + F.col("away_xg_for_avg5")
+    form = store.read("features").groupBy(*key).agg(F.count(both).alias("with_xg_form"))
+    return counts.join(played, key, "left").join(xg, key, "left").join(form, key, "left").select(
+        F.lit(run_year).alias("run_year"), *key, "matches", "matches_added", F.coalesce("played", F.lit(0)).alias("played"),
+        "over_rate", "avg_goals", "xg_rows", "with_xg_form",
+    )
+
+
 def monthly_over25_rate(played: DataFrame) -> DataFrame:
     return played.groupBy(F.month("kickoff_utc").alias("month")).agg(
         F.count(F.lit(1)).alias("matches"),

@@ -51,7 +51,34 @@ def load_feed_by_day(
     rows = Tables(spark, data_dir).feed_rows
     if season is not None:
         rows = rows.where(F.col("season") == season)
-    return load_feed(rows, Store(spark, store_dir or f"{checkpoint_root(spark)}/loads/{uuid.uuid4().hex}"), dry_run)
+    return load_feed(rows, _new_store(spark, store_dir), dry_run)
+
+
+def _new_store(spark: SparkSession, store_dir: str | None) -> Store:
+    return Store(spark, store_dir or f"{checkpoint_root(spark)}/loads/{uuid.uuid4().hex}")
+
+
+def refresh_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring a store up to date year by year, and report all its seasons after each year's run.
+
+    A run reads only the feed rows that landed and the xG pages fetched in its UTC
+    year.  ``store_dir`` names a store that lasts: of the years that it has taken in
+    before, only the last is read again, as more may have landed in it.  By default a
+    new, empty one is taken.
+    """
+    t = Tables(spark, data_dir, store=_new_store(spark, store_dir))
+    landed = {"match_feed": (t.match_feed, "landed_at"), "xg_pages": (t.xg_pages, "fetched_at")}
+    # One row per calendar year.
+    years = reduce(DataFrame.union, [rows.select(F.year(at)) for rows, at in landed.values()]).distinct().collect()
+    last = t.store.read("season_reports").agg(F.max("run_year")).first()[0] if "season_reports" in t.store else 0
+    for year in sorted(r[0] for r in years if r[0] >= last):
+        # A range of instants, unlike the year of one, is pushed down to the files.
+        t.take_in(**{
+            name: rows.where(f"{at} >= timestamp'{year}-01-01' AND {at} < timestamp'{year + 1}-01-01'") for name, (rows, at) in landed.items()
+        })
+        t.update()
+        t.store.merge("season_reports", R.store_report(t.store, year), ["run_year", "div", "season"])
+    return t.store.read("season_reports")
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +108,7 @@ def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_odds_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds table: margin and margin-free probabilities per match and bookmaker."""
-    return Tables(spark, data_dir).loaded("odds")
+    return Tables(spark, data_dir).loaded("odds").drop("season")
 
 
 def build_team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +117,8 @@ def build_team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches holding their latest landed played result."""
-    return _latest_results(Tables(spark, data_dir))
-
-
-def _latest_results(t: Tables) -> DataFrame:
-    return t.stored("latest_results", lambda: M.latest_results(t.feed_rows))
+    """Matches holding their latest landed played result, which loads merge into the stored matches."""
+    return M.results_table(Tables(spark, data_dir).loaded("matches"))
 
 
 def assign_match_keys(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
@@ -144,20 +167,17 @@ def parse_xg_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_match_xg(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
     """Team statistics with xG filled in for linked matches.
 
-    Writes a new version of the stored statistics, and the number of filled rows
-    as the table ``xg_fills``; a dry run writes neither.
+    The stored statistics take on the xG, and the number of filled rows is stored as
+    the table ``xg_fills``.  A dry run works on the landed tables and stores nothing.
     """
     t = Tables(spark, data_dir)
-
-    def write():
-        t.loaded("team_stats")
-        stats = t.store.replace("team_stats", t.stats_with_xg)
-        t.store.add("xg_fills", stats.agg(F.count("xg_for").alias("filled_rows")))
-        t.store.commit()
-
-    if not dry_run:
-        t.filled("xg_fills", write)
-    stats = t.stats_with_xg if dry_run else t.store.read("team_stats")
+    if dry_run:
+        landed = M.match_landings(t.feed_rows)
+        links = X.link_fixtures(t.xg_fixtures, t.team_aliases, t.competitions, landed)
+        stats = X.fill_xg(M.team_match_stats(landed), links)
+    else:
+        stats = t.updated("team_stats")
+        t.stored("xg_fills", lambda: stats.agg(F.count("xg_for").alias("filled_rows")))
     return stats.select("match_id", "is_home", "xg_for", "xg_against")
 
 
@@ -432,7 +452,7 @@ def save_feature_version(
     """
     t = Tables(spark, data_dir)
     rows = FE.versioned_features(t.feature_frame, feature_version)
-    return save_features(rows, Store(spark, store_dir) if store_dir else t.store, feature_version, force)
+    return save_features(rows, Store(spark, store_dir) if store_dir else t.findings, feature_version, force)
 
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str, cutoff_season: str | None = None) -> DataFrame:
@@ -541,7 +561,7 @@ def price_unplayed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
 
     def price() -> DataFrame:
-        open_matches = _latest_results(t).where(F.col("total_goals").isNull()).select("match_id", "kickoff_utc")
+        open_matches = M.results_table(t.loaded("matches")).where(F.col("total_goals").isNull()).select("match_id", "kickoff_utc")
         rows = MO.price_unplayed(t.market_frame, t.market_frame.drop("kickoff_utc").join(open_matches, "match_id"))
         return rows.withColumns({"model_name": F.lit("market_lr"), "model_version": F.lit("walk_forward")})
 
@@ -555,15 +575,15 @@ def backtest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
 
-    def write():
+    def settle() -> DataFrame:
         bets = B.select_from_latest(FC.bets_on_forecasts(t))
         flat = B.ledger(bets, B.flat_fraction()).withColumn("staking", F.lit("flat"))
         kelly = B.ledger(bets, B.kelly_fraction()).withColumn("staking", F.lit("kelly"))
-        ledgers = t.store.add("backtest_bets", flat.unionByName(kelly))
-        t.store.add("backtest_seasons", B.season_returns(ledgers))
-        t.store.commit()
+        return flat.unionByName(kelly)
 
-    return t.filled("backtest_bets", write).select(
+    ledgers = t.stored("backtest_bets", settle)
+    t.stored("backtest_seasons", lambda: B.season_returns(ledgers))
+    return ledgers.select(
         "model_name", "staking", "match_id", "bet_no", "test_season", "y_true", F.col("prob_over").alias("y_prob"),
         "odds_over", "closing_odds_over", "edge", "stake", "pnl", "bankroll_after", "drawdown", "clv",
     )

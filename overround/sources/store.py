@@ -1,115 +1,91 @@
-"""Stored tables as Parquet folders, switched from one version to the next as a whole.
+"""Stored tables: ordinary Parquet tables in one folder, partitioned by season where they have one.
 
-A table is a list of folders that are written once and never changed.  A small
-file per version names the folders of every table, so readers see all tables of
-one version, and a write that breaks off leaves the last version as it was.
-One writer at a time: a version that another writer took raises ``VersionTaken``.
+A write replaces either a whole table or just the seasons that its rows fall in,
+and leaves the files of all other seasons as they are.  Writes are safe to repeat:
+rows are put in by key, so a load that broke off is simply run again.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Raise this when a change to the library gives stored tables other values.
-CONTENT_VERSION = 1
-
+from overround.session import checkpoint_root
 
-class VersionTaken(RuntimeError):
-    pass
+# Raise this when a change to the library gives stored tables other values.
+CONTENT_VERSION = 2
 
 
 class Store:
+    """The tables of one folder, which lasts from session to session.  One load at a time may write to it."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self._fs, _ = _file_system(spark, self.folder)
-        self._written: set[str] = set()
-        self.reload()
-
-    def reload(self) -> None:
-        """Go to the latest version and forget what was not committed."""
-        versions = self._path("versions")
-        names = [f.getPath().getName() for f in self._fs.listStatus(versions)] if self._fs.exists(versions) else []
-        self.version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
-        self._parts: dict[str, list[str]] = {}
-        self.rows: dict[str, int] = {}
-        if self.version:
-            stream = self._fs.open(self._path(f"versions/{self.version}.json"))
-            try:
-                state = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
-            self._parts, self.rows = state["parts"], state["rows"]
-
-    def _path(self, name: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        checkpoint_root(spark)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._parts
+        return self._exists(f"{name}/_SUCCESS")
+
+    def _exists(self, name: str) -> bool:
+        fs, path = file_system(self.spark, f"{self.folder}/{name}")
+        return fs.exists(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.folder}/{p}" for p in self._parts[name]])
-
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows that the next commit adds to a table; returns them as written."""
-        part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        self._written.add(part)
-        written = self.spark.read.parquet(f"{self.folder}/{part}")
-        count = written.count()
-        if count or name not in self:
-            self._parts[name] = [*self._parts.get(name, []), part]
-        self.rows[name] = self.rows.get(name, 0) + count
-        return written
+        reader = self.spark.read
+        if self._exists(f"columns/{name}"):
+            reader = reader.schema(self.spark.read.parquet(f"{self.folder}/columns/{name}").schema)
+        return reader.parquet(f"{self.folder}/{name}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows that take the place of a table's rows at the next commit."""
-        before = self._parts.pop(name, None), self.rows.pop(name, None)
-        try:
-            return self.add(name, rows)
-        except Exception:
-            if before[0] is not None:
-                self._parts[name], self.rows[name] = before
-            raise
-
-    def commit(self) -> None:
-        target = self._path(f"versions/{self.version + 1}.json")
-        draft = self._path(f"versions/{uuid.uuid4().hex}.draft")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(json.dumps({"parts": self._parts, "rows": self.rows}).encode())
-        finally:
-            out.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise VersionTaken(f"{self.folder} has got a version {self.version + 1} from another writer")
-        self.version += 1
-
-    def drop_replaced(self) -> None:
-        """Delete the folders that this object wrote and the latest version no longer names."""
-        kept = {p for parts in self._parts.values() for p in parts}
-        for part in self._written - kept:
-            self._fs.delete(self._path(part), True)
-        self._written &= kept
-
-
-def _file_system(spark: SparkSession, path: str):
+        """Write a whole table and return it as written.  ``rows`` must not come from the table itself."""
+        if "season" in rows.columns:
+            # With no rows there will be no file that tells the columns.
+            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{self.folder}/columns/{name}")
+        self._write(name, rows, "static")
+        return self.read(name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without seasons."""
+        if name in self:
+            rows.write.mode("append").parquet(f"{self.folder}/{name}")
+        else:
+            self.replace(name, rows)
+
+    def merge(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Put in rows, each in place of those with its key, and return them.
+
+        The table has a column ``season``, and a key always stays in its season.
+        Only the seasons of ``rows`` are written; no rows leave the table as it is.
+        """
+        if name not in self:
+            return self.replace(name, rows)
+        rows = rows.checkpoint()
+        # A handful of season labels, bounded by the calendar.
+        seasons = [r.season for r in rows.select("season").distinct().collect()]
+        if seasons:
+            others = self.read(name).where(F.col("season").isin(seasons)).join(rows.select(*key), key, "left_anti")
+            # Replaced files go only when the new ones are complete, so they may be read until then.
+            self._write(name, others.unionByName(rows), "dynamic")
+        return rows
+
+    def _write(self, name: str, rows: DataFrame, replaced: str) -> None:
+        writer = rows
+        if "season" in rows.columns:
+            # Few files per season, and several for a large one.
+            writer = rows.hint("rebalance", "season")
+        writer = writer.write.mode("overwrite").option("partitionOverwriteMode", replaced)
+        (writer.partitionBy("season") if "season" in rows.columns else writer).parquet(f"{self.folder}/{name}")
+
+
+def file_system(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def digest_of_files(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and times of all files under some paths; it changes when they do."""
-    found = [str(CONTENT_VERSION)]
-    for path in paths:
-        fs, p = _file_system(spark, path)
-        if not fs.exists(p):
-            continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """The size and time of a file, which change with its content; empty for a folder or a missing path."""
+    fs, p = file_system(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    status = fs.getFileStatus(p)
+    return f"{status.getLen()}|{status.getModificationTime()}"

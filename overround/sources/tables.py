@@ -1,13 +1,15 @@
 """The landed tables of one data folder, and the tables and frames derived from them.
 
-Derived tables are written once to a store that belongs to the folder's files
-as they are: matches, odds, statistics, features and model predictions.  Jobs
-then read only the columns they need.  When a file of the folder changes, its
-store is another one, so no job reads tables of older data.
+A data folder has a lasting store, in the folder that the session setting
+``spark.overround.store.dir`` names, or else under the checkpoint folder.  The
+first job on a data folder loads what has landed; ``load_new_files`` takes in what
+landed since.  Jobs read only the columns they need of the stored tables.
+Forecasts and the like belong to one state of the data, and are stored beside them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import cached_property
 
@@ -16,14 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from overround.session import checkpoint_root, ensure_utc, ship_library
-from overround.sources.store import Store, VersionTaken, digest_of_files
+from overround.sources.store import CONTENT_VERSION, Store, file_stamp
 
+STORE_SETTING = "spark.overround.store.dir"
+LANDED = ("match_feed", "xg_pages")
 RAW_TABLES = ("match_feed", "xg_pages", "team_aliases", "competitions", "bookmakers", "predictions")
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; zone-less timestamps are taken as UTC instants."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_raw(spark: SparkSession, data_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read one landed table, or some files of it; zone-less timestamps are taken as UTC instants."""
+    df = spark.read.parquet(*(files or [f"{data_dir.rstrip('/')}/{name}.parquet"]))
     return df.select(*[
         F.col(f.name).cast(T.TimestampType()).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
         for f in df.schema.fields
@@ -33,45 +37,89 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Tables:
     """Raw and derived frames of one data folder.
 
-    ``feed`` takes the place of the landed feed; what is derived from it is not stored.
+    ``feed`` takes the place of the landed feed; what is derived from it is not
+    stored.  ``store`` takes the place of the data folder's own store.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None, store: Store | None = None):
         ensure_utc(spark)
         ship_library(spark)
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = data_dir.rstrip("/")
         self._feed = feed
+        if store is not None:
+            self.store = store
 
     @cached_property
     def store(self) -> Store:
-        files = [f"{self.data_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
-        return Store(self.spark, f"{checkpoint_root(self.spark)}/store/{digest_of_files(self.spark, files)}")
+        """The store of this data folder.
+
+        New files land in a table that is a folder.  One that is a single file can
+        only be replaced, and the names of teams and competitions decide which rows
+        are valid: if one of those files changes, a new store is started.
+        """
+        root = self.spark.conf.get(STORE_SETTING, None) or f"{checkpoint_root(self.spark)}/store"
+        stamps = [file_stamp(self.spark, f"{self.data_dir}/{name}.parquet") for name in RAW_TABLES]
+        key = hashlib.sha256("\n".join([self.data_dir, str(CONTENT_VERSION), *stamps]).encode()).hexdigest()[:16]
+        return Store(self.spark, f"{root.rstrip('/')}/{key}")
+
+    def load_new_files(self) -> dict[str, list[str]]:
+        """Load the landed files that the store has not taken in yet, and return their names per table."""
+        known = {r.file for r in self.store.read("loaded_files").collect()} if "loaded_files" in self.store else set()
+        listed = {name: self.spark.read.parquet(f"{self.data_dir}/{name}.parquet").inputFiles() for name in LANDED}
+        new = {name: sorted(set(files) - known) for name, files in listed.items()}
+        if any(new.values()) or not known:
+            first = not known
+            self.take_in(**{name: self.raw(name, new[name]) if new[name] or first else None for name in LANDED})
+            # Written last, so that a load that broke off is run again.
+            rows = [(name, file) for name, files in new.items() for file in files]
+            self.store.append("loaded_files", self.spark.createDataFrame(rows, "table string, file string"))
+        return new
+
+    def take_in(self, match_feed: DataFrame | None, xg_pages: DataFrame | None) -> None:
+        """Load landed rows into the store."""
+        from overround.operators.loading import load_feed, load_pages
+        from overround.operators.matches import parse_feed
 
-    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A table of the store, built and written when the store lacks it."""
-        if self._feed is not None:
-            checkpoint_root(self.spark)
-            return build().checkpoint()
+        if match_feed is not None:
+            load_feed(parse_feed(match_feed, self.team_lookup, self.competition_codes), self.store)
+        if xg_pages is not None:
+            load_pages(xg_pages, self.store)
 
-        def write():
-            self.store.add(name, build())
-            self.store.commit()
+    def update(self) -> None:
+        """Let xG and features follow what has been taken in."""
+        from overround.operators.loading import update_histories
 
-        return self.filled(name, write)
+        if not self.store.read("to_update").isEmpty():
+            update_histories(self.store, self.team_aliases, self.competitions)
 
-    def filled(self, name: str, write: Callable[[], None]) -> DataFrame:
-        """A table of the store, after ``write`` has committed it if need be."""
-        while name not in self.store:
-            try:
-                write()
-            except VersionTaken:
-                # Another process works on the same files; it may have written this table.
-                self.store.reload()
+    def loaded(self, name: str) -> DataFrame:
+        """A table that loads write: matches, odds, quarantine or xg_fixtures."""
+        if "loaded_files" not in self.store:
+            self.load_new_files()
+        return self.store.read(name)
+
+    def updated(self, name: str) -> DataFrame:
+        """A table that follows the matches: team_stats with xG, or features."""
+        self.loaded("matches")
+        self.update()
         return self.store.read(name)
 
-    def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
+    @cached_property
+    def findings(self) -> Store:
+        """Tables that belong to the data as loaded so far, such as forecasts; a later load starts them anew."""
+        loads = self.loaded("loaded_files").count()
+        return Store(self.spark, f"{self.store.folder}/after_{loads}_files")
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table of the findings, built and written when it is missing."""
+        if self._feed is not None:
+            checkpoint_root(self.spark)
+            return build().checkpoint()
+        return self.findings.read(name) if name in self.findings else self.findings.replace(name, build())
+
+    def raw(self, name: str, files: list[str] | None = None) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, name, files)
 
     @cached_property
     def match_feed(self) -> DataFrame:
@@ -118,15 +166,9 @@ class Tables:
     @cached_property
     def chosen_rows(self) -> DataFrame:
         """One row per match with its results, statistics and prices."""
-        from overround.operators.matches import first_landing
-
-        return self.loaded("matches") if self._feed is None else self.stored("matches", lambda: first_landing(self.feed_rows))
-
-    def loaded(self, name: str) -> DataFrame:
-        """One of the tables that a load of the feed writes: matches, odds, team_stats or quarantine."""
-        from overround.operators.loading import load_feed
+        from overround.operators.matches import match_landings
 
-        return self.filled(name, lambda: load_feed(self.feed_rows, self.store))
+        return self.loaded("matches") if self._feed is None else self.stored("matches", lambda: match_landings(self.feed_rows))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -222,8 +264,9 @@ class Tables:
     @cached_property
     def elo(self) -> DataFrame:
         from overround.operators.elo import elo_ratings
+        from overround.operators.features import ELO_FEATURES
 
-        return elo_ratings(self.matches)
+        return elo_ratings(self.matches).select("match_id", *ELO_FEATURES)
 
     @cached_property
     def market_features(self) -> DataFrame:
@@ -249,4 +292,6 @@ class Tables:
         """Matches with every pre-match feature family."""
         from overround.operators.features import feature_frame
 
-        return self.stored("match_features", lambda: feature_frame(self))
+        if self._feed is None:
+            return self.updated("features")
+        return self.stored("features", lambda: feature_frame(self.chosen_rows, self.team_windows, self.elo))

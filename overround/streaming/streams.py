@@ -25,12 +25,12 @@ from overround.operators import backtest as B
 from overround.operators import matches as M
 from overround.operators import xg as X
 from overround.session import checkpoint_root
-from overround.sources.store import Store, digest_of_files
+from overround.sources.store import Store, file_stamp, file_system
 from overround.sources.tables import Tables
 
 
 # Raise this when a change makes stored progress or state unusable.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def _job_root(spark: SparkSession, job: str, data_dir: str, table: str, checkpoint: str | None) -> str:
@@ -42,15 +42,12 @@ def _job_root(spark: SparkSession, job: str, data_dir: str, table: str, checkpoi
     if checkpoint:
         return checkpoint.rstrip("/")
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    content = "" if _is_dir(spark, path) else digest_of_files(spark, [path])
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{STATE_VERSION}|{content}".encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{STATE_VERSION}|{file_stamp(spark, path)}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}/{key}"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -77,12 +74,10 @@ def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_t
 
 
 def _snapshot_writer(store: Store, table: str, derive):
-    """foreachBatch sink: a new version of the stored table from the complete state snapshot."""
+    """foreachBatch sink: the stored table anew from the complete state snapshot."""
 
     def write(snapshot: DataFrame, batch_id: int) -> None:
         store.replace(table, derive(snapshot))
-        store.commit()
-        store.drop_replaced()
 
     return write
 

@@ -1,15 +1,17 @@
-"""Loads into a store insert only what it lacks, report every row, and leave whole versions."""
+"""Loads into a store read and insert only what it lacks, report every row, and leave other seasons alone."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-import pytest
+from frames import compare
 from pyspark.sql import functions as F
 
+from overround.operators.features import feature_frame
 from overround.operators.loading import load_feed, save_features
 from overround.plans import jobs
-from overround.sources.store import Store, VersionTaken
+from overround.sources.store import Store
 from overround.sources.tables import Tables
 
 COUNTS = ("rows_read", "rejected", "skipped", "matches_inserted", "odds_inserted", "stats_inserted")
@@ -28,14 +30,13 @@ def test_second_load_inserts_nothing(spark, small, tmp_path):
     assert _totals(jobs.load_feed_by_day(spark, small, store_dir=where)) == planned
     store = Store(spark, where)
     stored = {name: store.read(name).count() for name in ("matches", "odds", "team_stats", "quarantine")}
-    assert stored == store.rows
     assert planned["matches_inserted"] == stored["matches"] and planned["odds_inserted"] == stored["odds"]
     assert planned["stats_inserted"] == stored["team_stats"] and planned["rejected"] == stored["quarantine"]
     assert planned["rows_read"] == sum(planned[c] for c in ("rejected", "skipped", "matches_inserted"))
 
     again = _totals(jobs.load_feed_by_day(spark, small, store_dir=where))
     assert again["matches_inserted"] == again["odds_inserted"] == again["stats_inserted"] == 0
-    assert Store(spark, where).rows == stored
+    assert {name: store.read(name).count() for name in stored} == stored
 
 
 def test_loads_by_date_store_what_one_load_stores(spark, small, tmp_path):
@@ -47,6 +48,7 @@ def test_loads_by_date_store_what_one_load_stores(spark, small, tmp_path):
     load_feed(rows, whole)
     a, b = parts.read("matches"), whole.read("matches")
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert a.where("latest.landed_at > landed_at").count() > 0
 
 
 def test_rows_of_unknown_competitions_and_seasons_are_kept_apart(spark, small, tmp_path):
@@ -66,35 +68,91 @@ def test_feature_versions_change_only_when_replaced(spark, tmp_path):
         return spark.createDataFrame(list(values.items()), "match_id string, home_elo double")
 
     def saved(version="v1"):
-        return {r.match_id: r.home_elo for r in Store(spark, where).read(f"features/{version}").collect()}
+        return {r.match_id: r.home_elo for r in Store(spark, where).read(f"features_{version}").collect()}
+
+    def inserted():
+        return Store(spark, where).read("feature_inserts/v1").first().rows_inserted
 
     where = str(tmp_path / "store")
     save_features(rows(a=1.0), Store(spark, where), "v1")
     save_features(rows(a=5.0), Store(spark, where), "v2")
     save_features(rows(a=2.0, b=3.0), Store(spark, where), "v1")
-    assert saved() == {"a": 1.0, "b": 3.0}
+    assert saved() == {"a": 1.0, "b": 3.0} and inserted() == 1
     save_features(rows(a=4.0), Store(spark, where), "v1", replace=True)
     assert saved() == {"a": 4.0} and saved("v2") == {"a": 5.0}
 
 
-def test_a_version_is_taken_once(spark, tmp_path):
-    one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    one.add("t", spark.range(3))
-    one.commit()
-    other.add("t", spark.range(5))
-    with pytest.raises(VersionTaken):
-        other.commit()
-    other.reload()
-    assert other.read("t").count() == 3
-
-
-def test_xg_update_counts_filled_rows_and_dry_run_writes_nothing(spark, small):
-    jobs.build_matches(spark, small)
-    before = Tables(spark, small).store.version
-    filled = jobs.update_match_xg(spark, small, dry_run=True).where("xg_for IS NOT NULL").count()
-    assert Tables(spark, small).store.version == before
-    jobs.update_match_xg(spark, small)
-    assert filled > 0 and Tables(spark, small).store.read("xg_fills").first().filled_rows == filled
+def _files(folder) -> dict[str, float]:
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_a_merge_writes_only_the_seasons_of_its_rows(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "id int, season string, x int")
+
+    store = Store(spark, str(tmp_path))
+    store.merge("t", rows(), ["id"])
+    assert store.read("t").count() == 0
+    store.merge("t", rows((1, "a/b", 1), (2, "a/b", 1), (3, "c", 1)), ["id"])
+    before = _files(tmp_path / "t")
+    store.merge("t", rows((3, "c", 2), (4, "c", 2)), ["id"])
+    assert {tuple(r) for r in store.read("t").select("id", "season", "x").collect()} == {(1, "a/b", 1), (2, "a/b", 1), (3, "c", 2), (4, "c", 2)}
+    after = _files(tmp_path / "t")
+    kept = {k: v for k, v in before.items() if "season=c" not in k}
+    assert kept and kept.items() <= after.items()
+    store.merge("t", rows(), ["id"])
+    assert _files(tmp_path / "t") == after
+
+
+def test_a_new_file_is_read_alone_and_seen_by_every_job(spark, small, tmp_path):
+    land = str(tmp_path / "landing")
+    for name in ("team_aliases", "competitions", "bookmakers", "xg_pages", "predictions"):
+        os.makedirs(land, exist_ok=True)
+        os.symlink(f"{small}/{name}.parquet", f"{land}/{name}.parquet")
+    feed = spark.read.parquet(f"{small}/match_feed.parquet")
+    cut = F.lit("2022-10-01").cast("timestamp_ntz")
+    feed.where(F.col("landed_at") < cut).coalesce(1).write.parquet(f"{land}/match_feed.parquet")
+    before = jobs.season_summary(spark, land).agg(F.sum("matches")).first()[0]
+    jobs.build_feature_table(spark, land)
+    seen = set(spark.read.parquet(f"{land}/match_feed.parquet").inputFiles())
+
+    feed.where(F.col("landed_at") >= cut).coalesce(1).write.mode("append").parquet(f"{land}/match_feed.parquet")
+    new = Tables(spark, land).load_new_files()
+    assert len(new["match_feed"]) == 1 and not set(new["match_feed"]) & seen and new["xg_pages"] == []
+    assert Tables(spark, land).load_new_files()["match_feed"] == []
+    assert before < jobs.season_summary(spark, land).agg(F.sum("matches")).first()[0]
+    for job in (jobs.season_summary, jobs.build_feature_table, jobs.update_match_xg, jobs.merge_latest_results):
+        got, want = job(spark, land), job(spark, small)
+        assert not compare(got.toPandas(), want.toPandas(), want.columns), job
+
+
+def test_yearly_runs_keep_every_table_as_a_whole_load_gives_it(spark, small, tmp_path):
+    where = str(tmp_path / "store")
+    report = jobs.refresh_store(spark, small, store_dir=where).toPandas()
+    assert not report.duplicated(["run_year", "div", "season"]).any()
+    last = report[report["run_year"] == report["run_year"].max()]
+    assert report["matches_added"].sum() == last["matches"].sum() == jobs.build_matches(spark, small).count()
+
+    t, store = Tables(spark, small), Store(spark, where)
+    # Features without any saved state: from all matches, late ones in their place.
+    plain = feature_frame(t.chosen_rows, t.team_windows, t.elo)
+    assert not compare(store.read("features").toPandas(), plain.toPandas(), plain.columns)
+    xg = jobs.update_match_xg(spark, small)
+    assert not compare(store.read("team_stats").toPandas(), xg.toPandas(), xg.columns)
+
+    files = {k: v for k, v in _files(tmp_path / "store").items() if "/matches/" in k or "/features/" in k}
+    assert not compare(jobs.refresh_store(spark, small, store_dir=where).toPandas(), report, list(report.columns))
+    assert files.items() <= _files(tmp_path / "store").items()
+
+
+def test_xg_update_counts_filled_rows_and_dry_run_writes_nothing(spark, small, tmp_path):
+    # A folder of its own, for which nothing is stored yet.
+    os.symlink(small, tmp_path / "fresh")
+    fresh = str(tmp_path / "fresh")
+    filled = jobs.update_match_xg(spark, fresh, dry_run=True).where("xg_for IS NOT NULL").count()
+    assert not os.path.exists(Tables(spark, fresh).store.folder)
+    jobs.update_match_xg(spark, fresh)
+    assert filled > 0 and Tables(spark, fresh).findings.read("xg_fills").first().filled_rows == filled
 
 
 def test_reports_read_only_their_columns(spark, small):
