@@ -1,9 +1,10 @@
-"""Season-by-season walk-forward modelling with MLlib.
+"""Season-by-season walk-forward modelling.
 
 For each test season s after the first, a model is fitted on all earlier
-seasons only and predicts every match of s.  Fits are distributed MLlib
-estimators; the few folds (one per season) are independent and are fitted
-concurrently from a small thread pool, each as its own set of Spark jobs.
+seasons only and predicts every match of s.  Logistic models are MLlib
+estimators; their few folds (one per season) are fitted concurrently from a small
+thread pool, each as its own set of Spark jobs.  Boosted trees of all folds and
+variants grow together (``boosting``).
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Callable
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from overround.operators.boosting import TreeModel, fit_boosted_trees
 from overround.operators.features import ALL_FEATURES, FORM_FEATURES, XG_FEATURES, family_of
 from overround.operators.metrics import binary_metrics
 from overround.operators.ordering import segmented_scan
@@ -30,11 +33,12 @@ FEATURE_SETS = {
     "form_only": FORM_FEATURES,
     "all": ALL_FEATURES,
 }
-# Trees see a missing value as this sentinel, below every real feature value.
+# The model matrix shows a missing value as this sentinel, below every real feature value.
 MISSING = -1.0e9
 GBT_TREES = 300
 GBT_STEP = 0.05
 GBT_DEPTH = 4
+GBT_MIN_LEAF = 20
 RECENCY_ALPHAS = (0.3, 0.5, 0.7)
 CALIBRATION_SHARE = 0.2
 CLAMP = (0.01, 0.99)
@@ -88,13 +92,6 @@ def logistic_pipeline(features: list[str], total_weight: float, weight_col: str
     ])
 
 
-def gbt_pipeline(features: list[str], depth: int = GBT_DEPTH, min_leaf: int = 1) -> Pipeline:
-    gbt = GBTClassifier(
-        featuresCol="raw", labelCol="label", maxIter=GBT_TREES, stepSize=GBT_STEP, maxDepth=depth, minInstancesPerNode=min_leaf, seed=7
-    )
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="raw"), gbt])
-
-
 def predict(model, rows: DataFrame, season: str) -> DataFrame:
     """match_id, test_season, y_true and y_prob of rows that a fitted pipeline scores."""
     return model.transform(rows).select(
@@ -184,9 +181,25 @@ def form_logistic(frame: DataFrame):
     return walk_forward(labelled_frame(frame, FORM_FEATURES, True), lambda n: logistic_pipeline(FORM_FEATURES, n))
 
 
-def boosted_trees(frame: DataFrame, features: list[str], depth: int = GBT_DEPTH, min_leaf: int = 1):
-    data = labelled_frame(frame, features, False).fillna(MISSING, subset=features)
-    return walk_forward(data, lambda n: gbt_pipeline(features, depth, min_leaf))
+def boosted_trees(frame: DataFrame, variants: dict[str, dict]) -> tuple[DataFrame, DataFrame]:
+    """Out-of-fold predictions and importances of several boosted-tree variants, all fitted together.
+
+    A variant names its ``features`` and may set ``min_leaf``.  Predictions have a
+    column ``variant``; importances also a fold, and sum to 1 in it.
+    """
+    features = sorted({c for v in variants.values() for c in v["features"]})
+    data = labelled_frame(frame, features, False)
+    seasons = seasons_of(data)
+    later = F.filter(F.array(*[F.lit(s) for s in seasons]).cast("array<string>"), lambda s: s > F.col("season"))
+    rows = data.withColumns({"trained_in": later, "scored_in": F.array("season")})
+    models = [
+        TreeModel(name, s, tuple(features.index(c) for c in v["features"]), GBT_DEPTH, v.get("min_leaf", GBT_MIN_LEAF))
+        for name, v in variants.items() for s in seasons[1:]
+    ]
+    found, gains = fit_boosted_trees(rows, features, models, GBT_TREES, GBT_STEP)
+    labels = data.select("match_id", F.col("label").cast("int").alias("y_true"))
+    preds = found.join(labels, "match_id").select("variant", "match_id", F.col("fold").alias("test_season"), "y_true", "y_prob")
+    return preds, fold_importances(models, gains, features, frame.sparkSession)
 
 
 def choose_variant(preds: DataFrame, order: list[str]) -> DataFrame:
@@ -202,14 +215,12 @@ def choose_variant(preds: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def fold_importances(models: dict, features: list[str], spark) -> DataFrame:
-    """Each fold's importances, which sum to 1."""
-    rows = []
-    for s, model in models.items():
-        imp = model.stages[-1].featureImportances.toArray()
-        total = float(imp.sum()) or 1.0
-        rows += [(s, f, float(v) / total) for f, v in zip(features, imp)]
-    return spark.createDataFrame(rows, "fold string, feature string, importance double")
+def fold_importances(models: list[TreeModel], gains: np.ndarray, features: list[str], spark) -> DataFrame:
+    """Each model's importances: the features' shares of all gain."""
+    rows = [
+        (m.variant, m.fold, features[i], float(gain[i] / (gain.sum() or 1.0))) for m, gain in zip(models, gains) for i in m.features
+    ]
+    return spark.createDataFrame(rows, "variant string, fold string, feature string, importance double")
 
 
 def feature_importance(importances: DataFrame, features: list[str]) -> DataFrame:
@@ -271,37 +282,39 @@ def recency_weights(played: DataFrame, alphas=RECENCY_ALPHAS) -> DataFrame:
 
 
 def isotonic_recalibration(frame: DataFrame) -> DataFrame:
-    """GBT fitted on the first 80% of each training window, isotonic map on the last 20%."""
-    features = ALL_FEATURES
-    data = labelled_frame(frame, features, False).fillna(MISSING, subset=features)
+    """Boosted trees fitted on the first 80% of each training window, with an isotonic map from the last 20%."""
+    data = labelled_frame(frame, ALL_FEATURES, False)
     seasons = seasons_of(data)
-    ordered = training_order(data.select("match_id", "season", "kickoff_utc"), seasons).select("match_id", "test_season", "i", "n_train")
-
-    def fold(s: str):
-        places = ordered.where(F.col("test_season") == s)
-        n = places.count()
-        if n < 2:
+    none = frame.sparkSession.createDataFrame([], "match_id string, test_season string, y_true int, y_prob_raw double, y_prob_calibrated double")
+    if len(seasons) < 2:
+        return none
+    early = F.col("i") < F.floor(F.col("n_train") * (1 - CALIBRATION_SHARE))
+    folds = training_order(data.select("match_id", "season", "kickoff_utc"), seasons).groupBy("match_id").agg(
+        F.collect_list(F.when(early, F.col("test_season"))).alias("trained_in"),
+        F.collect_list(F.when(~early, F.col("test_season"))).alias("held_back"),
+    )
+    empty = F.array().cast("array<string>")
+    rows = data.join(folds, "match_id", "left").withColumns({
+        "trained_in": F.coalesce("trained_in", empty), "scored_in": F.array_append(F.coalesce("held_back", empty), F.col("season")),
+    })
+    models = [TreeModel("all", s, tuple(range(len(ALL_FEATURES))), GBT_DEPTH, GBT_MIN_LEAF) for s in seasons[1:]]
+    found, _ = fit_boosted_trees(rows, ALL_FEATURES, models, GBT_TREES, GBT_STEP)
+    scored = found.join(data.select("match_id", "season", "label"), "match_id").withColumnRenamed("y_prob", "score").checkpoint()
+
+    def fold(s: str) -> DataFrame | None:
+        part = scored.where(F.col("fold") == s)
+        held_back = part.where(F.col("season") < s)
+        if held_back.isEmpty():
             return None
-        cut = int(n * (1 - CALIBRATION_SHARE))
-        rows = data.join(places.select("match_id", "i"), "match_id")
-        model = gbt_pipeline(features).fit(rows.where(F.col("i") < cut).drop("i"))
-
-        def scored(part: DataFrame) -> DataFrame:
-            return model.transform(part).select("match_id", "label", vector_to_array("probability")[1].alias("score"))
-
-        iso = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="cal", isotonic=True).fit(
-            scored(rows.where(F.col("i") >= cut))
-        )
-        test = scored(data.where(F.col("season") == s))
-        return iso.transform(test).select(
+        iso = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="cal", isotonic=True).fit(held_back)
+        return iso.transform(part.where(F.col("season") == s)).select(
             "match_id", F.lit(s).alias("test_season"), F.col("label").cast("int").alias("y_true"),
             F.col("score").alias("y_prob_raw"),
             F.least(F.lit(CLAMP[1]), F.greatest(F.lit(CLAMP[0]), F.col("cal"))).alias("y_prob_calibrated"),
         )
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        outs = [o for o in pool.map(fold, seasons[1:]) if o is not None]
-    return reduce(DataFrame.unionByName, outs)
+        return reduce(DataFrame.unionByName, [o for o in pool.map(fold, seasons[1:]) if o is not None], none)
 
 
 def model_comparison(preds: dict[str, DataFrame]) -> DataFrame:

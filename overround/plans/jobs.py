@@ -548,9 +548,8 @@ def walk_forward_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_tree_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of smaller and more regular boosted trees, and which of them has the best Brier skill."""
-    t = Tables(spark, data_dir)
-    preds = [FC.tree_forecasts(t, v).withColumn("variant", F.lit(v)) for v in FC.VARIANTS]
-    return MO.choose_variant(reduce(DataFrame.unionByName, preds), FC.VARIANTS)
+    preds = FC.all_trees(Tables(spark, data_dir)).where(F.col("variant").isin(FC.VARIANTS))
+    return MO.choose_variant(preds, FC.VARIANTS)
 
 
 def price_unplayed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
