@@ -8,6 +8,8 @@ appended.  Only built-in column functions run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark, self.path = spark, path
-        self.table = "digests_" + "".join(c if c.isalnum() else "_" for c in path.lower())[-80:]
+        # The catalogue needs a plain name, and each folder one of its own.
+        self.table = "digests_" + hashlib.sha256(path.encode()).hexdigest()[:32]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({INDEX_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
@@ -77,6 +80,19 @@ def exact_duplicates(documents: DataFrame, index: DigestIndex | None = None) ->
 
 
 def keep_distinct(documents: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The rows of ``documents``, all columns, whose text no kept document repeats."""
-    dropped = exact_duplicates(documents, index).where(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """One row of ``documents``, all columns, for each different text.
+
+    It is a row with the largest doc_id.  Ids may repeat: a row goes only if its own
+    text stays elsewhere, and of rows that repeat both id and text one stays.  Null
+    texts equal empty ones.  An empty table gives no rows.
+    """
+    known = exact_duplicates(documents, index).select(F.col("doc_id").alias("known_id"), F.unhex("text_sha256").alias("known_text"), "kept")
+    rows = documents.select(F.struct("*").alias("row"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("row_text"))
+    same = (F.col("row.doc_id") == F.col("known_id")) & (F.col("row_text") == F.col("known_text"))
+    left = rows.join(known.where("NOT kept"), same, "left_anti")
+    repeated = known.where("kept").groupBy("known_id", "known_text").count().where("count > 1").drop("count")
+    if not repeated.isEmpty():
+        # Only repeated rows are shuffled with their texts.
+        again = left.join(repeated, same, "left_semi").groupBy("row.doc_id", "row_text").agg(F.first("row").alias("row"))
+        left = left.join(repeated, same, "left_anti").select("row").unionByName(again.select("row"))
+    return left.select("row.*")

@@ -235,8 +235,11 @@ def line_report(documents: DataFrame, near_words: int = 3) -> DataFrame:
 def without_repeated_lines(documents: DataFrame, near_words: int = 3) -> DataFrame:
     """The documents, all columns, with repeated lines cut from ``text``."""
     report = line_report(documents, near_words).where("n_dropped > 0").select("doc_id", "dropped_lines").distinct()
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped_lines", i))
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text, dropped = F.col("d.text"), F.col("r.dropped_lines")
+    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
+    cut = F.when(dropped.isNull(), text).otherwise(F.array_join(left, "\n")).alias("text")
     return (
-        documents.join(report, "doc_id", "left").withColumn("text", text).select(documents.columns)
+        documents.alias("d")
+        .join(report.alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left")
+        .select(*(cut if name == "text" else F.col(f"d.`{name}`") for name in documents.columns))
     )

@@ -100,9 +100,9 @@ def source_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def copies(part0: Column, part1: Column) -> Column:
-    """How often the mix takes a document, next to its source's thresholds."""
-    more = (part0 < F.col("edge0")) | ((part0 == F.col("edge0")) & (part1 <= F.col("edge1")))
-    return F.col("whole") + more.cast("long")
+    """How often the mix takes a document, next to its source's thresholds ``t``."""
+    edge0, edge1 = F.col("t.edge0"), F.col("t.edge1")
+    return F.col("t.whole") + ((part0 < edge0) | ((part0 == edge0) & (part1 <= edge1))).cast("long")
 
 
 def mix_plan(
@@ -147,12 +147,15 @@ def mix_sources(documents: DataFrame, **plan) -> DataFrame:
 
 
 def take_mix(documents: DataFrame, **plan) -> DataFrame:
-    """The documents of the mix, all columns, each repeated as often as it is taken."""
+    """The documents of the mix, all columns, each repeated as often as it is taken.
+
+    Nulls, repeated ids and empty tables are treated as in ``mix_sources``.
+    """
     _, thresholds = mix_plan(documents, **plan)
-    times = copies(hash_part(F.col("d.doc_id"), 0), hash_part(F.col("d.doc_id"), 1)).cast("int")
+    times = copies(hash_part(F.col("row.doc_id"), 0), hash_part(F.col("row.doc_id"), 1)).cast("int")
     return (
-        documents.alias("d")
-        .join(thresholds.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("d.*", F.explode(F.array_repeat(F.lit(0), times)).alias("copy_of_mix"))
-        .select(*(F.col(f"`{c}`") for c in documents.columns))
+        documents.select(F.struct("*").alias("row"))
+        .join(thresholds.alias("t"), F.col("row.source").eqNullSafe(F.col("t.source")))
+        .select("row", F.explode(F.array_repeat(F.lit(0), times)))
+        .select("row.*")
     )
