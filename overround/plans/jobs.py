@@ -28,6 +28,8 @@ from overround.operators import metrics as ME
 from overround.operators import features as FE
 from overround.operators import feature_analysis as FA
 from overround.operators import modeling as MO
+from overround.operators import monitoring as W
+from overround.operators import strategies as S
 from overround.operators.loading import load_feed, save_features
 
 
@@ -186,9 +188,19 @@ def xg_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.xg_link_report(Tables(spark, data_dir).xg_links)
 
 
+def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches missing in the results feed or on the xG pages, and differing scores and kickoffs."""
+    t = Tables(spark, data_dir)
+    return W.reconcile_results(t.matches, W.page_results(t.xg_pages, t.team_aliases, t.competitions))
+
+
 # ---- reports ----------------------------------------------------------------------
 
 
+def base_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether a competition's over rate has left that of its earlier seasons."""
+    return W.base_rate_monitor(Tables(spark, data_dir).played)
+
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per competition and season: played matches, overs, over rate and mean goals."""
@@ -365,6 +377,22 @@ def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.closing_line_value(Tables(spark, data_dir).predictions)
 
 
+def sharp_price_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of betting wherever a price beats the sharp book's fair price; the bets are stored as ``sharp_bets``."""
+    t = Tables(spark, data_dir)
+    return S.sharp_bets_by_season(t.stored("sharp_bets", lambda: S.sharp_price_bets(t.quotes)))
+
+
+def tune_edge_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's best edge threshold of past seasons, tested on the next."""
+    return S.tune_edge_threshold(B.latest_predictions(Tables(spark, data_dir).predictions))
+
+
+def backtest_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far luck alone could move each strategy's return."""
+    return S.backtest_uncertainty(B.select_value_bets(Tables(spark, data_dir).predictions))
+
+
 def future_leakage_check(spark: SparkSession, data_dir: str, fail_on_leak: bool = True) -> DataFrame:
     """Predictions made at or after kickoff, which are also stored as the table ``late_predictions``.
 
