@@ -38,7 +38,7 @@ MISSING = -1.0e9
 GBT_TREES = 300
 GBT_STEP = 0.05
 GBT_DEPTH = 4
-GBT_MIN_LEAF = 20
+GBT_MIN_LEAF = 10
 RECENCY_ALPHAS = (0.3, 0.5, 0.7)
 CALIBRATION_SHARE = 0.2
 CLAMP = (0.01, 0.99)

@@ -103,14 +103,13 @@ def _tree_rows(spark):
 def test_tree_forecasts_importances_and_choice(spark, monkeypatch):
     monkeypatch.setattr(MO, "GBT_TREES", 3)
     data, features = _tree_rows(spark), ["home_elo", "away_elo"]
-    full, models = MO.boosted_trees(data, features)
-    weak, _ = MO.boosted_trees(data, ["away_elo"], depth=5, min_leaf=40)
+    both, shares = MO.boosted_trees(data, {"full": {"features": features}, "weak": {"features": ["away_elo"], "min_leaf": 40}})
+    full, weak = (both.where(F.col("variant") == v).drop("variant") for v in ("full", "weak"))
     assert full.count() == weak.count() == 96 and full.where("y_prob < 0 OR y_prob > 1").isEmpty()
-    importances = MO.fold_importances(models, features, spark)
+    importances = shares.where("variant = 'full'")
     assert all(r.s == pytest.approx(1) for r in importances.groupBy("fold").agg(F.sum("importance").alias("s")).collect())
     ranked = MO.feature_importance(importances, features).orderBy("rank").collect()
     assert [r.feature for r in ranked] == features
-    both = full.withColumn("variant", F.lit("full")).unionByName(weak.withColumn("variant", F.lit("weak")))
     chosen = {(r.variant, r.chosen) for r in MO.choose_variant(both, ["weak", "full"]).select("variant", "chosen").distinct().collect()}
     assert chosen == {("full", True), ("weak", False)}
     ablation = MO.xg_ablation(full, weak).collect()
