@@ -26,21 +26,11 @@ def margin_two_way(over: Column, under: Column) -> Column:
     return F.lit(1.0) / over + F.lit(1.0) / under - F.lit(1.0)
 
 
-def margin_three_way(home: Column, draw: Column, away: Column) -> Column:
-    """Overround of a three-way market."""
-    return F.lit(1.0) / home + F.lit(1.0) / draw + F.lit(1.0) / away - F.lit(1.0)
-
-
 def fair_prob_two_way(price: Column, other: Column) -> Column:
     """Margin-free probability of ``price``'s outcome: (1/price) / (1/price + 1/other)."""
     return (F.lit(1.0) / price) / (F.lit(1.0) / price + F.lit(1.0) / other)
 
 
-def fair_probs_three_way(home: Column, draw: Column, away: Column) -> tuple[Column, Column, Column]:
-    total = F.lit(1.0) / home + F.lit(1.0) / draw + F.lit(1.0) / away
-    return (F.lit(1.0) / home) / total, (F.lit(1.0) / draw) / total, (F.lit(1.0) / away) / total
-
-
 def margin_flag(margin: Column) -> Column:
     """'low' / 'high' when the margin lies outside the plausible range, else NULL."""
     return F.when(margin < MARGIN_LOW, F.lit("low")).when(margin > MARGIN_HIGH, F.lit("high"))

@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 
 # Counts beyond this magnitude cannot be match statistics and would overflow an int.
 _INT_LIMIT = 2_000_000_000
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def text_to_double(c: str | Column) -> Column:
-    """Trimmed text as a double; NaN, infinities, empty and junk give NULL."""
-    return _finite(_try_double(_col(c)))
-
-
 def _try_double(c: Column) -> Column:
-    return F.trim(c).try_cast("double")
+    # A cast alone would also take Java's spellings of numbers, such as 2f or 0x1p3.
+    t = F.trim(c)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
 
 
 def _finite(d: Column) -> Column:

@@ -42,11 +42,6 @@ def local_kickoff_utc(local_date: Column, wall_minutes: Column) -> Column:
     return F.to_utc_timestamp(local, FEED_TIME_ZONE)
 
 
-def feed_kickoff_utc(date_text: Column, time_text: Column) -> Column:
-    """Kickoff instant in UTC from the feed's local date and time texts."""
-    return local_kickoff_utc(feed_date(date_text), feed_wall_time(time_text))
-
-
 def season_of_date(d: Column) -> Column:
     """Season 'YYYY/YY' containing a date; seasons start on 1 August."""
     start = F.when(F.month(d) >= 8, F.year(d)).otherwise(F.year(d) - 1)

@@ -230,7 +230,7 @@ def feed_landing_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_team_reach(feed: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_team_reach(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per competition: exact row count and HyperLogLog++ estimates of distinct teams and lines."""
     names = F.filter(F.array(F.trim("home_team"), F.trim("away_team")), lambda x: x.isNotNull())
     rows = feed.groupBy("div").agg(

@@ -6,8 +6,7 @@ order in which rows arrive (a maximum over a struct whose leading fields are
 the tie-break keys), so late rows are simply applied and a replay after a
 restart gives the same state.  Progress and state live in a checkpoint under
 the cluster's shared checkpoint folder.  Each micro-batch writes the table anew
-from the state and then switches to it, so readers and broken-off batches always
-leave a whole table, and a batch that is run again gives the same one.
+from the state, and a batch that broke off is run again and gives the same table.
 
 No watermark is set: rows that land hundreds of days late must still be
 applied, so state is kept per key (per match, per fixture, per
