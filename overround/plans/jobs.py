@@ -574,6 +574,11 @@ def walk_forward_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.tree_forecasts(Tables(spark, data_dir)).withColumn("variant", F.lit("all"))
 
 
+def walk_forward_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over 2.5 priced from both sides' expected goals, by the teams' attack and defence in earlier seasons."""
+    return FC.goal_forecasts(Tables(spark, data_dir))
+
+
 def boosted_tree_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of smaller and more regular boosted trees, and which of them has the best Brier skill."""
     preds = FC.all_trees(Tables(spark, data_dir)).where(F.col("variant").isin(FC.VARIANTS))
