@@ -19,6 +19,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space at either end; a plain trim would take spaces only."""
+    return F.trim(_col(c), F.lit(" \t\n\r\v\f"))
+
+
 def _try_double(c: Column) -> Column:
     # A cast alone would also take Java's spellings of numbers, such as 2f or 0x1p3.
     t = F.trim(c)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overround.functions.parse import blank_to_null, text_to_count, text_to_price
+from overround.functions.parse import blank_to_null, text_to_count, text_to_price, trimmed
 from overround.functions.timeutil import feed_date, feed_wall_time, local_kickoff_utc, season_from_feed_file, season_of_date
 
 STAT_COLUMNS = {
@@ -38,7 +38,7 @@ MATCH_COLUMNS = [
 
 
 def _filled(c: str) -> Column:
-    return F.col(c).isNotNull() & (F.trim(c) != "")
+    return F.col(c).isNotNull() & (trimmed(c) != "")
 
 
 def parse_feed(feed: DataFrame, lookup: DataFrame, comp_codes: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def parse_feed(feed: DataFrame, lookup: DataFrame, comp_codes: DataFrame) -> Dat
             text_to_count("fthg").alias("goals_home"), text_to_count("ftag").alias("goals_away"),
             F.struct(*sorted(c for c in feed.columns if c not in LANDING_KEY)).alias("landed"),
         )
-        .withColumn("__hn", F.trim("raw_home"))
-        .withColumn("__an", F.trim("raw_away"))
+        .withColumn("__hn", trimmed("raw_home"))
+        .withColumn("__an", trimmed("raw_away"))
         .join(home, "__hn", "left")
         .join(away, "__an", "left")
         .join(comp_codes, "div", "left")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from overround.functions.parse import trimmed
+
 
 def short_code(canonical: Column, stored: Column) -> Column:
     """Stored three-letter code, else the first three letters of the name upper-cased."""
@@ -47,7 +49,7 @@ def feed_name_lookup(aliases: DataFrame) -> DataFrame:
 def resolve_team_names(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every distinct trimmed feed name with its canonical team (NULL when unknown)."""
     names = (
-        feed.select(F.explode(F.array(F.trim("home_team"), F.trim("away_team"))).alias("feed_name"))
+        feed.select(F.explode(F.array(trimmed("home_team"), trimmed("away_team"))).alias("feed_name"))
         .where(F.col("feed_name").isNotNull())
         .distinct()
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from overround.session import checkpoint_root
 
 # Raise this when a change to the library gives stored tables other values.
-CONTENT_VERSION = 2
+CONTENT_VERSION = 3
 
 
 class Store:
