@@ -17,6 +17,8 @@ from overround.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 HAS_WORD = r"[^\x20\x09-\x0D]"
+# Ids may repeat, so a document is known by its text and host as well.
+ROW_KEY = ("doc_id", "host", "text_hash")
 
 
 def repeated_window_words(tokens: Column, width: int = 3) -> Column:
@@ -66,40 +68,76 @@ def text_statistics(text: Column) -> dict[str, Column]:
 
 
 def line_key(line: Column) -> Column:
-    """The hash of a line without case, outer blanks and digits, so that page numbers and dates do not tell lines apart."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), r"[\x20\x09-\x0D]+|\p{Nd}+", " "))
+    """The hash of a line without case, outer blanks and numbers, so that page numbers and dates do not tell lines apart.
 
+    Digits inside words count, and so do those of lines without any letter, such as table rows.
+    """
+    plain = F.regexp_replace(F.lower(F.trim(line)), r"[\x20\x09-\x0D]+|(?<![\p{L}\p{Nd}])\p{Nd}++(?!\p{L})", " ")
+    return F.xxhash64(F.when(line.rlike(r"\p{L}"), plain).otherwise(line))
 
-def may_be_boilerplate(line: Column, max_line_words: int) -> Column:
-    return line.rlike(HAS_WORD) & (F.size(words(line)) <= max_line_words)
 
+def measured(documents: DataFrame, host: str, min_words: int, max_repeated_pct: int) -> DataFrame:
+    """One row per document: its statistics, the base rules' verdict, and the key and word count of each line.
 
-def line_use(documents: DataFrame, max_line_words: int) -> DataFrame:
-    """One row per short line of a document: its key and how many words it holds."""
-    line = F.explode(F.split("text", "\n"))
-    return (
-        documents.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), line.alias("line"))
-        .where(F.col("line").rlike(HAS_WORD))
-        .select("doc_id", "host", "text_hash", line_key(F.col("line")).alias("line_hash"), F.size(words(F.col("line"))).alias("w"))
-        .where(F.col("w") <= max_line_words)
+    Texts are read here once; all that follows works on these rows.
+    """
+    checkpoint_root(documents.sparkSession)
+    text = F.coalesce("text", F.lit(""))
+    lines = F.transform(
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(HAS_WORD)),
+        lambda x: F.struct(line_key(x).alias("key"), F.size(words(x)).alias("w")),
     )
+    stats = documents.select(
+        "doc_id", F.col(host).alias("host"), F.xxhash64(text).alias("text_hash"),
+        *(c.alias(k) for k, c in text_statistics(text).items()), lines.alias("lines"),
+    ).select("*", F.col("sizes.n").alias("n_words"), F.col("sizes.r").alias("n_repeat_words"))
+    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
+    return stats.drop("sizes").withColumn("base_failed", base_failed).checkpoint()
+
 
+def common_lines(documents: DataFrame, max_documents: int) -> DataFrame:
+    """Every occurrence of a line that more than ``max_documents`` different texts of its host hold.
 
-def common_lines(used: DataFrame, max_documents: int) -> DataFrame:
-    """The lines that more than ``max_documents`` different texts of a host hold, and the first document of each."""
+    ``first_text`` is the text, by ``doc_id``, that keeps the line: the first that passes the base rules.
+    """
+    used = documents.select("doc_id", "host", "text_hash", "base_failed", F.posexplode("lines").alias("place", "line")).select(
+        "*", "line.key", "line.w"
+    )
     # Counting distinct (line, text) pairs first keeps a line of a hot host
     # from gathering in one task: what follows adds up partial counts.
-    return (
-        used.groupBy("host", "line_hash", "text_hash")
-        .agg(F.min("doc_id").alias("first_id"))
-        .groupBy("host", "line_hash")
-        .agg(F.count("*").alias("n_texts"), F.min("first_id").alias("first_id"))
+    holder = F.when(~F.col("base_failed"), F.struct("doc_id", "text_hash"))
+    common = (
+        used.groupBy("host", "key", "text_hash")
+        .agg(F.min(holder).alias("first"))
+        .groupBy(F.col("host").alias("common_host"), F.col("key").alias("common_key"))
+        .agg(F.count("*").alias("n_texts"), F.min("first")["text_hash"].alias("first_text"))
         .where(F.col("n_texts") > max_documents)
     )
+    return used.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("key") == F.col("common_key"))).select(
+        "doc_id", "host", "text_hash", "key", "place", "w", "first_text"
+    )
 
 
-def host_rows(documents: DataFrame, host: str) -> DataFrame:
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(host).alias("host"))
+def judged(documents: DataFrame, common: DataFrame, min_left_pct: int) -> DataFrame:
+    """Measured documents with what boilerplate takes from them, and ``kept``."""
+    removed = (
+        common.where("NOT text_hash <=> first_text")
+        # A row that stands twice has each line once.
+        .groupBy("doc_id", "host", "text_hash", "place").agg(F.first("w").alias("w"))
+        .groupBy(*(F.col(c).alias(f"removed_{c}") for c in ROW_KEY))
+        .agg(F.sum("w").alias("n_removed_words"), F.count("*").alias("n_removed_lines"))
+    )
+    rows = documents.drop("lines").join(removed, same_row("removed_"), "left").fillna(0, ["n_removed_words", "n_removed_lines"])
+    left = F.col("n_words") - F.col("n_removed_words")
+    return rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_pct * F.col("n_words")))
+
+
+def same_row(prefix: str) -> Column:
+    return (
+        (F.col("doc_id") == F.col(f"{prefix}doc_id"))
+        & (F.col("text_hash") == F.col(f"{prefix}text_hash"))
+        & F.col("host").eqNullSafe(F.col(f"{prefix}host"))
+    )
 
 
 def quality_rules(
@@ -108,7 +146,6 @@ def quality_rules(
     min_words: int = 50,
     max_repeated_pct: int = 50,
     max_documents: int = 50,
-    max_line_words: int = 40,
     min_left_pct: int = 20,
 ) -> DataFrame:
     """Judge every document; one row each with its statistics and ``kept``.
@@ -116,102 +153,59 @@ def quality_rules(
     ``base_failed``: under ``min_words`` words, or more than
     ``max_repeated_pct`` percent of them in repeated three-word windows.
 
-    A line is boilerplate where more than ``max_documents`` different texts of
-    one host hold it.  The host's first document that holds the line (by
-    ``doc_id``) keeps it, so no text vanishes from the corpus; exact copies of
-    a text count once, and lines over ``max_line_words`` words are passages,
-    which duplicate removal deals with.  A document is depleted if less than
-    ``min_left_pct`` percent of its words are left without such lines.
+    A line, however long, is boilerplate where more than ``max_documents`` different
+    texts of one host hold it.  The host's first text that holds the line (by
+    ``doc_id``, of those that pass the base rules) keeps it, and so do exact copies
+    of that text, so nothing vanishes from the corpus.  A document is depleted if less
+    than ``min_left_pct`` percent of its words are left without such lines.
 
     Null or empty text: no words, so the base rules reject it.  Null hosts
-    form one host.  Rows that repeat a ``doc_id`` get a row each and are judged
-    together for lines.  Other columns of the input are ignored.
+    form one host.  Rows that repeat a ``doc_id`` get a row each, judged by its own
+    text.  An empty table gives no rows.  Other columns of the input are ignored.
     """
-    rows = host_rows(documents, host)
-    used = line_use(rows, max_line_words)
-    common = common_lines(used, max_documents)
-    removed = (
-        used.alias("u")
-        .join(
-            common.alias("c"),
-            F.col("u.host").eqNullSafe(F.col("c.host"))
-            & (F.col("u.line_hash") == F.col("c.line_hash"))
-            & (F.col("u.doc_id") != F.col("c.first_id")),
-        )
-        .groupBy("u.doc_id")
-        .agg(F.sum("u.w").alias("n_removed_words"), F.count("*").alias("n_removed_lines"))
-    )
-    judged = (
-        rows.select("doc_id", *(c.alias(k) for k, c in text_statistics(F.col("text")).items()))
-        .select(
-            "doc_id", F.col("sizes.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-            F.col("sizes.r").alias("n_repeat_words"),
-        )
-        .join(removed, "doc_id", "left")
-        .fillna(0, ["n_removed_words", "n_removed_lines"])
-    )
-    base_failed = (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words")
-    )
-    left = F.col("n_words") - F.col("n_removed_words")
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & (100 * left >= min_left_pct * F.col("n_words"))).alias("kept"),
+    rows = measured(documents, host, min_words, max_repeated_pct)
+    return judged(rows, common_lines(rows, max_documents), min_left_pct).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_removed_lines", "n_removed_words",
     )
 
 
-def keep_good(documents: DataFrame, **rules) -> DataFrame:
-    """The rows of ``documents``, all columns, that the quality rules keep."""
-    rejected = quality_rules(documents, **rules).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
-
-
 def keep_good_lines(
-    documents: DataFrame, host: str = "source", max_documents: int = 50, max_line_words: int = 40, **rules
+    documents: DataFrame,
+    host: str = "source",
+    min_words: int = 50,
+    max_repeated_pct: int = 50,
+    max_documents: int = 50,
+    min_left_pct: int = 20,
 ) -> DataFrame:
     """The rows that the quality rules keep, all columns, with boilerplate lines cut from ``text``.
 
     Boilerplate is counted over all documents, as ``quality_rules`` does.  Of
     the texts that stay, the one with the smallest ``doc_id`` keeps the line,
     and so do its exact copies, which duplicate removal must still find equal.
+    Nulls, repeated rows and empty tables are taken as in ``quality_rules``.
     """
-    checkpoint_root(documents.sparkSession)
-    judged = quality_rules(documents, host, max_documents=max_documents, max_line_words=max_line_words, **rules)
-    rejected = judged.where(~F.col("kept")).select("doc_id").distinct().checkpoint()
-    used = line_use(host_rows(documents, host), max_line_words)
-    common = common_lines(used, max_documents).select(F.col("host").alias("common_host"), F.col("line_hash").alias("common_hash"))
-    held = (
-        used.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line_hash") == F.col("common_hash")))
-        .join(rejected, "doc_id", "left_anti")
-        .select("doc_id", "text_hash", "common_host", "common_hash")
-        .distinct()
-        .checkpoint()
-    )
-    first = held.groupBy(F.col("common_host").alias("host"), F.col("common_hash").alias("line_hash")).agg(
+    rows = measured(documents, host, min_words, max_repeated_pct)
+    common = common_lines(rows, max_documents).checkpoint()
+    rejected = judged(rows, common, min_left_pct).where(~F.col("kept")).select(*(F.col(c).alias(f"rejected_{c}") for c in ROW_KEY)).distinct().checkpoint()
+    held = common.join(rejected, same_row("rejected_"), "left_anti").select(*ROW_KEY, "key").distinct()
+    first = held.groupBy(F.col("host").alias("first_host"), F.col("key").alias("first_key")).agg(
         F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
     )
     cut = (
-        held.join(first, F.col("common_host").eqNullSafe(F.col("host")) & (F.col("common_hash") == F.col("line_hash")))
+        held.join(first, F.col("host").eqNullSafe(F.col("first_host")) & (F.col("key") == F.col("first_key")))
         .where("text_hash <> first_text")
-        .groupBy("doc_id", "text_hash", "common_host")
-        .agg(F.collect_set("common_hash").alias("lines"))
-    )
-    text, lines = F.col("d.text"), F.col("c.lines")
-    left = F.filter(
-        F.split(text, "\n"),
-        lambda line: ~(may_be_boilerplate(line, max_line_words) & F.array_contains(lines, line_key(line))),
+        .groupBy(*(F.col(c).alias(f"cut_{c}") for c in ROW_KEY))
+        .agg(F.collect_set("key").alias("cut_lines"))
     )
-    same = (
-        (F.col("d.doc_id") == F.col("c.doc_id"))
-        & (F.xxhash64(text) == F.col("c.text_hash"))
-        & F.col(f"d.{host}").eqNullSafe(F.col("c.common_host"))
-    )
-    cleaned = F.when(lines.isNull(), text).otherwise(F.array_join(left, "\n")).alias("text")
+    text = F.col("row.text")
+    left = F.filter(F.split(text, "\n"), lambda line: ~(line.rlike(HAS_WORD) & F.array_contains("cut_lines", line_key(line))))
+    cleaned = F.when(F.col("cut_lines").isNull(), text).otherwise(F.array_join(left, "\n")).alias("text")
     return (
-        documents.join(rejected, "doc_id", "left_anti")
-        .alias("d")
-        .join(cut.alias("c"), same, "left")
-        .select(*(cleaned if name == "text" else F.col(f"d.`{name}`") for name in documents.columns))
+        documents.select(
+            F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.col(host).alias("host")
+        )
+        .join(rejected, same_row("rejected_"), "left_anti")
+        .join(cut, same_row("cut_"), "left")
+        .select(*(cleaned if name == "text" else F.col(f"row.`{name}`") for name in documents.columns))
     )

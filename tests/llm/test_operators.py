@@ -23,7 +23,7 @@ from overround.llm.exact_dedup import DigestIndex, exact_duplicates, keep_distin
 from overround.llm.kneser_ney import discounts, score_held_out
 from overround.llm.line_dedup import line_report, repeated_lines, within_one_edit, without_repeated_lines
 from overround.llm.mixing import mix_sources, take_mix
-from overround.llm.quality_rules import keep_good, keep_good_lines, quality_rules
+from overround.llm.quality_rules import keep_good_lines, quality_rules
 from overround.llm.sentencepiece_codec import Codec, encode_texts
 from overround.llm.simhash import close_pairs, keep_one_of_each, near_duplicates
 from overround.llm.storage import new_folder
@@ -89,10 +89,21 @@ def test_documents_of_boilerplate_alone_are_depleted(spark):
     pages = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     kept = {k for k, r in by_id(quality_rules(pages, max_documents=5)).items() if r.kept}
     assert kept == set(range(8))
-    assert set(by_id(keep_good(pages, max_documents=5))) == kept
+    assert set(by_id(keep_good_lines(pages, max_documents=5))) == kept
     assert all(r.kept for r in by_id(quality_rules(pages, max_documents=50)).values())
 
 
+def test_long_notices_deplete_pages_but_near_copies_leave_one(spark):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    notice = own("notice", 90)
+    texts = [f"{notice}\nshort"] * 2 + [f"{notice}\n{own(i, n)}" for i in range(2, 9) for n in (5, 80)] + [notice[:60]]
+    pages = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)] + [(4, own("other", 70), None)] * 2, "doc_id long, text string, source string")
+    found = quality_rules(pages, max_documents=5).collect()
+    # The first text and its copy stay, and so do pages with enough of their own; id 4 has two texts.
+    assert sorted(r.doc_id for r in found if r.kept) == sorted([0, 1, 4, 4, *range(3, 16, 2)])
+    assert {r.n_removed_words for r in found if r.doc_id == 3} == {90}
+
+
 def test_boilerplate_lines_are_cut_from_kept_documents(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
     texts = ["Menu 7"] + [f"Menu {i}\n \n{own(i)}\nrare" for i in range(1, 8)]
