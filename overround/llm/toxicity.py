@@ -92,53 +92,70 @@ def presence(texts: Sequence[str | None], vocabulary: dict[str, int]) -> np.ndar
     return x
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> tuple[Linear, ...]:
-    """Fit the models in turn; later ones see out-of-fold probabilities of the earlier ones."""
-    models = []
+def fit_chain(
+    x: np.ndarray, labels: np.ndarray, folds: np.ndarray, known: dict[int | None, np.ndarray]
+) -> tuple[tuple[Linear, ...], np.ndarray]:
+    """Fit the models in turn; later ones see out-of-fold probabilities of the earlier ones, which are returned too.
+
+    ``known`` holds the columns of ``x`` that a model fitted without a fold may use,
+    and under None those of the final models.
+    """
+    models, unseen = [], np.zeros((len(x), 0), x.dtype)
     for y in labels.T:
-        unseen = np.zeros(len(x), x.dtype)
+        found = np.zeros(len(x), x.dtype)
         for fold in np.unique(folds):
-            out = folds == fold
-            unseen[out] = fit_linear(x[~out], y[~out]).predict(x[out]) if (~out).any() else y.mean()
-        models.append(fit_linear(x, y))
-        x = np.hstack([x, unseen[:, None]])
-    return tuple(models)
+            out, seen = folds == fold, np.hstack([x[:, known[fold]], unseen])
+            found[out] = fit_linear(seen[~out], y[~out]).predict(seen[out]) if (~out).any() else y.mean()
+        models.append(fit_linear(np.hstack([x[:, known[None]], unseen]), y))
+        unseen = np.hstack([unseen, found[:, None]])
+    return tuple(models), unseen
 
 
-def telling_marks(labelled: DataFrame, categories: Sequence[str], size: int, min_documents: int = 5) -> list[str]:
-    """The marks whose presence goes most clearly with some category, ``size`` for each at most."""
+def telling_marks(labelled: DataFrame, categories: Sequence[str], size: int, min_documents: int = 5) -> dict[int | None, list[str]]:
+    """The marks whose presence goes most clearly with some category, ``size`` for each at most.
+
+    They are chosen from all documents (under None), and for every fold from the
+    documents of the others, so that no prediction out of fold rests on its own label.
+    """
+    flags = ("n", *categories)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = [Counter() for _ in range(len(categories) + 1)]
+        sums: dict[tuple[int, str], Counter] = {}
         for batch in batches:
-            for text, *flags in zip(batch["text"], *(batch[c] for c in categories)):
+            for text, fold, *values in zip(batch["text"], batch["fold"], *(batch[c] for c in categories)):
                 found = marks(text)
-                for total, flag in zip(sums, (1, *flags)):
+                for name, flag in zip(flags, (1, *values)):
                     if flag:
-                        total.update(found)
-        yield pd.DataFrame(
-            [(m, n, *(s[m] for s in sums[1:])) for m, n in sums[0].items()], columns=["mark", "n", *categories]
-        )
-
-    schema = "mark string, n long, " + ", ".join(f"`{c}` long" for c in categories)
-    counts = (
-        labelled.select("text", *categories).mapInPandas(count, schema)
-        .groupBy("mark").agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in categories))
-        .where(F.col("n") >= min_documents)
-        .checkpoint()
-    )
-    totals = labelled.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
-    chosen: dict[str, None] = {}
-    for c in categories:
-        with_it, without_it = totals[c] or 0, totals["n"] - (totals[c] or 0)
-        if not with_it or not without_it:
-            continue
-        share = F.col("n") / totals["n"]
-        gap = F.col(c) / with_it - (F.col("n") - F.col(c)) / without_it
-        z = F.abs(gap) / F.sqrt(share * (1 - share) * (1 / with_it + 1 / without_it) + 1e-12)
-        top = counts.select("mark", z.alias("z")).where("z > 4").orderBy(F.desc("z"), "mark").limit(size)
-        chosen |= dict.fromkeys(r["mark"] for r in top.collect())
-    return list(chosen)
+                        sums.setdefault((fold, name), Counter()).update(found)
+        for fold in {f for f, _ in sums}:
+            total = [sums.get((fold, name), Counter()) for name in flags]
+            yield pd.DataFrame([(m, fold, *(t[m] for t in total)) for m in total[0]], columns=["mark", "fold", *flags])
+
+    def by_fold(c: str) -> list:
+        return [F.sum(F.when(F.col("fold") == f, F.col(c)).otherwise(0)).alias(f"{c}_{f}") for f in range(FOLDS)]
+
+    schema = "mark string, fold int, " + ", ".join(f"`{c}` long" for c in flags)
+    sums = [total for c in flags for total in by_fold(c)]
+    counts = labelled.select("text", "fold", *categories).mapInPandas(count, schema).groupBy("mark").agg(*sums).checkpoint()
+    totals = labelled.withColumn("n", F.lit(1)).agg(*sums).first()
+
+    def choose(left_out: int | None) -> list[str]:
+        folds = [f for f in range(FOLDS) if f != left_out]
+        held = {c: sum(F.col(f"{c}_{f}") for f in folds) for c in flags}
+        total = {c: sum(totals[f"{c}_{f}"] or 0 for f in folds) for c in flags}
+        chosen: dict[str, None] = {}
+        for c in categories:
+            with_it, without_it = total[c], total["n"] - total[c]
+            if not with_it or not without_it:
+                continue
+            share = held["n"] / total["n"]
+            gap = held[c] / with_it - (held["n"] - held[c]) / without_it
+            z = F.abs(gap) / F.sqrt(share * (1 - share) * (1 / with_it + 1 / without_it) + 1e-12)
+            top = counts.where(held["n"] >= min_documents).select("mark", z.alias("z")).where("z > 4").orderBy(F.desc("z"), "mark").limit(size)
+            chosen |= dict.fromkeys(r["mark"] for r in top.collect())
+        return list(chosen)
+
+    return {left_out: choose(left_out) for left_out in (None, *range(FOLDS))}
 
 
 def train_chain(
@@ -147,42 +164,56 @@ def train_chain(
     """Fit a chain on up to ``max_labelled`` labelled documents, chosen by a hash of their doc_id.
 
     ``labels`` has a 0/1 column per category; rows with a null label are left
-    out.  Only the presence of the telling marks, at most ``size`` per category,
-    comes to the driver.
+    out.  Only the presence of the telling marks, at most ``size`` per category
+    and fold, comes to the driver.
     """
+    return train_with_predictions(documents, labels, categories, max_labelled, size)[0]
+
+
+def train_with_predictions(
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 10_000, size: int = 120
+) -> tuple[Chain, pd.DataFrame]:
+    """The chain of ``train_chain``, and the labels and out-of-fold probabilities of its documents."""
     ship_library(documents.sparkSession)
     checkpoint_root(documents.sparkSession)
     categories = tuple(categories)
     chosen = (
         labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in categories)).dropna()
-        .dropDuplicates(["doc_id"])
+        .groupBy("doc_id").agg(F.min(F.struct(*categories)).alias("flags")).select("doc_id", "flags.*")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
-    # Copies of a text would make its rare words look telling; one of them is enough.
+    # Copies of a text would make its rare words look telling; the one with the smallest doc_id is enough.
     labelled = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("text_hash", F.xxhash64("text"))
-        .dropDuplicates(["text_hash"])
+        .groupBy(F.xxhash64("text"))
+        .agg(F.min(F.struct("doc_id", *categories, "text")).alias("row"))
+        .select("row.*", F.pmod(F.xxhash64("row.doc_id"), F.lit(FOLDS)).cast("int").alias("fold"))
         .checkpoint()
     )
-    vocabulary = {m: i for i, m in enumerate(telling_marks(labelled, categories, size))}
+    telling = telling_marks(labelled, categories, size)
+    vocabulary = {m: i for i, m in enumerate(dict.fromkeys(m for found in telling.values() for m in found))}
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.packbits(presence(batch["text"].tolist(), vocabulary).astype(bool), axis=1)
             yield batch.drop(columns="text").assign(bits=[b.tobytes() for b in bits])
 
-    schema = "doc_id long, " + ", ".join(f"`{c}` int" for c in categories) + ", bits binary"
+    schema = "doc_id long, fold int, " + ", ".join(f"`{c}` int" for c in categories) + ", bits binary"
     rows = (
-        labelled.select(F.col("doc_id").cast("long"), *categories, "text").mapInPandas(pack, schema)
+        labelled.select(F.col("doc_id").cast("long"), "fold", *categories, "text").mapInPandas(pack, schema)
         .toPandas().sort_values("doc_id", ignore_index=True)
     )
+    probabilities = [f"p_{c}" for c in categories]
     if rows.empty:
-        return Chain(categories, {}, tuple(Linear(np.zeros(i + 1)) for i in range(len(categories))))
+        untrained = Chain(categories, {}, tuple(Linear(np.zeros(i + 1)) for i in range(len(categories))))
+        return untrained, pd.DataFrame(columns=["doc_id", *categories, *probabilities])
     bits = np.array([np.frombuffer(b, np.uint8) for b in rows["bits"]]).reshape(len(rows), -1)
     x = np.unpackbits(bits, axis=1, count=len(vocabulary)).astype(np.float32)
-    return Chain(categories, vocabulary, fit_chain(x, rows[list(categories)].to_numpy(np.float32), np.arange(len(x)) % FOLDS))
+    known = {fold: np.array([vocabulary[m] for m in found], int) for fold, found in telling.items()}
+    models, unseen = fit_chain(x, rows[list(categories)].to_numpy(np.float32), rows["fold"].to_numpy(), known)
+    chain = Chain(categories, {m: i for i, m in enumerate(telling[None])}, models)
+    return chain, rows[["doc_id", *categories]].join(pd.DataFrame(unseen, columns=probabilities))
 
 
 def classify(documents: DataFrame, chain: Chain) -> DataFrame:

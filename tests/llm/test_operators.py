@@ -29,7 +29,7 @@ from overround.llm.simhash import close_pairs, keep_one_of_each, near_duplicates
 from overround.llm.storage import new_folder
 from overround.llm.token_counts import Transducer, count_tokens
 from overround.llm.pieces import load_pieces
-from overround.llm.toxicity import classify, train_chain
+from overround.llm.toxicity import classify, train_chain, train_with_predictions
 from overround.llm.url_filter import judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -326,3 +326,17 @@ def test_toxic_words_are_learnt(spark, none):
     untrained = classify(frame, train_chain(frame, labels.limit(0), ["toxic"]))
     assert {r.p_toxic for r in untrained.collect()} == {0.5}
     assert classify(none, train_chain(none, labels, ["toxic"])).count() == 0
+
+
+def test_predictions_out_of_fold_do_not_know_their_labels(spark):
+    rng = random.Random(8)
+    # Few labels, given at random: many rare words go with them by chance.
+    texts = [(i, " ".join(f"{rng.randrange(20_000)}w" for _ in range(300))) for i in range(500)]
+    labels = [(i, int(i % 20 == 0), int(i % 20 == 1)) for i in range(500)]
+    _, found = train_with_predictions(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, a int, b int"), ["a", "b"]
+    )
+    assert len(found) == 500
+    for c in "ab":
+        place = found[f"p_{c}"].rank()
+        assert 0.3 < (place[found[c] == 1].mean() - 13) / 475 < 0.7
