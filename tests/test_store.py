@@ -104,6 +104,13 @@ def test_a_merge_writes_only_the_seasons_of_its_rows(spark, tmp_path):
     assert _files(tmp_path / "t") == after
 
 
+def test_a_write_does_not_move_rows_between_tasks(spark, tmp_path):
+    rows = spark.range(12, numPartitions=3).select("id", F.concat(F.lit("s"), F.col("id") % 2).alias("season"))
+    Store(spark, str(tmp_path)).replace("t", rows)
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 3 * 2
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 12
+
+
 def test_a_new_file_is_read_alone_and_seen_by_every_job(spark, small, tmp_path):
     land = str(tmp_path / "landing")
     for name in ("team_aliases", "competitions", "bookmakers", "xg_pages", "predictions"):
