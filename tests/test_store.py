@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from overround.operators.features import feature_frame
 from overround.operators.loading import load_feed, save_features
+from overround.operators.matches import match_landings
 from overround.plans import jobs
 from overround.sources.store import Store
 from overround.sources.tables import Tables
@@ -111,6 +112,12 @@ def test_a_write_does_not_move_rows_between_tasks(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).count() == 12
 
 
+def test_feed_rows_are_sorted_only_once_moved(spark, small):
+    plan = match_landings(Tables(spark, small).feed_rows)._jdf.queryExecution().executedPlan().toString()
+    # Plans list the last step first: what follows the exchange is done before it.
+    assert "min(struct(" in plan and "min(struct(" not in plan[plan.index("Exchange hashpartitioning(match_id"):]
+
+
 def test_a_new_file_is_read_alone_and_seen_by_every_job(spark, small, tmp_path):
     land = str(tmp_path / "landing")
     for name in ("team_aliases", "competitions", "bookmakers", "xg_pages", "predictions"):
