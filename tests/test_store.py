@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from overround.operators.features import feature_frame
 from overround.operators.loading import load_feed, save_features
-from overround.operators.matches import match_landings
+from overround.operators.matches import match_landings, quarantine
 from overround.plans import jobs
 from overround.sources.store import Store
 from overround.sources.tables import Tables
@@ -52,6 +52,30 @@ def test_loads_by_date_store_what_one_load_stores(spark, small, tmp_path):
     assert a.where("latest.landed_at > landed_at").count() > 0
 
 
+def test_odds_are_stored_when_first_read(spark, small, tmp_path):
+    store = Store(spark, str(tmp_path / "lazy"))
+    tables = Tables(spark, small, store=store)
+    tables.loaded("matches")
+    assert "odds" not in store
+    whole = Store(spark, str(tmp_path / "whole"))
+    load_feed(tables.feed_rows, whole)
+    a, b = tables.loaded("odds"), whole.read("odds")
+    assert "odds" in store and a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_a_first_load_that_broke_off_is_run_again(spark, small, tmp_path):
+    rows = Tables(spark, small).feed_rows
+    broken, whole = Store(spark, str(tmp_path / "broken")), Store(spark, str(tmp_path / "whole"))
+    # The tables that were written before the load broke off.
+    broken.replace("matches", match_landings(rows))
+    broken.replace("quarantine", quarantine(rows))
+    for store in (broken, whole):
+        load_feed(rows, store)
+    for name in ("matches", "odds", "team_stats", "quarantine", "to_update"):
+        a, b = broken.read(name), whole.read(name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_rows_of_unknown_competitions_and_seasons_are_kept_apart(spark, small, tmp_path):
     t = Tables(spark, small)
     first = t.feed_rows.where("reason IS NULL").select("feed_file", "line_no", "landed_at").first()
