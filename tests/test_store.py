@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from frames import compare
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from overround.operators.features import feature_frame
 from overround.operators.loading import load_feed, save_features
 from overround.operators.matches import match_landings, quarantine
 from overround.plans import jobs
-from overround.sources.store import Store
+from overround.sources.store import Store, written_for_now
 from overround.sources.tables import Tables
 
 COUNTS = ("rows_read", "rejected", "skipped", "matches_inserted", "odds_inserted", "stats_inserted")
@@ -136,6 +137,24 @@ def test_a_write_does_not_move_rows_between_tasks(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).count() == 12
 
 
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+
+def test_writes_leave_no_shuffle_files(spark, tmp_path):
+    before = _shuffle_files(spark)
+    counts = spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count()
+    Store(spark, str(tmp_path)).replace("counts", counts)
+    with written_for_now(counts) as kept:
+        assert len(kept.collect()) == 100
+    # Spark removes them in the background.
+    until = time.time() + 20
+    while _shuffle_files(spark) - before and time.time() < until:
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
+
+
 def test_feed_rows_are_sorted_only_once_moved(spark, small):
     plan = match_landings(Tables(spark, small).feed_rows)._jdf.queryExecution().executedPlan().toString()
     # Plans list the last step first: what follows the exchange is done before it.
