@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from pathlib import Path
 
 from frames import compare
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from overround.operators.features import feature_frame
 from overround.operators.loading import load_feed, save_features
 from overround.operators.matches import match_landings, quarantine
 from overround.plans import jobs
+from overround.session import checkpoint_root
 from overround.sources.store import Store, written_for_now
 from overround.sources.tables import Tables
 
@@ -155,6 +157,19 @@ def test_writes_leave_no_shuffle_files(spark, tmp_path):
     assert not _shuffle_files(spark) - before
 
 
+def _shared_files(spark) -> set[Path]:
+    """Files under the checkpoint folder, of stored rows as well as checkpoints."""
+    return {p for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*part-*") if p.is_file()}
+
+
+def test_saving_features_leaves_no_copy_of_them(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "match_id string, home_elo double")
+    before = _shared_files(spark)
+    for replace in (False, False, True):
+        assert save_features(rows, Store(spark, str(tmp_path)), "v1", replace).count() == 2
+    assert _shared_files(spark) <= before
+
+
 def test_feed_rows_are_sorted_only_once_moved(spark, small):
     plan = match_landings(Tables(spark, small).feed_rows)._jdf.queryExecution().executedPlan().toString()
     # Plans list the last step first: what follows the exchange is done before it.
