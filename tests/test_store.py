@@ -170,6 +170,14 @@ def test_saving_features_leaves_no_copy_of_them(spark, tmp_path):
     assert _shared_files(spark) <= before
 
 
+def test_frames_of_another_feed_are_stored_by_column(spark, small):
+    tables = Tables(spark, small, feed=spark.range(0))
+    before = _shared_files(spark)
+    assert tables.stored("numbers", lambda: spark.range(5)).count() == 5
+    added = _shared_files(spark) - before
+    assert added and all(".parquet" in p.name for p in added)
+
+
 def test_feed_rows_are_sorted_only_once_moved(spark, small):
     plan = match_landings(Tables(spark, small).feed_rows)._jdf.queryExecution().executedPlan().toString()
     # Plans list the last step first: what follows the exchange is done before it.
