@@ -12,6 +12,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ import xxhash
 
 from overround.llm import simhash, token_counts
 from overround.llm.exact_dedup import DigestIndex, exact_duplicates, keep_distinct, text_digests
-from overround.llm.kneser_ney import discounts, score_held_out
+from overround.llm.kneser_ney import discounts, score_held_out, train
 from overround.llm.line_dedup import line_report, repeated_lines, within_one_edit, without_repeated_lines
 from overround.llm.mixing import mix_sources, take_mix
 from overround.llm.quality_rules import keep_good_lines, quality_rules
@@ -272,6 +273,15 @@ def test_language_model_uses_its_whole_context(docs, rows, order):
         assert found[i].score == pytest.approx(sum(np.log10(chance(g)) for g in grams(t)))
 
 
+def test_language_model_files_are_compact(spark):
+    # Made-up words, so that almost every pair and triple is a new one.
+    texts = spark.range(2000).selectExpr("concat_ws(' ', transform(sequence(1, 100), i -> hash(id, i) % 5000)) AS text")
+    model = train(texts.coalesce(1), 3)
+    size = sum(f.stat().st_size for f in Path(model.folder).iterdir())
+    model.delete()
+    assert size < 15 * model.tokens
+
+
 def test_mix_meets_its_targets(spark, docs, rows, none):
     texts = [(i, "w " * (1 + i % 9), "abcd"[i % 4] if i % 2 else "a") for i in range(3000)] + [(3000, None, None)]
     frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
